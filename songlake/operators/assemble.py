@@ -369,3 +369,92 @@ def term_weight_stats(artists: DataFrame) -> DataFrame:
             F.avg("t.weight").alias("mean_weight"),
         )
     )
+
+
+# Oracle SQL (DuckDB) over views named after the entity tables.
+_TOKEN3 = "CASE WHEN len(string_split({c}, ':')) >= 3 THEN string_split({c}, ':')[3] END"
+_INT3 = (
+    "CASE WHEN regexp_full_match(" + _TOKEN3 + ", '[+-]?[0-9]+') "
+    "THEN TRY_CAST(" + _TOKEN3 + " AS INTEGER) END"
+)
+
+
+def _sql_int(c: str, space: str | None = None) -> str:
+    value = _INT3.format(c=c)
+    if space:
+        value = f"CASE WHEN string_split({c}, ':')[1] = '{space}' THEN {value} END"
+    return f"coalesce({value}, -1)::INTEGER"
+
+
+ARTIST_ID_CROSSWALK_SQL = f"""
+SELECT artist_id,
+       coalesce({_TOKEN3.format(c='musicbrainz_id')}, '') AS artist_mbid,
+       {_sql_int('playme_id')} AS artist_playmeid,
+       {_sql_int('sevendigital_id')} AS artist_7digitalid
+FROM artists
+"""
+
+TRACK_ID_CROSSWALK_SQL = f"""
+SELECT track_id,
+       {_sql_int('foreign_id', '7digital')} AS track_7digitalid,
+       {_sql_int('foreign_release_id', '7digital')} AS release_7digitalid
+FROM tracks
+"""
+
+
+def _quality_select(table: str, c: str, numeric: bool, space: str | None) -> str:
+    token = _TOKEN3.format(c=c)
+    usable = f"({_INT3.format(c=c)}) IS NOT NULL" if numeric else f"coalesce({token}, '') <> ''"
+    if space:
+        usable = f"({usable} AND string_split({c}, ':')[1] = '{space}')"
+    return (
+        f"SELECT '{table}.{c}' AS source, count(*)::BIGINT AS n_rows, count_if({c} IS NULL)::BIGINT AS n_null, "
+        f"count_if({c} = '')::BIGINT AS n_empty, "
+        f"count_if({c} <> '' AND NOT coalesce({usable}, false))::BIGINT AS n_malformed, "
+        f"count_if({c} <> '' AND coalesce({usable}, false))::BIGINT AS n_ok FROM {table}"
+    )
+
+
+FOREIGN_ID_QUALITY_SQL = "\nUNION ALL\n".join(
+    _quality_select(table, c, numeric, space) for table, cols in _ID_COLUMNS.items() for c, numeric, space in cols
+)
+
+YEAR_BACKFILL_SQL = """
+WITH r AS (SELECT * FROM releases WHERE year > 0),
+t1 AS (SELECT artist_mbid AS a, title AS b, min(year) AS y FROM r WHERE artist_mbid <> '' AND title <> '' GROUP BY 1, 2),
+t2 AS (SELECT artist_mbid AS a, release AS b, min(year) AS y FROM r WHERE artist_mbid <> '' AND release <> '' GROUP BY 1, 2),
+t3 AS (SELECT artist_name AS a, title AS b, min(year) AS y FROM r WHERE artist_name <> '' AND title <> '' GROUP BY 1, 2),
+t4 AS (SELECT artist_name AS a, release AS b, min(year) AS y FROM r WHERE artist_name <> '' AND release <> '' GROUP BY 1, 2)
+SELECT s.source_file, s.song_idx, s.track_id, coalesce(t1.y, t2.y, t3.y, t4.y, 0)::INTEGER AS year
+FROM songs s
+LEFT JOIN t1 ON s.artist_mbid = t1.a AND s.title = t1.b
+LEFT JOIN t2 ON s.artist_mbid = t2.a AND s.release = t2.b
+LEFT JOIN t3 ON s.artist_name = t3.a AND s.title = t3.b
+LEFT JOIN t4 ON s.artist_name = t4.a AND s.release = t4.b
+"""
+
+ASSEMBLE_SONG_IDENTITY_SQL = """
+SELECT t.track_id, t.song_id, s.artist_id,
+       coalesce(t.artist, '') AS artist_name, coalesce(t.title, '') AS title, coalesce(t.release, '') AS release,
+       s.artist_familiarity, s.artist_hotttnesss, s.song_hotttnesss,
+       s.artist_location.latitude AS artist_latitude, s.artist_location.longitude AS artist_longitude,
+       coalesce(s.artist_location.location, '') AS artist_location,
+       coalesce(s.audio_summary.danceability, 0.0) AS danceability, coalesce(s.audio_summary.energy, 0.0) AS energy,
+       t.duration, t.tempo, t.loudness, t.key, t.mode, t.time_signature
+FROM tracks t JOIN song_info s ON s.song_id = t.song_id
+WHERE s.artist_id IN (SELECT artist_id FROM artists)
+"""
+
+DUPLICATE_AUDIO_GROUPS_SQL = """
+SELECT audio_md5, count(*)::BIGINT AS n_tracks, list_sort(list(track_id)) AS track_ids,
+       list_sort(list_distinct(list(song_id))) AS song_ids
+FROM tracks GROUP BY audio_md5 HAVING count(*) >= 2
+"""
+
+TERM_WEIGHT_STATS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM artists),
+e AS (SELECT artist_id, unnest(terms) AS t FROM a)
+SELECT t.name AS term, count(DISTINCT artist_id)::BIGINT AS n_artists,
+       avg(t.frequency) AS mean_frequency, avg(t.weight) AS mean_weight
+FROM e WHERE t.name IS NOT NULL GROUP BY t.name
+"""

@@ -253,3 +253,8 @@ def split_reanalysis(songs: DataFrame, prefix: str = "reanalysis/") -> tuple[Dat
 def empty_songs(spark, profile: str = "analytics") -> DataFrame:
     return spark.createDataFrame([], schema.song_schema(profile))
 
+
+
+COUNT_SONGS_SQL = """
+SELECT source_file, count(DISTINCT song_idx)::BIGINT AS num_songs FROM songs GROUP BY source_file
+"""

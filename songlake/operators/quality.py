@@ -44,3 +44,24 @@ def numeric_field_audit(songs: DataFrame, fields: tuple[str, ...] = schema.NUMER
         for i, name in enumerate(fields)
     ]
     return totals.select(F.inline(F.array(*rows)))
+
+
+def numeric_field_audit_sql(fields: tuple[str, ...] = schema.NUMERIC_SCALARS) -> str:
+    """DuckDB SQL computing the same audit, one SELECT per field."""
+    parts = []
+    for name in fields:
+        is_double = schema.BY_NAME[name].kind == "double"
+        # The text round trip keeps DuckDB from folding isnan() to false from
+        # Parquet statistics, which leave NaN out of min/max.
+        nan = f"isnan({name}::VARCHAR::DOUBLE)" if is_double else "false"
+        valid = f"CASE WHEN {name} IS NOT NULL AND NOT {nan} THEN {name}::DOUBLE END"
+        parts.append(
+            f"SELECT '{name}' AS field, count(*)::BIGINT AS n_rows, "
+            f"count_if({name} IS NULL)::BIGINT AS n_null, count_if(coalesce({nan}, false))::BIGINT AS n_nan, "
+            f"count_if({name} = 0)::BIGINT AS n_zero, count_if({name} = -1)::BIGINT AS n_minus_one, "
+            f"min({valid}) AS min_value, max({valid}) AS max_value FROM songs"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+NUMERIC_FIELD_AUDIT_SQL = numeric_field_audit_sql()

@@ -185,7 +185,9 @@ def term_cooccurrence(songs: DataFrame) -> DataFrame:
     )
 
 
-# Oracle SQL (DuckDB) for the scalar reports, over a ``songs`` view.
+# Oracle SQL (DuckDB) for the reports, over a ``songs`` view.  NaN tests go
+# through a text round trip: DuckDB folds isnan() to false from Parquet
+# column statistics, which leave NaN out of min/max.
 SONGS_PER_YEAR_SQL = """
 SELECT year, count(*)::BIGINT AS n_rows, count(DISTINCT track_id)::BIGINT AS n_tracks
 FROM songs GROUP BY year
@@ -193,8 +195,8 @@ FROM songs GROUP BY year
 
 ARTIST_HOTNESS_SKIP_NAN_SQL = """
 SELECT artist_name,
-       avg(CASE WHEN NOT isnan(artist_hotttnesss) THEN artist_hotttnesss END) AS avg_hottness,
-       avg(CASE WHEN NOT isnan(duration) THEN duration END) AS avg_music_duration
+       avg(CASE WHEN NOT isnan(artist_hotttnesss::VARCHAR::DOUBLE) THEN artist_hotttnesss END) AS avg_hottness,
+       avg(CASE WHEN NOT isnan(duration::VARCHAR::DOUBLE) THEN duration END) AS avg_music_duration
 FROM songs GROUP BY artist_name
 """
 
@@ -205,3 +207,43 @@ WITH t AS (
 SELECT tag, count(DISTINCT artist_id)::BIGINT AS n_artists, count(*)::BIGINT AS n_songs
 FROM t WHERE tag IS NOT NULL GROUP BY tag
 """
+
+SONGS_PER_ARTIST_YEAR_SQL = """
+SELECT year, artist_name, count(artist_name)::BIGINT AS total_music
+FROM songs GROUP BY year, artist_name
+"""
+
+ARTIST_TERM_LISTS_SQL = """
+SELECT DISTINCT artist_name, artist_terms FROM songs
+"""
+
+ARTIST_NAME_COLLISIONS_SQL = """
+SELECT artist_name,
+       count(DISTINCT artist_id)::BIGINT AS n_ids,
+       list_sort(list_distinct(list(artist_id))) AS artist_ids,
+       count(*)::BIGINT AS n_songs
+FROM songs WHERE artist_name IS NOT NULL
+GROUP BY artist_name HAVING count(DISTINCT artist_id) >= 2
+"""
+
+TERM_COOCCURRENCE_SQL = """
+WITH lists AS (
+  SELECT row_number() OVER () AS lid, artist_terms
+  FROM (SELECT DISTINCT artist_name, artist_terms FROM songs WHERE artist_terms IS NOT NULL)
+),
+terms AS (SELECT lid, unnest(list_distinct(artist_terms)) AS term FROM lists)
+SELECT a.term AS term_a, b.term AS term_b, count(*)::BIGINT AS n_lists
+FROM terms a JOIN terms b ON a.lid = b.lid AND a.term < b.term
+GROUP BY a.term, b.term
+"""
+
+ARTIST_AUDIO_PROFILE_SQL = """
+WITH pos AS (
+  SELECT source_file, song_idx, any_value(artist_id) AS artist_id, any_value(track_id) AS track_id,
+         any_value(tempo) AS tempo, any_value(loudness) AS loudness, any_value(duration) AS duration
+  FROM songs WHERE artist_id IS NOT NULL GROUP BY source_file, song_idx
+)
+SELECT artist_id, count(DISTINCT track_id)::BIGINT AS n_tracks,
+       avg(tempo) AS mean_tempo, avg(loudness) AS mean_loudness, avg(duration) AS mean_duration
+FROM pos GROUP BY artist_id
+"""

@@ -300,3 +300,59 @@ def similar_artist_hops(artists: DataFrame, source: str | None = None) -> DataFr
         return verts.select(F.col("id").alias("artist_id"), F.lit(0).alias("hops")).limit(0)
     hops = shortest_hops(verts, similar_edges(artists), source)
     return hops.select(F.col("id").alias("artist_id"), F.col("hops").cast("int").alias("hops"))
+
+
+SIMILAR_ARTIST_PAIRS_SQL = """
+WITH lists AS (
+  SELECT DISTINCT artist_id, similar_artists FROM songs
+  WHERE artist_id IS NOT NULL AND similar_artists IS NOT NULL
+),
+pos AS (SELECT artist_id, similar_artists, unnest(range(len(similar_artists))) AS i FROM lists),
+edges AS (SELECT DISTINCT artist_id, i::INT AS pos, similar_artists[i + 1] AS similar_id FROM pos),
+names AS (SELECT artist_id, min(artist_name) AS artist_name FROM songs WHERE artist_id IS NOT NULL GROUP BY artist_id)
+SELECT e.artist_id, n1.artist_name, e.pos, e.similar_id, n2.artist_name AS similar_name
+FROM edges e LEFT JOIN names n1 ON n1.artist_id = e.artist_id LEFT JOIN names n2 ON n2.artist_id = e.similar_id
+"""
+
+_EDGES_SQL = """
+edges AS (
+  SELECT DISTINCT artist_id AS src, id AS dst
+  FROM (SELECT artist_id, unnest(list_transform("similar", lambda x: x.id)) AS id FROM artists)
+  WHERE id IS NOT NULL AND artist_id IS NOT NULL AND id <> artist_id
+)"""
+
+DANGLING_SIMILAR_IDS_SQL = """
+WITH listed AS (SELECT artist_id, unnest(list_transform("similar", lambda x: x.id)) AS similar_id FROM artists)
+SELECT similar_id, count(DISTINCT artist_id)::BIGINT AS n_referrers
+FROM listed
+WHERE similar_id IS NOT NULL
+  AND similar_id NOT IN (SELECT artist_id FROM artists WHERE artist_id IS NOT NULL)
+GROUP BY similar_id
+"""
+
+RECIPROCAL_SIMILAR_PAIRS_SQL = (
+    "WITH"
+    + _EDGES_SQL
+    + """
+SELECT a.src AS artist_a, a.dst AS artist_b
+FROM edges a JOIN edges b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""
+)
+
+SIMILAR_ARTIST_DEGREE_SQL = (
+    "WITH"
+    + _EDGES_SQL
+    + """,
+ids AS (SELECT DISTINCT artist_id FROM artists)
+SELECT i.artist_id,
+       (SELECT count(*) FROM edges e WHERE e.src = i.artist_id)::BIGINT AS out_degree,
+       (SELECT count(*) FROM edges e WHERE e.dst = i.artist_id)::BIGINT AS in_degree
+FROM ids i
+"""
+)
+
+TOP_SIMILAR_ARTISTS_SQL = """
+SELECT artist_id, list_transform(list_slice("similar", 1, 10), lambda x: x.id) AS similar_ids, len("similar")::INT AS n_similar
+FROM artists
+"""
