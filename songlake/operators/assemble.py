@@ -458,3 +458,35 @@ SELECT t.name AS term, count(DISTINCT artist_id)::BIGINT AS n_artists,
        avg(t.frequency) AS mean_frequency, avg(t.weight) AS mean_weight
 FROM e WHERE t.name IS NOT NULL GROUP BY t.name
 """
+
+ARTIST_TERM_ARRAYS_SQL = """
+SELECT artist_id,
+       list_transform(terms, lambda t: t.name) AS artist_terms,
+       list_transform(terms, lambda t: t.frequency) AS artist_terms_freq,
+       list_transform(terms, lambda t: t.weight) AS artist_terms_weight
+FROM artists
+"""
+
+SEGMENT_ARRAYS_SQL = "SELECT track_id, " + ", ".join(
+    f"list_transform(segments, lambda s: s.{src}) AS {name}" for name, src in SEGMENT_FIELDS
+) + " FROM tracks"
+
+RHYTHM_ARRAYS_SQL = "SELECT track_id, " + ", ".join(
+    f"list_transform({g}, lambda s: s.start) AS {g}_start, list_transform({g}, lambda s: s.confidence) AS {g}_confidence"
+    for g in RHYTHM_GROUPS
+) + " FROM tracks"
+
+TAG_BACKFILL_SQL = """
+WITH c AS (
+  SELECT artist_mbid, tag, max(coalesce(tag_count, 0))::INTEGER AS n
+  FROM tags WHERE artist_mbid <> '' GROUP BY artist_mbid, tag
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY artist_mbid ORDER BY n DESC, tag ASC) AS rk FROM c),
+top AS (
+  SELECT artist_mbid, list(tag ORDER BY rk) AS tags, list(n ORDER BY rk) AS counts
+  FROM r WHERE rk <= 20 GROUP BY artist_mbid
+)
+SELECT s.source_file, s.song_idx, s.track_id,
+       coalesce(t.tags, []::VARCHAR[]) AS artist_mbtags, coalesce(t.counts, []::INTEGER[]) AS artist_mbtags_count
+FROM songs s LEFT JOIN top t ON s.artist_mbid = t.artist_mbid
+"""

@@ -258,3 +258,36 @@ def empty_songs(spark, profile: str = "analytics") -> DataFrame:
 COUNT_SONGS_SQL = """
 SELECT source_file, count(DISTINCT song_idx)::BIGINT AS num_songs FROM songs GROUP BY source_file
 """
+
+_ANALYTICS_COLS = ", ".join(schema.PROFILES["analytics"])
+
+SELECT_FIELDS_SQL = "SELECT track_id, title, year, artist_terms FROM songs"
+
+SONGS_AT_SQL = f"SELECT {_ANALYTICS_COLS}, source_file, song_idx FROM songs WHERE song_idx = 0"
+
+LEGACY_NAME_VIEW_SQL = (
+    "SELECT "
+    + ", ".join(f"{n} AS get_{n}" for n in schema.PROFILES["analytics"])
+    + ", source_file, song_idx FROM songs"
+)
+
+DEDUPE_SONGS_SQL = f"""
+SELECT {_ANALYTICS_COLS}, source_file, song_idx FROM (
+  SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY source_file DESC, song_idx DESC) AS rk FROM songs
+) WHERE rk = 1
+"""
+
+CATALOGUE_UPSERT_SQL = f"""
+SELECT {_ANALYTICS_COLS}, source_file, song_idx FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY track_id
+    ORDER BY starts_with(source_file, 'reanalysis/') DESC, source_file DESC, song_idx DESC
+  ) AS rk FROM songs
+) WHERE rk = 1
+"""
+
+AGGREGATE_FILE_SQL = f"SELECT DISTINCT ON (source_file, song_idx) {_ANALYTICS_COLS}, source_file, song_idx FROM songs"
+
+SUMMARY_FILE_SQL = (
+    f"SELECT DISTINCT ON (source_file, song_idx) {', '.join(schema.SCALARS)}, source_file, song_idx FROM songs"
+)

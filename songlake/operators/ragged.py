@@ -96,3 +96,30 @@ def align_song_groups(metadata: DataFrame, analysis: DataFrame, musicbrainz: Dat
     """
     keys = ["source_file", "song_idx"]
     return metadata.join(analysis, keys, "left").join(musicbrainz, keys, "left")
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+PACK_RAGGED_SQL = """
+WITH pos AS (
+  SELECT source_file, song_idx, any_value(sections_confidence) AS a FROM songs GROUP BY source_file, song_idx
+)
+SELECT source_file, song_idx,
+       coalesce(sum(coalesce(len(a), 0)) OVER (
+         PARTITION BY source_file ORDER BY song_idx ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0
+       )::BIGINT AS start_offset,
+       coalesce(len(a), 0)::INTEGER AS length
+FROM pos
+"""
+
+UNPACK_RAGGED_SQL = """
+WITH o AS (
+  SELECT *, lead(start_offset) OVER (PARTITION BY source_file, field ORDER BY song_idx) AS end_offset
+  FROM array_offsets
+)
+SELECT o.source_file, o.song_idx, o.field,
+       coalesce(list(v.value ORDER BY v.pos) FILTER (WHERE v.pos IS NOT NULL), []::DOUBLE[]) AS "values"
+FROM o LEFT JOIN array_values v
+  ON v.source_file = o.source_file AND v.field = o.field
+ AND v.pos >= o.start_offset AND (o.end_offset IS NULL OR v.pos < o.end_offset)
+GROUP BY o.source_file, o.song_idx, o.field
+"""
