@@ -12,38 +12,24 @@ def numeric_field_audit(songs: DataFrame, fields: tuple[str, ...] = schema.NUMER
     """Per numeric scalar field: NULL, NaN, zero and -1 counts and the range
     of valid (neither NULL nor NaN) values, as doubles.
 
-    All fields are audited in one scan: one aggregate with seven figures per
-    field, then the single result row is turned into one row per field.
+    Each row is turned into one ``(field, value)`` pair per field and the
+    pairs are aggregated by field: a single scan, a partial aggregate with
+    one group per field in every task, and a small final aggregate.
     """
-    aggs = []
-    for i, name in enumerate(fields):
-        c = F.col(name)
-        is_double = schema.BY_NAME[name].kind == "double"
-        nan = F.isnan(c) if is_double else F.lit(False)
-        valid = F.when(c.isNotNull() & ~nan, c.cast("double"))
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_if(F.coalesce(nan, F.lit(False))).alias(f"a{i}"),
-            F.count_if(c == 0).alias(f"z{i}"),
-            F.count_if(c == -1).alias(f"m{i}"),
-            F.min(valid).alias(f"lo{i}"),
-            F.max(valid).alias(f"hi{i}"),
-        ]
-    totals = songs.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    rows = [
-        F.struct(
-            F.lit(name).alias("field"),
-            F.col("rows").cast("bigint").alias("n_rows"),
-            F.col(f"n{i}").cast("bigint").alias("n_null"),
-            F.col(f"a{i}").cast("bigint").alias("n_nan"),
-            F.col(f"z{i}").cast("bigint").alias("n_zero"),
-            F.col(f"m{i}").cast("bigint").alias("n_minus_one"),
-            F.col(f"lo{i}").alias("min_value"),
-            F.col(f"hi{i}").alias("max_value"),
-        )
-        for i, name in enumerate(fields)
-    ]
-    return totals.select(F.inline(F.array(*rows)))
+    pairs = songs.select(
+        F.inline(F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).cast("double").alias("v")) for n in fields]))
+    )
+    v = F.col("v")
+    valid = F.when(v.isNotNull() & ~F.isnan(v), v)
+    return pairs.groupBy("field").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count_if(v.isNull()).cast("bigint").alias("n_null"),
+        F.count_if(F.isnan(v)).cast("bigint").alias("n_nan"),
+        F.count_if(v == 0).cast("bigint").alias("n_zero"),
+        F.count_if(v == -1).cast("bigint").alias("n_minus_one"),
+        F.min(valid).alias("min_value"),
+        F.max(valid).alias("max_value"),
+    )
 
 
 def numeric_field_audit_sql(fields: tuple[str, ...] = schema.NUMERIC_SCALARS) -> str:

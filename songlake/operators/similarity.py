@@ -168,7 +168,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .distinct()
         )
         nxt = cut_lineage(small)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Converged when the edge set did not change: one full outer join of
+        # the stored old and new edge sets, stopped at the first difference.
+        diff = (
+            nxt.withColumn("_n", F.lit(1))
+            .join(e.withColumn("_o", F.lit(1)), ["u", "v"], "full_outer")
+            .where(F.col("_n").isNull() | F.col("_o").isNull())
+        )
+        changed = diff.limit(1).count()
         e = nxt
         if changed == 0:
             break
@@ -260,20 +267,22 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source: str, max_rounds
     Returns ``(id, hops)`` for every reachable vertex, the source at 0.  Each
     round expands only the newest frontier and is checkpointed.
     """
-    visited = cut_lineage(vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("hops")))
-    frontier = visited
+    frontier = cut_lineage(vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("hops")))
+    visited = frontier
+    adjacency = cut_lineage(edges.select(F.col("src").alias("id"), "dst"))
     for depth in range(1, max_rounds + 1):
         reached = (
-            frontier.join(edges.withColumnRenamed("src", "id"), "id")
+            frontier.join(adjacency, "id")
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(visited, "id", "left_anti")
             .select("id", F.lit(depth).alias("hops"))
         )
         frontier = cut_lineage(reached)
-        if frontier.limit(1).count() == 0:
+        if frontier.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(frontier))
+        # Every frontier is stored, so the union of them reads stored files.
+        visited = visited.unionByName(frontier)
     else:
         raise RuntimeError("breadth-first search did not finish")
     return visited

@@ -8,12 +8,13 @@ their output below the session's checkpoint directory.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlake import schema
 from songlake.operators import approx, catalogue, manifest, quality, ragged, reports
-from songlake.session import read_table, scratch_path
+from songlake.session import read_table, scratch_path, spread
 from songlake.sinks import json_out, store
 from songlake.sources import json_docs
 
@@ -53,7 +54,7 @@ def run_count_songs(spark: SparkSession, tables: str) -> DataFrame:
 def run_union_songs(spark: SparkSession, tables: str) -> DataFrame:
     """The typed catalogue plus the songs of the raw JSON documents."""
     songs = _songs(spark, tables)
-    from_docs = json_docs.songs_from_docs(read_table(spark, tables, "song_docs"))
+    from_docs = json_docs.songs_from_docs(spread(read_table(spark, tables, "song_docs")))
     return catalogue.union_songs(songs, from_docs.select(*songs.columns))
 
 
@@ -98,16 +99,19 @@ def run_summary_file(spark: SparkSession, tables: str) -> DataFrame:
 def run_json_to_catalogue(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest raw JSON documents into the typed catalogue with defaults;
     unreadable files are quarantined; the catalogue is written as Parquet."""
-    docs = read_table(spark, tables, "song_docs")
+    docs = spread(read_table(spark, tables, "song_docs"))
     out = scratch_path(spark, "json-catalogue")
-    json_docs.quarantined_docs(docs).write.parquet(f"{out}/quarantine")
-    songs = catalogue.conform_songs(json_docs.songs_from_docs(docs))
+    parsed = json_docs.with_parsed_songs(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    json_docs.quarantined_docs(parsed).write.parquet(f"{out}/quarantine")
+    songs = catalogue.conform_songs(json_docs.songs_from_docs(parsed))
     cols = list(schema.LINEAGE) + list(schema.PROFILES["analytics"])
-    return store.write_catalogue(songs.select(*cols), f"{out}/songs")
+    stored = store.write_catalogue(songs.select(*cols), f"{out}/songs")
+    parsed.unpersist()
+    return stored
 
 
 def run_doc_validation(spark: SparkSession, tables: str) -> DataFrame:
-    return json_docs.doc_validation_report(read_table(spark, tables, "song_docs"))
+    return json_docs.doc_validation_report(spread(read_table(spark, tables, "song_docs")))
 
 
 # ------------------------------------------------------------- profiles

@@ -13,6 +13,7 @@ folder.  They return the ordered report.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from songlake.operators.reports import (
@@ -23,9 +24,9 @@ from songlake.operators.reports import (
     term_presence_counts,
 )
 from songlake.operators.similarity import similar_artist_lists
-from songlake.session import read_table, scratch_path
+from songlake.session import read_table, scratch_path, spread
 from songlake.sinks.reports import run_stamp, write_report_csv, write_report_text
-from songlake.sources.json_docs import quarantined_docs, songs_from_docs
+from songlake.sources.json_docs import quarantined_docs, songs_from_docs, with_parsed_songs
 
 # ------------------------------------------------------------ the reports
 
@@ -53,9 +54,21 @@ def term_occurrence_report(songs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- the jobs
 
 
-def _songs_and_quarantine(docs: DataFrame, out_dir: str) -> DataFrame:
-    quarantined_docs(docs).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
-    return songs_from_docs(docs)
+def _parsed_once(docs: DataFrame, out_dir: str) -> DataFrame:
+    """Parse every document once: the parsed rows feed both the quarantine
+    records (written here) and the songs."""
+    parsed = with_parsed_songs(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    quarantined_docs(parsed).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
+    return parsed
+
+
+def _written(report: DataFrame, write, parsed: DataFrame) -> DataFrame:
+    """Keep the (small) report cached so writing it and returning it run the
+    plan once; the parsed documents are released once it is written."""
+    report = report.persist(StorageLevel.MEMORY_AND_DISK)
+    write(report)
+    parsed.unpersist()
+    return report
 
 
 def run_csv_reports(docs: DataFrame, out_dir: str, stamp: str | None = None) -> dict[str, str]:
@@ -65,52 +78,53 @@ def run_csv_reports(docs: DataFrame, out_dir: str, stamp: str | None = None) ->
     ``artist_hotness_output_<stamp>.txt`` and ``terms_count_output_<stamp>.txt``.
     """
     stamp = stamp or run_stamp()
-    songs = _songs_and_quarantine(docs, out_dir)
-    return {
+    parsed = _parsed_once(docs, out_dir)
+    songs = songs_from_docs(parsed)
+    written = {
         "artist_song": write_report_csv(artist_year_report(songs), out_dir, "artist_song", stamp),
         "artist_hotness": write_report_csv(artist_hotness_report(songs), out_dir, "artist_hotness", stamp),
         "terms_count": write_report_csv(term_presence_report(songs), out_dir, "terms_count", stamp),
     }
+    parsed.unpersist()
+    return written
 
 
 def artist_year_report_job(docs: DataFrame, out_dir: str, stamp: str | None = None) -> DataFrame:
-    songs = _songs_and_quarantine(docs, out_dir)
-    report = artist_year_report(songs)
-    write_report_csv(report, out_dir, "artist_song", stamp or run_stamp())
-    return report
+    parsed = _parsed_once(docs, out_dir)
+    stamp = stamp or run_stamp()
+    report = artist_year_report(songs_from_docs(parsed))
+    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_song", stamp), parsed)
 
 
 def artist_hotness_report_job(docs: DataFrame, out_dir: str, stamp: str | None = None) -> DataFrame:
-    songs = _songs_and_quarantine(docs, out_dir)
-    report = artist_hotness_report(songs)
-    write_report_csv(report, out_dir, "artist_hotness", stamp or run_stamp())
-    return report
+    parsed = _parsed_once(docs, out_dir)
+    stamp = stamp or run_stamp()
+    report = artist_hotness_report(songs_from_docs(parsed))
+    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_hotness", stamp), parsed)
 
 
 def term_presence_report_job(docs: DataFrame, out_dir: str, stamp: str | None = None) -> DataFrame:
-    songs = _songs_and_quarantine(docs, out_dir)
-    report = term_presence_report(songs)
-    write_report_csv(report, out_dir, "terms_count", stamp or run_stamp())
-    return report
+    parsed = _parsed_once(docs, out_dir)
+    stamp = stamp or run_stamp()
+    report = term_presence_report(songs_from_docs(parsed))
+    return _written(report, lambda r: write_report_csv(r, out_dir, "terms_count", stamp), parsed)
 
 
-def _legacy_songs(docs: DataFrame, out_dir: str) -> DataFrame:
-    quarantined_docs(docs).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
-    return songs_from_docs(docs, keep_legacy_names=True)
 
 
 def artist_year_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
     """Variant output: ``[year,name,count]`` lines in ``artist_song_output.txt``."""
-    songs = _legacy_songs(docs, out_dir)
+    parsed = _parsed_once(docs, out_dir)
+    songs = songs_from_docs(parsed, keep_legacy_names=True)
     report = order_report(songs_per_artist_year(songs, "get_year", "get_artist_name"), "artist_year")
-    write_report_text(report, out_dir, "artist_song", "row")
-    return report
+    return _written(report, lambda r: write_report_text(r, out_dir, "artist_song", "row"), parsed)
 
 
 def artist_hotness_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
     """Variant output: ``[name,avg_hottness,avg_duration]`` lines in
     ``artist_hotness_output.txt``."""
-    songs = _legacy_songs(docs, out_dir)
+    parsed = _parsed_once(docs, out_dir)
+    songs = songs_from_docs(parsed, keep_legacy_names=True)
     report = order_report(
         artist_hotness(
             songs, name="get_artist_name", hotness="get_artist_hotttnesss", duration="get_duration",
@@ -118,16 +132,15 @@ def artist_hotness_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
         ),
         "artist_hotness",
     )
-    write_report_text(report, out_dir, "artist_hotness", "row")
-    return report
+    return _written(report, lambda r: write_report_text(r, out_dir, "artist_hotness", "row"), parsed)
 
 
 def term_occurrence_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
     """Variant term job: ``(count,term)`` lines in ``terms_count_output.txt``."""
-    songs = _legacy_songs(docs, out_dir)
+    parsed = _parsed_once(docs, out_dir)
+    songs = songs_from_docs(parsed, keep_legacy_names=True)
     report = order_report(term_occurrence_counts(songs, "get_artist_name", "get_artist_terms"), "term_occurrence")
-    write_report_text(report, out_dir, "terms_count", "pair")
-    return report
+    return _written(report, lambda r: write_report_text(r, out_dir, "terms_count", "pair"), parsed)
 
 
 def similar_artist_lists_job(docs: DataFrame) -> DataFrame:
@@ -139,7 +152,7 @@ def similar_artist_lists_job(docs: DataFrame) -> DataFrame:
 
 
 def _docs(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "song_docs")
+    return spread(read_table(spark, tables, "song_docs"))
 
 
 def run_artist_year_report(spark: SparkSession, tables: str) -> DataFrame:

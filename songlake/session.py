@@ -46,6 +46,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a CPU-heavy input over the cluster's cores.
+
+    A table stored in a few large files is read in as few partitions; when
+    each row costs much CPU (whole JSON documents to parse) it is cheaper to
+    shuffle the raw rows once than to parse on a handful of cores.  Inputs
+    that already have enough partitions are returned unchanged.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint directory.
 

@@ -73,14 +73,20 @@ def with_parsed_songs(docs: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(docs: DataFrame) -> DataFrame:
+    return docs if "status" in docs.columns else with_parsed_songs(docs)
+
+
 def songs_from_docs(docs: DataFrame, keep_legacy_names: bool = False) -> DataFrame:
     """One typed row per element of every readable document.
 
     Lineage: ``source_file`` is the document path and ``song_idx`` the 0-based
     element position.  Corrupt documents contribute nothing.  Column order is
-    the 40 analytics fields, then the lineage columns.
+    the 40 analytics fields, then the lineage columns.  ``docs`` may already
+    be parsed (:func:`with_parsed_songs`), so one parse can feed several
+    outputs.
     """
-    parsed = with_parsed_songs(docs).where(F.col("status") == "ok")
+    parsed = _parsed(docs).where(F.col("status") == "ok")
     exploded = parsed.select(
         F.col("doc_path").alias("source_file"),
         F.posexplode("songs").alias("song_idx", "song"),
@@ -96,7 +102,7 @@ def songs_from_docs(docs: DataFrame, keep_legacy_names: bool = False) -> DataFra
 def quarantined_docs(docs: DataFrame) -> DataFrame:
     """Documents that give no songs because they are not one whole JSON array."""
     return (
-        with_parsed_songs(docs)
+        _parsed(docs)
         .where(F.col("status") == "corrupt")
         .select("doc_path", "modified_at", F.lit("not one complete JSON array").alias("reason"))
     )
@@ -131,7 +137,7 @@ def validate_docs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     (SHA-256 of the content, used to find exact re-uploads), then the
     columns named in ``keep``, passed through.
     """
-    parsed = with_parsed_songs(docs)
+    parsed = _parsed(docs)
     raw = F.when(F.col("songs").isNotNull(), F.from_json("content", _RAW_SCHEMA, _JSON_OPTIONS))
     return parsed.select(
         "doc_path",
