@@ -291,3 +291,7 @@ AGGREGATE_FILE_SQL = f"SELECT DISTINCT ON (source_file, song_idx) {_ANALYTICS_CO
 SUMMARY_FILE_SQL = (
     f"SELECT DISTINCT ON (source_file, song_idx) {', '.join(schema.SCALARS)}, source_file, song_idx FROM songs"
 )
+
+ANALYTICS_PROFILE_SQL = f"SELECT {_ANALYTICS_COLS}, source_file, song_idx FROM songs"
+
+SUMMARY_PROFILE_SQL = f"SELECT {', '.join(schema.SCALARS)}, source_file, song_idx FROM songs"

@@ -247,3 +247,23 @@ SELECT artist_id, count(DISTINCT track_id)::BIGINT AS n_tracks,
        avg(tempo) AS mean_tempo, avg(loudness) AS mean_loudness, avg(duration) AS mean_duration
 FROM pos GROUP BY artist_id
 """
+
+ARTIST_HOTNESS_SQL = """
+SELECT artist_name, avg(artist_hotttnesss) AS avg_hottness, avg(duration) AS avg_music_duration
+FROM songs GROUP BY artist_name
+"""
+
+TERM_PRESENCE_COUNTS_SQL = """
+WITH lists AS (SELECT DISTINCT artist_name, artist_terms FROM songs WHERE artist_terms IS NOT NULL),
+t AS (SELECT unnest(list_distinct(artist_terms)) AS artist_term, artist_terms FROM lists)
+SELECT artist_term, count(*)::BIGINT AS count FROM t GROUP BY artist_term
+UNION ALL
+SELECT NULL, count(*)::BIGINT FROM lists WHERE list_contains(artist_terms, NULL) OR len(list_filter(artist_terms, lambda x: x IS NULL)) > 0
+HAVING count(*) > 0
+"""
+
+TERM_OCCURRENCE_COUNTS_SQL = """
+WITH lists AS (SELECT DISTINCT artist_name, artist_terms FROM songs WHERE artist_terms IS NOT NULL)
+SELECT count(*)::BIGINT AS count, artist_term
+FROM (SELECT unnest(artist_terms) AS artist_term FROM lists) GROUP BY artist_term
+"""

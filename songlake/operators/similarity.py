@@ -365,3 +365,7 @@ TOP_SIMILAR_ARTISTS_SQL = """
 SELECT artist_id, list_transform(list_slice("similar", 1, 10), lambda x: x.id) AS similar_ids, len("similar")::INT AS n_similar
 FROM artists
 """
+
+SIMILAR_ARTIST_LISTS_SQL = """
+SELECT artist_name, similar_artists FROM (SELECT DISTINCT artist_name, artist_id, similar_artists FROM songs)
+"""

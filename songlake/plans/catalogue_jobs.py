@@ -220,3 +220,26 @@ def run_json_bundles(spark: SparkSession, tables: str, bundles: int | None = Non
     named = docs.withColumn("path", F.format_string("bundle-%05d.json", "bundle"))
     json_out.write_documents_at(named, out, "path").write.mode("overwrite").parquet(f"{out}/_written")
     return docs
+
+
+# --------------------------------------------- reports over the catalogue
+
+
+def run_artist_hotness(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.artist_hotness(_songs(spark, tables))
+
+
+def run_term_presence_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.term_presence_counts(_songs(spark, tables))
+
+
+def run_term_occurrence_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.term_occurrence_counts(_songs(spark, tables))
+
+
+def run_analytics_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return catalogue.analytics_profile(_songs(spark, tables))
+
+
+def run_summary_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return catalogue.summary_profile(_songs(spark, tables))

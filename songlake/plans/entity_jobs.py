@@ -183,3 +183,7 @@ def container_json_per_file_job(
     report.write.parquet(f"{work}/report")
     return docs
 
+
+
+def run_similar_artist_lists(spark: SparkSession, tables: str) -> DataFrame:
+    return similarity.similar_artist_lists(_t(spark, tables, "songs"))
