@@ -39,41 +39,43 @@ def pack_ragged(songs: DataFrame, field: str) -> tuple[DataFrame, DataFrame]:
     return offsets, values
 
 
-def unpack_ragged(offsets: DataFrame, values: DataFrame) -> DataFrame:
+def unpack_ragged(offsets: DataFrame, values: DataFrame, bucket_size: int = 4096) -> DataFrame:
     """Rebuild per-song arrays ``(source_file, song_idx, field, values)``.
 
-    Each value is assigned to the song whose range holds its position: the
-    offsets and values of one (file, field) are merged in position order and
-    every value takes the last offset at or before it (with equal offsets the
-    largest song_idx, since the earlier songs are empty).  This replaces a
-    range join by one sort per (file, field).  Songs with no values get [].
+    Song i of a (file, field) owns the value positions from its start offset
+    up to the next song's start offset; the last song runs to the file's
+    last value.  The range join is bucketed: positions are cut into buckets
+    of ``bucket_size``, each song's range is expanded to the buckets it
+    covers and values join on (file, field, bucket) before the range test.
+    So one very large container never lands in a single task, and no value is
+    compared with more than a bucket's worth of ranges.  Songs with no values
+    get [].
     """
     keys = ["source_file", "field"]
-    marks = offsets.select(
+    nxt = Window.partitionBy(*keys).orderBy("song_idx")
+    last_pos = values.groupBy(*keys).agg((F.max("pos") + 1).alias("_end_of_file"))
+    ranges = (
+        offsets.select(*keys, "song_idx", F.col("start_offset").cast("bigint").alias("_start"))
+        .withColumn("_next", F.lead("_start").over(nxt))
+        .join(last_pos, keys, "left")
+        .withColumn("_end", F.coalesce("_next", "_end_of_file", "_start"))
+    )
+    size = F.lit(bucket_size)
+    spans = ranges.where(F.col("_end") > F.col("_start")).select(
         *keys,
-        F.col("start_offset").cast("bigint").alias("pos"),
-        F.lit(0).alias("kind"),
-        F.col("song_idx"),
-        F.lit(None).cast("double").alias("value"),
+        "song_idx",
+        "_start",
+        "_end",
+        F.explode(F.sequence(F.floor(F.col("_start") / size), F.floor((F.col("_end") - 1) / size))).alias("_bucket"),
     )
     vals = values.select(
         *keys,
         F.col("pos").cast("bigint").alias("pos"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("int").alias("song_idx"),
         F.col("value").cast("double").alias("value"),
+        F.floor(F.col("pos") / size).alias("_bucket"),
     )
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy("pos", "kind", "song_idx")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    owned = (
-        marks.unionByName(vals)
-        .withColumn("owner", F.last("song_idx", ignorenulls=True).over(w))
-        .where((F.col("kind") == 1) & F.col("owner").isNotNull())
-    )
-    arrays = owned.groupBy(*keys, F.col("owner").alias("song_idx")).agg(
+    owned = spans.join(vals, keys + ["_bucket"]).where((F.col("pos") >= F.col("_start")) & (F.col("pos") < F.col("_end")))
+    arrays = owned.groupBy(*keys, "song_idx").agg(
         F.array_sort(F.collect_list(F.struct("pos", "value"))).getField("value").alias("values")
     )
     return (

@@ -101,7 +101,11 @@ def run_json_to_catalogue(spark: SparkSession, tables: str) -> DataFrame:
     unreadable files are quarantined; the catalogue is written as Parquet."""
     docs = spread(read_table(spark, tables, "song_docs"))
     out = scratch_path(spark, "json-catalogue")
-    parsed = json_docs.with_parsed_songs(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = (
+        json_docs.with_parsed_songs(docs)
+        .select("doc_path", "modified_at", "status", "songs")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     json_docs.quarantined_docs(parsed).write.parquet(f"{out}/quarantine")
     songs = catalogue.conform_songs(json_docs.songs_from_docs(parsed))
     cols = list(schema.LINEAGE) + list(schema.PROFILES["analytics"])

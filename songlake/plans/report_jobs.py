@@ -57,7 +57,11 @@ def term_occurrence_report(songs: DataFrame) -> DataFrame:
 def _parsed_once(docs: DataFrame, out_dir: str) -> DataFrame:
     """Parse every document once: the parsed rows feed both the quarantine
     records (written here) and the songs."""
-    parsed = with_parsed_songs(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = (
+        with_parsed_songs(docs)
+        .select("doc_path", "modified_at", "status", "songs")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     quarantined_docs(parsed).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
     return parsed
 

@@ -148,6 +148,7 @@ def test_pack_then_unpack_round_trip(spark, files):
     songs = spark.createDataFrame(rows, "source_file string, song_idx int, sections_confidence array<double>")
     offsets, values = ragged.pack_ragged(songs, "sections_confidence")
     field = F.lit("sections_confidence")
-    back = ragged.unpack_ragged(offsets.withColumn("field", field), values.withColumn("field", field))
+    # Tiny buckets make songs span several buckets.
+    back = ragged.unpack_ragged(offsets.withColumn("field", field), values.withColumn("field", field), bucket_size=2)
     got = {(r["source_file"], r["song_idx"]): r["values"] for r in back.collect()}
     assert got == {(f, i): list(v) for f, i, v in rows}
