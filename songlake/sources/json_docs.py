@@ -49,6 +49,41 @@ def read_song_docs(spark: SparkSession, path: str, glob: str = "*.json", recursi
     )
 
 
+def read_song_json(
+    spark: SparkSession, path: str, infer: bool = False, lines: bool = False, glob: str = "*.json"
+) -> DataFrame:
+    """Songs from a folder of JSON song files, under their bare field names.
+
+    Default: each file is one JSON array of songs, read with the declared
+    schema, with ``source_file``/``song_idx`` lineage; files that are not a
+    whole array give no songs (see :func:`quarantined_docs`).
+    ``lines=True`` reads JSON Lines (one song object per line) with the
+    declared schema; a line has no position, so ``song_idx`` is NULL.
+    ``infer=True`` lets Spark infer the schema from the data instead and
+    keeps the names as found; it costs an extra pass over all input.
+    """
+    if infer:
+        return (
+            spark.read.option("multiLine", str(not lines).lower())
+            .option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true")
+            .json(path)
+        )
+    if lines:
+        raw = (
+            spark.read.option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true")
+            .schema(_ELEMENT_SCHEMA)
+            .json(path)
+        )
+        return raw.select(
+            *[F.col(f.legacy_name).alias(f.name) for f in schema.FIELDS if not f.heavy],
+            F.col("_metadata.file_path").alias("source_file"),
+            F.lit(None).cast("int").alias("song_idx"),
+        )
+    return songs_from_docs(read_song_docs(spark, path, glob))
+
+
 def _is_whole_array(content: Column) -> Column:
     return content.rlike(r"^\s*\[") & content.rlike(r"\]\s*$")
 

@@ -225,3 +225,20 @@ def test_parse_edge_cases(spark):
         "a.json": "ok", "b.json": "empty", "c.json": "corrupt", "d.json": "corrupt",
         "e.json": "ok", "f.json": "corrupt", "g.json": "ok",
     }
+
+
+def test_json_lines_and_inferred_reads(spark):
+    from songlake.session import scratch_path
+
+    folder = scratch_path(spark, "jsonl")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    # Made-up songs, one per line, the second with a quoted year.
+    with open(os.path.join(local, "part.json"), "w", encoding="utf-8") as f:
+        f.write('{"get_track_id": "T1", "get_year": 2001}\n{"get_track_id": "T2", "get_year": "1999"}\n')
+    rows = sorted(
+        (r["track_id"], r["year"]) for r in json_docs.read_song_json(spark, folder, lines=True).collect()
+    )
+    assert rows == [("T1", 2001), ("T2", None)]
+    inferred = json_docs.read_song_json(spark, folder, infer=True, lines=True)
+    assert set(inferred.columns) >= {"get_track_id", "get_year"}

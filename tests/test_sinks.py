@@ -101,3 +101,17 @@ def test_versioned_upsert_is_idempotent_and_atomic(spark, sf001):
     os.makedirs(_local(f"{table.root}/v-{current + 1:08d}"))
     assert table.current_version() == current
     assert upsert_songs(base, batch).count() == len(once)
+
+
+def test_bundles_read_back_with_the_json_reader(spark, sf001):
+    from songlake.sinks.json_out import write_json_bundles
+    from songlake.sources.json_docs import read_song_json
+
+    songs = spark.read.parquet(os.path.join(sf001, "songs.parquet"))
+    out = scratch_path(spark, "bundles")
+    written = write_json_bundles(songs, out, bundles=3).collect()
+    assert sorted(r["path"] for r in written) == ["bundle-00000.json", "bundle-00001.json", "bundle-00002.json"]
+    back = read_song_json(spark, out).drop("source_file", "song_idx")
+    cols = back.columns
+    positions = songs.dropDuplicates(["source_file", "song_idx"]).select(*cols)
+    assert_same_rows(spark_rows(back), spark_rows(positions))
