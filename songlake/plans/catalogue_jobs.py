@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from songlake import schema
 from songlake.operators import approx, catalogue, manifest, quality, ragged, reports
 from songlake.session import read_table, scratch_path, spread
-from songlake.sinks import json_out, store
+from songlake.sinks import files, json_out, store
 from songlake.sources import json_docs
 
 
@@ -96,22 +96,43 @@ def run_summary_file(spark: SparkSession, tables: str) -> DataFrame:
 # ------------------------------------------------------------ JSON sources
 
 
-def run_json_to_catalogue(spark: SparkSession, tables: str) -> DataFrame:
-    """Ingest raw JSON documents into the typed catalogue with defaults;
-    unreadable files are quarantined; the catalogue is written as Parquet."""
-    docs = spread(read_table(spark, tables, "song_docs"))
-    out = scratch_path(spark, "json-catalogue")
+def json_to_catalogue_job(docs: DataFrame, target: str) -> DataFrame:
+    """Load raw JSON documents into the typed catalogue at ``target``.
+
+    Every readable document's songs are appended with lineage and storage
+    defaults; unreadable documents are recorded in ``<target>/quarantine``
+    with their path and reason.  Documents whose path is already in the
+    catalogue or the quarantine are skipped, so a rerun on the same files
+    adds no rows.
+    Returns the stored catalogue.
+    """
+    spark = docs.sparkSession
+    songs_path, quarantine_path = f"{target}/songs", f"{target}/quarantine"
+    if files.path_exists(spark, songs_path):
+        loaded = spark.read.parquet(songs_path).select(F.col("source_file").alias("doc_path"))
+        if files.path_exists(spark, quarantine_path):
+            loaded = loaded.unionByName(spark.read.parquet(quarantine_path).select("doc_path"))
+        docs = docs.join(loaded.distinct(), "doc_path", "left_anti")
     parsed = (
         json_docs.with_parsed_songs(docs)
         .select("doc_path", "modified_at", "status", "songs")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    json_docs.quarantined_docs(parsed).write.parquet(f"{out}/quarantine")
+    json_docs.quarantined_docs(parsed).write.mode("append").parquet(quarantine_path)
     songs = catalogue.conform_songs(json_docs.songs_from_docs(parsed))
     cols = list(schema.LINEAGE) + list(schema.PROFILES["analytics"])
-    stored = store.write_catalogue(songs.select(*cols), f"{out}/songs")
+    songs.select(*cols).write.mode("append").parquet(songs_path)
     parsed.unpersist()
-    return stored
+    return spark.read.parquet(songs_path)
+
+
+def run_json_to_catalogue(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the documents into a new catalogue, then run the load again:
+    the second run finds every document loaded and adds nothing."""
+    docs = spread(read_table(spark, tables, "song_docs"))
+    target = scratch_path(spark, "json-catalogue")
+    json_to_catalogue_job(docs, target)
+    return json_to_catalogue_job(docs, target)
 
 
 def run_doc_validation(spark: SparkSession, tables: str) -> DataFrame:
