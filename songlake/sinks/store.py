@@ -9,6 +9,8 @@ leaves no commit, so readers keep seeing the previous state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from songlake import schema
@@ -40,8 +42,12 @@ def compact_songs(
 class VersionedTable:
     """A Parquet table whose every state is kept and switched atomically.
 
-    Layout under ``root``: ``v-<n>/`` holds state n; ``_commits/<n>`` (an
-    empty file, created only after ``v-<n>/`` is complete) publishes it.
+    Layout under ``root``: each state is written to its own new folder
+    ``v-<n>-<id>/``; once that folder is complete, the small file
+    ``_commits/<n>`` is created (never overwritten) holding the folder name,
+    which publishes state n.  A writer that dies before its commit leaves an
+    unpublished folder behind and readers keep the previous state; a retry
+    writes a fresh folder, so it never trips over a half-written one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -55,18 +61,23 @@ class VersionedTable:
         versions = self._commits()
         return versions[-1] if versions else None
 
-    def read(self) -> DataFrame:
+    def current_path(self) -> str:
         v = self.current_version()
         if v is None:
             raise FileNotFoundError(f"no committed state in {self.root}")
-        return self.spark.read.parquet(f"{self.root}/v-{v:08d}")
+        folder = files.read_text_file(self.spark, f"{self.root}/_commits/{v:08d}").strip()
+        return f"{self.root}/{folder}"
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.current_path())
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next state and publish it."""
         v = (self.current_version() or 0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/v-{v:08d}")
+        folder = f"v-{v:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.root}/{folder}")
         files.make_dirs(self.spark, f"{self.root}/_commits")
-        files.write_text_file(self.spark, f"{self.root}/_commits/{v:08d}", "", overwrite=False)
+        files.write_text_file(self.spark, f"{self.root}/_commits/{v:08d}", folder, overwrite=False)
         return v
 
 

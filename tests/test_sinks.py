@@ -97,9 +97,9 @@ def test_versioned_upsert_is_idempotent_and_atomic(spark, sf001):
     store.upsert_catalogue(table, batch)
     assert_same_rows(spark_rows(table.read()), once)
     # A merge that fails before its commit leaves the published state alone.
-    current = table.current_version()
-    os.makedirs(_local(f"{table.root}/v-{current + 1:08d}"))
-    assert table.current_version() == current
+    current, path = table.current_version(), table.current_path()
+    os.makedirs(_local(f"{table.root}/v-{current + 1:08d}-unfinished"))
+    assert (table.current_version(), table.current_path()) == (current, path)
     assert upsert_songs(base, batch).count() == len(once)
 
 
