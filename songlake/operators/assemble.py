@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlake.functions.ids import foreign_id_int, foreign_id_text, foreign_id_token, in_space, parse_int32
+from songlake.functions.keys import match_key, no_match_key, usable
 
 # ------------------------------------------------------------- foreign ids
 
@@ -227,31 +228,31 @@ YEAR_TIERS = (
 )
 
 
-def _usable(c: Column) -> Column:
-    return c.isNotNull() & (c != "")
-
-
 def enrich_year(songs: DataFrame, releases: DataFrame) -> DataFrame:
     """Release year from the release table, tier by tier.
 
     Tiers: (mbid, title), (mbid, release), (name, title), (name, release).
     A tier matches when some release row with equal keys has a year above 0;
     the year is the smallest such of the first matching tier, else 0.  NULL
-    or '' keys never match, on either side, and are removed from the lookup
-    side before the join so the empty mbid is not a hot key.
+    or '' keys never match, on either side: they are removed from the lookup
+    side, and on the song side they get a spread-out stand-in key, so the
+    many songs without an mbid do not pile into one join partition.
     """
+    spread_by = [F.col(c) for c in songs.columns]
     out = songs.withColumn("_year", F.lit(None).cast("int"))
     for i, (a, b) in enumerate(YEAR_TIERS):
         lookup = (
-            releases.where(_usable(F.col(a)) & _usable(F.col(b)) & (F.col("year") > 0))
+            releases.where(usable(F.col(a)) & usable(F.col(b)) & (F.col("year") > 0))
             .groupBy(F.col(a).alias(f"_k{i}a"), F.col(b).alias(f"_k{i}b"))
             .agg(F.min("year").alias(f"_y{i}"))
         )
-        cond = (F.col(a) == F.col(f"_k{i}a")) & (F.col(b) == F.col(f"_k{i}b"))
+        both = usable(F.col(a)) & usable(F.col(b))
+        keyed = out.withColumn(f"_s{i}a", F.when(both, F.col(a)).otherwise(no_match_key(spread_by)))
+        cond = (F.col(f"_s{i}a") == F.col(f"_k{i}a")) & (F.col(b) == F.col(f"_k{i}b"))
         out = (
-            out.join(lookup, cond, "left")
+            keyed.join(lookup, cond, "left")
             .withColumn("_year", F.coalesce("_year", f"_y{i}"))
-            .drop(f"_k{i}a", f"_k{i}b", f"_y{i}")
+            .drop(f"_k{i}a", f"_k{i}b", f"_y{i}", f"_s{i}a")
         )
     return out.withColumn("year", F.coalesce("_year", F.lit(0)).cast("int")).drop("_year")
 
@@ -271,7 +272,7 @@ def top_artist_tags(tags: DataFrame, max_tags: int = 20) -> DataFrame:
     whole.
     """
     counts = (
-        tags.where(_usable(F.col("artist_mbid")))
+        tags.where(usable(F.col("artist_mbid")))
         .groupBy("artist_mbid", "tag")
         .agg(F.max(F.coalesce("tag_count", F.lit(0))).cast("int").alias("n"))
     )
@@ -287,10 +288,12 @@ def top_artist_tags(tags: DataFrame, max_tags: int = 20) -> DataFrame:
 
 def enrich_artist_tags(songs: DataFrame, tags: DataFrame, max_tags: int = 20) -> DataFrame:
     """Attach ``artist_mbtags`` and ``artist_mbtags_count`` by artist mbid;
-    no match (or a NULL or '' mbid) gives [] for both."""
+    no match (or a NULL or '' mbid) gives [] for both.  Songs without an
+    mbid get a spread-out stand-in key, so they never form a hot partition."""
     base = songs.drop("artist_mbtags", "artist_mbtags_count")
-    top = top_artist_tags(tags, max_tags).withColumnRenamed("artist_mbid", "_mbid")
-    joined = base.join(top, base["artist_mbid"] == top["_mbid"], "left").drop("_mbid")
+    base = base.withColumn("_key", match_key(F.col("artist_mbid"), [F.col(c) for c in base.columns]))
+    top = top_artist_tags(tags, max_tags).withColumnRenamed("artist_mbid", "_key")
+    joined = base.join(top, "_key", "left").drop("_key")
     return joined.withColumn(
         "artist_mbtags", F.coalesce("artist_mbtags", F.array().cast("array<string>"))
     ).withColumn("artist_mbtags_count", F.coalesce("artist_mbtags_count", F.array().cast("array<int>")))
