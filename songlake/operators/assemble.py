@@ -228,6 +228,12 @@ YEAR_TIERS = (
 )
 
 
+def _row_identity(df: DataFrame) -> list[Column]:
+    """Cheap columns that tell rows apart, to spread stand-in keys by."""
+    ids = [c for c in ("source_file", "song_idx", "track_id") if c in df.columns]
+    return [F.col(c) for c in ids] or [F.col(f.name) for f in df.schema.fields if f.dataType.simpleString() == "string"]
+
+
 def enrich_year(songs: DataFrame, releases: DataFrame) -> DataFrame:
     """Release year from the release table, tier by tier.
 
@@ -238,7 +244,7 @@ def enrich_year(songs: DataFrame, releases: DataFrame) -> DataFrame:
     side, and on the song side they get a spread-out stand-in key, so the
     many songs without an mbid do not pile into one join partition.
     """
-    spread_by = [F.col(c) for c in songs.columns]
+    spread_by = _row_identity(songs)
     out = songs.withColumn("_year", F.lit(None).cast("int"))
     for i, (a, b) in enumerate(YEAR_TIERS):
         lookup = (
@@ -291,7 +297,7 @@ def enrich_artist_tags(songs: DataFrame, tags: DataFrame, max_tags: int = 20) ->
     no match (or a NULL or '' mbid) gives [] for both.  Songs without an
     mbid get a spread-out stand-in key, so they never form a hot partition."""
     base = songs.drop("artist_mbtags", "artist_mbtags_count")
-    base = base.withColumn("_key", match_key(F.col("artist_mbid"), [F.col(c) for c in base.columns]))
+    base = base.withColumn("_key", match_key(F.col("artist_mbid"), _row_identity(base)))
     top = top_artist_tags(tags, max_tags).withColumnRenamed("artist_mbid", "_key")
     joined = base.join(top, "_key", "left").drop("_key")
     return joined.withColumn(
