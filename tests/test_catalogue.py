@@ -209,3 +209,32 @@ def test_song_audio_clusters(spark):
     assert sorted(t for t, _, _ in got) == sorted(tracks)
     assert all(0 <= c < 8 and d >= 0 for _, c, d in got)
     assert len({c for _, c, _ in got}) > 1
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        cj.run_artist_term_lists, cj.run_term_cooccurrence, cj.run_count_songs, cj.run_dedupe_songs,
+        ej.run_similar_artist_pairs, ej.run_year_backfill, ej.run_tag_backfill, cj.run_unpack_ragged,
+        cj.run_pack_ragged, cj.run_doc_validation,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_results_do_not_depend_on_partitioning(spark, sf001, run):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = spark_rows(run(spark, sf001))
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        seven = spark_rows(run(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(one, seven)
+
+
+@pytest.mark.parametrize("folder", FOLDERS, ids=IDS)
+def test_presence_never_exceeds_occurrence(spark, folder):
+    presence = dict(spark_rows(cj.run_term_presence_counts(spark, folder)))
+    occurrence = {t: c for c, t in spark_rows(cj.run_term_occurrence_counts(spark, folder))}
+    assert set(presence) == set(occurrence)
+    assert all(presence[t] <= occurrence[t] for t in presence)
