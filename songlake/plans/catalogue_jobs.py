@@ -8,7 +8,6 @@ their output below the session's checkpoint directory.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,16 +112,15 @@ def json_to_catalogue_job(docs: DataFrame, target: str) -> DataFrame:
         if files.path_exists(spark, quarantine_path):
             loaded = loaded.unionByName(spark.read.parquet(quarantine_path).select("doc_path"))
         docs = docs.join(loaded.distinct(), "doc_path", "left_anti")
-    parsed = (
-        json_docs.with_parsed_songs(docs)
-        .select("doc_path", "modified_at", "status", "songs")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # Parse once into a stored table; the quarantine and the songs are both
+    # read from it.
+    stored = scratch_path(spark, "parsed-docs")
+    json_docs.with_parsed_songs(docs).select("doc_path", "modified_at", "status", "songs").write.parquet(stored)
+    parsed = spark.read.parquet(stored)
     json_docs.quarantined_docs(parsed).write.mode("append").parquet(quarantine_path)
     songs = catalogue.conform_songs(json_docs.songs_from_docs(parsed))
     cols = list(schema.LINEAGE) + list(schema.PROFILES["analytics"])
     songs.select(*cols).write.mode("append").parquet(songs_path)
-    parsed.unpersist()
     return spark.read.parquet(songs_path)
 
 

@@ -55,23 +55,27 @@ def term_occurrence_report(songs: DataFrame) -> DataFrame:
 
 
 def _parsed_once(docs: DataFrame, out_dir: str) -> DataFrame:
-    """Parse every document once: the parsed rows feed both the quarantine
-    records (written here) and the songs."""
-    parsed = (
-        with_parsed_songs(docs)
-        .select("doc_path", "modified_at", "status", "songs")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    """Parse every document once and store the result.
+
+    The parsed documents (status and typed songs, without the raw text) are
+    written as a Parquet table in the job's output folder; the quarantine
+    records and the songs are both read from it.  The stored table is far
+    smaller than the JSON it came from, survives the loss of an executor
+    and keeps the report's plan short.
+    """
+    spark = docs.sparkSession
+    stored = f"{out_dir.rstrip('/')}/_parsed"
+    with_parsed_songs(docs).select("doc_path", "modified_at", "status", "songs").write.parquet(stored)
+    parsed = spark.read.parquet(stored)
     quarantined_docs(parsed).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
     return parsed
 
 
-def _written(report: DataFrame, write, parsed: DataFrame) -> DataFrame:
+def _written(report: DataFrame, write) -> DataFrame:
     """Keep the (small) report cached so writing it and returning it run the
-    plan once; the parsed documents are released once it is written."""
+    plan once."""
     report = report.persist(StorageLevel.MEMORY_AND_DISK)
     write(report)
-    parsed.unpersist()
     return report
 
 
@@ -89,7 +93,6 @@ def run_csv_reports(docs: DataFrame, out_dir: str, stamp: str | None = None) ->
         "artist_hotness": write_report_csv(artist_hotness_report(songs), out_dir, "artist_hotness", stamp),
         "terms_count": write_report_csv(term_presence_report(songs), out_dir, "terms_count", stamp),
     }
-    parsed.unpersist()
     return written
 
 
@@ -97,21 +100,21 @@ def artist_year_report_job(docs: DataFrame, out_dir: str, stamp: str | None = No
     parsed = _parsed_once(docs, out_dir)
     stamp = stamp or run_stamp()
     report = artist_year_report(songs_from_docs(parsed))
-    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_song", stamp), parsed)
+    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_song", stamp))
 
 
 def artist_hotness_report_job(docs: DataFrame, out_dir: str, stamp: str | None = None) -> DataFrame:
     parsed = _parsed_once(docs, out_dir)
     stamp = stamp or run_stamp()
     report = artist_hotness_report(songs_from_docs(parsed))
-    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_hotness", stamp), parsed)
+    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_hotness", stamp))
 
 
 def term_presence_report_job(docs: DataFrame, out_dir: str, stamp: str | None = None) -> DataFrame:
     parsed = _parsed_once(docs, out_dir)
     stamp = stamp or run_stamp()
     report = term_presence_report(songs_from_docs(parsed))
-    return _written(report, lambda r: write_report_csv(r, out_dir, "terms_count", stamp), parsed)
+    return _written(report, lambda r: write_report_csv(r, out_dir, "terms_count", stamp))
 
 
 
@@ -121,7 +124,7 @@ def artist_year_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
     parsed = _parsed_once(docs, out_dir)
     songs = songs_from_docs(parsed, keep_legacy_names=True)
     report = order_report(songs_per_artist_year(songs, "get_year", "get_artist_name"), "artist_year")
-    return _written(report, lambda r: write_report_text(r, out_dir, "artist_song", "row"), parsed)
+    return _written(report, lambda r: write_report_text(r, out_dir, "artist_song", "row"))
 
 
 def artist_hotness_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
@@ -136,7 +139,7 @@ def artist_hotness_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
         ),
         "artist_hotness",
     )
-    return _written(report, lambda r: write_report_text(r, out_dir, "artist_hotness", "row"), parsed)
+    return _written(report, lambda r: write_report_text(r, out_dir, "artist_hotness", "row"))
 
 
 def term_occurrence_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
@@ -144,7 +147,7 @@ def term_occurrence_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
     parsed = _parsed_once(docs, out_dir)
     songs = songs_from_docs(parsed, keep_legacy_names=True)
     report = order_report(term_occurrence_counts(songs, "get_artist_name", "get_artist_terms"), "term_occurrence")
-    return _written(report, lambda r: write_report_text(r, out_dir, "terms_count", "pair"), parsed)
+    return _written(report, lambda r: write_report_text(r, out_dir, "terms_count", "pair"))
 
 
 def similar_artist_lists_job(docs: DataFrame) -> DataFrame:
