@@ -202,13 +202,17 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iter: int = 200,
+    tol: float = 1e-6,
+    max_iter: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank by power iteration; vertices without out-edges spread their
     rank evenly over all vertices.  Returns ``(id, rank)``; ranks sum to 1.
 
+    Iteration stops once no rank changes by more than ``tol`` (relative) in
+    a round; the distance to the fixed point is then below
+    ``tol * damping / (1 - damping)``, about 6e-6 with the defaults.
+
     The edge table carries each edge's weight 1/outdeg(src) and is kept
     partitioned by source, so each round shuffles only the rank vector.
     """
