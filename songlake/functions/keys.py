@@ -17,8 +17,12 @@ _NO_MATCH = "\u0000"
 
 
 def usable(c: Column) -> Column:
-    """True for a key that can match: neither NULL nor ''."""
-    return F.coalesce(c.isNotNull() & (c != ""), F.lit(False))
+    """True for a key that can match: neither NULL nor ''.
+
+    Written as plain comparisons (NULL counts as false in a filter or a
+    ``when``) so that Parquet scans receive it as pushed filters.
+    """
+    return c.isNotNull() & (c != "")
 
 
 def no_match_key(spread_by: list[Column]) -> Column:
