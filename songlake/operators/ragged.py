@@ -61,6 +61,9 @@ def unpack_ragged(offsets: DataFrame, values: DataFrame, bucket_size: int = 4096
         .withColumn("_end", F.coalesce("_next", "_end_of_file", "_start"))
     )
     size = F.lit(bucket_size)
+    empty = ranges.where(F.col("_end") <= F.col("_start")).select(
+        "source_file", "song_idx", "field", F.array().cast("array<double>").alias("values")
+    )
     spans = ranges.where(F.col("_end") > F.col("_start")).select(
         *keys,
         "song_idx",
@@ -69,25 +72,28 @@ def unpack_ragged(offsets: DataFrame, values: DataFrame, bucket_size: int = 4096
         F.explode(F.sequence(F.floor(F.col("_start") / size), F.floor((F.col("_end") - 1) / size))).alias("_bucket"),
     )
     vals = values.select(
-        *keys,
+        F.col("source_file").alias("_vf"),
+        F.col("field").alias("_vfield"),
         F.col("pos").cast("bigint").alias("pos"),
         F.col("value").cast("double").alias("value"),
-        F.floor(F.col("pos") / size).alias("_bucket"),
+        F.floor(F.col("pos") / size).alias("_vbucket"),
     )
-    owned = spans.join(vals, keys + ["_bucket"]).where((F.col("pos") >= F.col("_start")) & (F.col("pos") < F.col("_end")))
-    arrays = owned.groupBy(*keys, "song_idx").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "value"))).getField("value").alias("values")
+    cond = (
+        (F.col("source_file") == F.col("_vf"))
+        & (F.col("field") == F.col("_vfield"))
+        & (F.col("_bucket") == F.col("_vbucket"))
+        & (F.col("pos") >= F.col("_start"))
+        & (F.col("pos") < F.col("_end"))
     )
-    return (
-        offsets.select("source_file", "song_idx", "field")
-        .join(arrays, ["source_file", "field", "song_idx"], "left")
-        .select(
-            "source_file",
-            "song_idx",
-            "field",
-            F.coalesce("values", F.array().cast("array<double>")).alias("values"),
-        )
+    # A left join keeps songs whose range holds no value; collect_list
+    # skips the NULL entries, leaving [].
+    owned = spans.join(vals, cond, "left")
+    arrays = owned.groupBy(*keys, "song_idx").agg(
+        F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "value"))))
+        .getField("value")
+        .alias("values")
     )
+    return arrays.select("source_file", "song_idx", "field", "values").unionByName(empty)
 
 
 def align_song_groups(metadata: DataFrame, analysis: DataFrame, musicbrainz: DataFrame) -> DataFrame:

@@ -152,3 +152,14 @@ def test_pack_then_unpack_round_trip(spark, files):
     back = ragged.unpack_ragged(offsets.withColumn("field", field), values.withColumn("field", field), bucket_size=2)
     got = {(r["source_file"], r["song_idx"]): r["values"] for r in back.collect()}
     assert got == {(f, i): list(v) for f, i, v in rows}
+
+
+def test_unpack_range_without_values(spark):
+    # Made-up exchange where the first song's range has lost its values.
+    offsets = spark.createDataFrame(
+        [("f", 0, "x", 0), ("f", 1, "x", 3), ("g", 0, "x", 0)],
+        "source_file string, song_idx int, field string, start_offset long",
+    )
+    values = spark.createDataFrame([("f", "x", 4, 2.0), ("f", "x", 3, 1.0)], "source_file string, field string, pos long, value double")
+    got = {(r[0], r[1]): r[3] for r in ragged.unpack_ragged(offsets, values).collect()}
+    assert got == {("f", 0): [], ("f", 1): [1.0, 2.0], ("g", 0): []}
