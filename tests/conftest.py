@@ -7,7 +7,6 @@ import math
 import os
 import sys
 import tempfile
-from collections import Counter
 
 import duckdb
 import pytest
