@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from songlake.operators.catalogue import song_positions
 
 
-def pack_ragged(songs: DataFrame, field: str) -> tuple[DataFrame, DataFrame]:
+def pack_ragged(songs: DataFrame, field: str, block_size: int = 4096) -> tuple[DataFrame, DataFrame]:
     """Export one array field as ``(offsets, values)``.
 
     offsets: ``(source_file, song_idx, start_offset, length)``, one row per
@@ -23,14 +23,34 @@ def pack_ragged(songs: DataFrame, field: str) -> tuple[DataFrame, DataFrame]:
     earlier songs of its file (the first is 0) and a NULL array counts as 0.
     values: ``(source_file, pos, value)``; element i of a song sits at
     ``start_offset + i``.
+
+    The running total is computed in blocks of ``block_size`` positions:
+    block totals are summed per file (few rows), and songs are summed within
+    their block, so a container with a huge number of songs is spread over
+    many tasks instead of one.
     """
     positions = song_positions(songs.select("source_file", "song_idx", field))
     sized = positions.select(
-        "source_file", "song_idx", field, F.coalesce(F.size(field), F.lit(0)).cast("int").alias("length")
+        "source_file",
+        "song_idx",
+        field,
+        F.coalesce(F.size(field), F.lit(0)).cast("int").alias("length"),
+        F.floor(F.col("song_idx") / F.lit(block_size)).alias("_block"),
+    )
+    earlier_blocks = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_base = (
+        sized.groupBy("source_file", "_block")
+        .agg(F.sum("length").alias("_total"))
+        .withColumn("_base", F.coalesce(F.sum("_total").over(earlier_blocks), F.lit(0)))
+        .drop("_total")
     )
-    before = Window.partitionBy("source_file").orderBy("song_idx").rowsBetween(Window.unboundedPreceding, -1)
-    with_offsets = sized.withColumn(
-        "start_offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint")
+    earlier_songs = (
+        Window.partitionBy("source_file", "_block").orderBy("song_idx").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    with_offsets = (
+        sized.withColumn("_within", F.coalesce(F.sum("length").over(earlier_songs), F.lit(0)))
+        .join(block_base, ["source_file", "_block"])
+        .withColumn("start_offset", (F.col("_base") + F.col("_within")).cast("bigint"))
     )
     offsets = with_offsets.select("source_file", "song_idx", "start_offset", "length")
     values = with_offsets.select(
@@ -39,7 +59,31 @@ def pack_ragged(songs: DataFrame, field: str) -> tuple[DataFrame, DataFrame]:
     return offsets, values
 
 
-def unpack_ragged(offsets: DataFrame, values: DataFrame, bucket_size: int = 4096) -> DataFrame:
+def _next_start(offsets: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+    """Offsets with ``_next``: the start offset of the same file and field's
+    next song, computed per block of songs plus a small per-block table, so
+    no single task sees a whole huge container."""
+    blocked = offsets.select(
+        *keys,
+        "song_idx",
+        F.col("start_offset").cast("bigint").alias("_start"),
+        F.floor(F.col("song_idx") / F.lit(block_size)).alias("_block"),
+    )
+    in_block = Window.partitionBy(*keys, "_block").orderBy("song_idx")
+    firsts = blocked.groupBy(*keys, "_block").agg(F.min_by("_start", "song_idx").alias("_first"))
+    next_block = Window.partitionBy(*keys).orderBy("_block")
+    following = firsts.withColumn("_next_block_first", F.lead("_first").over(next_block)).drop("_first")
+    return (
+        blocked.withColumn("_lead", F.lead("_start").over(in_block))
+        .join(following, keys + ["_block"])
+        .withColumn("_next", F.coalesce("_lead", "_next_block_first"))
+        .drop("_lead", "_next_block_first", "_block")
+    )
+
+
+def unpack_ragged(
+    offsets: DataFrame, values: DataFrame, bucket_size: int = 4096, block_size: int = 4096
+) -> DataFrame:
     """Rebuild per-song arrays ``(source_file, song_idx, field, values)``.
 
     Song i of a (file, field) owns the value positions from its start offset
@@ -52,11 +96,9 @@ def unpack_ragged(offsets: DataFrame, values: DataFrame, bucket_size: int = 4096
     get [].
     """
     keys = ["source_file", "field"]
-    nxt = Window.partitionBy(*keys).orderBy("song_idx")
     last_pos = values.groupBy(*keys).agg((F.max("pos") + 1).alias("_end_of_file"))
     ranges = (
-        offsets.select(*keys, "song_idx", F.col("start_offset").cast("bigint").alias("_start"))
-        .withColumn("_next", F.lead("_start").over(nxt))
+        _next_start(offsets, keys, block_size)
         .join(last_pos, keys, "left")
         .withColumn("_end", F.coalesce("_next", "_end_of_file", "_start"))
     )

@@ -163,3 +163,18 @@ def test_unpack_range_without_values(spark):
     values = spark.createDataFrame([("f", "x", 4, 2.0), ("f", "x", 3, 1.0)], "source_file string, field string, pos long, value double")
     got = {(r[0], r[1]): r[3] for r in ragged.unpack_ragged(offsets, values).collect()}
     assert got == {("f", 0): [], ("f", 1): [1.0, 2.0], ("g", 0): []}
+
+
+@settings(max_examples=10, deadline=None)
+@given(files=st.lists(arrays, min_size=1, max_size=3))
+def test_round_trip_with_small_blocks(spark, files):
+    rows = [(f"f{j}.h5", i, v) for j, lists in enumerate(files) for i, v in enumerate(lists)]
+    songs = spark.createDataFrame(rows, "source_file string, song_idx int, sections_confidence array<double>")
+    # Blocks of two songs make every running total and next offset cross blocks.
+    offsets, values = ragged.pack_ragged(songs, "sections_confidence", block_size=2)
+    field = F.lit("sections_confidence")
+    back = ragged.unpack_ragged(
+        offsets.withColumn("field", field), values.withColumn("field", field), bucket_size=3, block_size=2
+    )
+    got = {(r["source_file"], r["song_idx"]): r["values"] for r in back.collect()}
+    assert got == {(f, i): list(v) for f, i, v in rows}
