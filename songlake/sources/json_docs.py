@@ -6,27 +6,41 @@ DataFrame of ``(doc_path, modified_at, content)``: one row per file, read
 whole, so that a bad file can be recognised and reported on its own instead
 of poisoning the rows of a multi-line JSON scan.
 
-Parsing always uses the declared schema, never inference.  Per element, a
-value of the wrong JSON type (a quoted year, say) becomes NULL for that field
-only; ``{}`` is an all-NULL song; bare ``NaN`` is NaN.  A file that is not one
-complete JSON array gives no songs and is reported as corrupt.
+Parsing always uses the declared schema, never inference.  Each document is
+parsed once into an array of semi-structured values (Spark's VARIANT type),
+which keeps every value's JSON type; a field then takes its value only when
+that type fits the declared one, so a value of the wrong JSON type (a quoted
+year, a number where text belongs) becomes NULL for that field only.  ``{}``
+is an all-NULL song; bare ``NaN`` is NaN.  A file that is not one complete
+JSON array gives no songs and is reported as corrupt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from songlake import schema
 
 DOC_COLUMNS = ("doc_path", "modified_at", "content")
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
-_ELEMENT_SCHEMA = schema.json_song_schema("analytics")
-_DOC_SCHEMA = T.ArrayType(_ELEMENT_SCHEMA)
-_RAW_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
-_LEGACY_KEYS = [f.legacy_name for f in schema.FIELDS if not f.heavy]
+_ANALYTICS = [f for f in schema.FIELDS if not f.heavy]
+
+# JSON value types (as named by schema_of_variant) accepted for each
+# declared kind: integers for int, any number for double, text for string,
+# and arrays whose elements all have such a type (or no elements at all).
+_INTS = "TINYINT|SMALLINT|INT|BIGINT"
+_NUMBERS = _INTS + r"|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)"
+_ACCEPTED = {
+    "string": "^STRING$",
+    "int": f"^({_INTS})$",
+    "double": f"^({_NUMBERS})$",
+    "array<string>": "^ARRAY<(STRING|VOID)>$",
+    "array<int>": f"^ARRAY<({_INTS}|VOID)>$",
+    "array<double>": f"^ARRAY<({_NUMBERS}|VOID)>$",
+    "array<array<double>>": f"^ARRAY<(ARRAY<({_NUMBERS}|VOID)>|VOID)>$",
+}
 
 
 def read_song_docs(spark: SparkSession, path: str, glob: str = "*.json", recursive: bool = True) -> DataFrame:
@@ -57,8 +71,8 @@ def read_song_json(
     Default: each file is one JSON array of songs, read with the declared
     schema, with ``source_file``/``song_idx`` lineage; files that are not a
     whole array give no songs (see :func:`quarantined_docs`).
-    ``lines=True`` reads JSON Lines (one song object per line) with the
-    declared schema; a line has no position, so ``song_idx`` is NULL.
+    ``lines=True`` reads JSON Lines (one song object per line), typed the
+    same way; a line has no position, so ``song_idx`` is NULL.
     ``infer=True`` lets Spark infer the schema from the data instead and
     keeps the names as found; it costs an extra pass over all input.
     """
@@ -70,15 +84,14 @@ def read_song_json(
             .json(path)
         )
     if lines:
-        raw = (
-            spark.read.option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true")
-            .schema(_ELEMENT_SCHEMA)
-            .json(path)
+        text = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(path)
+        element = F.from_json(F.col("value"), "variant", _JSON_OPTIONS)
+        song = text.where(F.trim("value") != "").select(
+            _song(element).alias("song"), F.col("_metadata.file_path").alias("source_file")
         )
-        return raw.select(
-            *[F.col(f.legacy_name).alias(f.name) for f in schema.FIELDS if not f.heavy],
-            F.col("_metadata.file_path").alias("source_file"),
+        return song.select(
+            *[F.col("song").getField(f.legacy_name).alias(f.name) for f in _ANALYTICS],
+            "source_file",
             F.lit(None).cast("int").alias("song_idx"),
         )
     return songs_from_docs(read_song_docs(spark, path, glob))
@@ -88,23 +101,50 @@ def _is_whole_array(content: Column) -> Column:
     return content.rlike(r"^\s*\[") & content.rlike(r"\]\s*$")
 
 
-def with_parsed_songs(docs: DataFrame) -> DataFrame:
+def _elements(content: Column) -> Column:
+    """The document's elements as VARIANT values; NULL unless the content is
+    one complete JSON array."""
+    return F.when(_is_whole_array(content), F.from_json(content, "array<variant>", _JSON_OPTIONS))
+
+
+def _field(element: Column, f: schema.Field) -> Column:
+    """The element's value for ``f`` when its JSON type fits, else NULL."""
+    path = f"$.{f.legacy_name}"
+    kind = F.schema_of_variant(F.variant_get(element, path, "variant"))
+    return F.when(kind.rlike(_ACCEPTED[f.kind]), F.try_variant_get(element, path, f.kind))
+
+
+def _song(element: Column) -> Column:
+    return F.struct(*[_field(element, f).alias(f.legacy_name) for f in _ANALYTICS])
+
+
+def _incomplete(element: Column) -> Column:
+    """An element lacking one of the keys, or holding a value of the wrong
+    JSON type.  JSON null and bare NaN are not faults."""
+    fault = F.lit(False)
+    for f in _ANALYTICS:
+        raw = F.variant_get(element, f"$.{f.legacy_name}", "variant")
+        fault = fault | raw.isNull() | (~F.is_variant_null(raw) & _field(element, f).isNull())
+    return fault
+
+
+def with_parsed_songs(docs: DataFrame, count_incomplete: bool = False) -> DataFrame:
     """Add ``songs`` (typed array, NULL when corrupt) and ``status``.
 
     status is ``corrupt`` when the content is not one complete JSON array,
-    ``empty`` for ``[]`` and ``ok`` otherwise.
+    ``empty`` for ``[]`` and ``ok`` otherwise.  With ``count_incomplete`` an
+    ``n_bad`` column counts the elements that lack a key or hold a value of
+    the wrong JSON type.
     """
-    content = F.col("content")
-    parsed = F.from_json(content, _DOC_SCHEMA, _JSON_OPTIONS)
-    songs = F.when(_is_whole_array(content), parsed)
-    return (
-        docs.withColumn("songs", songs)
-        .withColumn(
-            "status",
-            F.when(F.col("songs").isNull(), F.lit("corrupt"))
-            .when(F.size("songs") == 0, F.lit("empty"))
-            .otherwise(F.lit("ok")),
-        )
+    parsed = docs.withColumn("_elements", _elements(F.col("content")))
+    parsed = parsed.withColumn("songs", F.transform("_elements", _song))
+    if count_incomplete:
+        parsed = parsed.withColumn("n_bad", F.size(F.filter("_elements", _incomplete)))
+    return parsed.drop("_elements").withColumn(
+        "status",
+        F.when(F.col("songs").isNull(), F.lit("corrupt"))
+        .when(F.size("songs") == 0, F.lit("empty"))
+        .otherwise(F.lit("ok")),
     )
 
 
@@ -143,28 +183,6 @@ def quarantined_docs(docs: DataFrame) -> DataFrame:
     )
 
 
-def _incomplete_elements(typed: Column, raw: Column) -> Column:
-    """Count elements lacking a key or holding a value of the wrong JSON type.
-
-    ``raw`` is the same document parsed as maps of key to raw text: a key is
-    present when it is a map key, and a value has the wrong type when the raw
-    text is non-NULL but the typed parse of that field is NULL.  JSON null and
-    bare NaN are not faults.
-    """
-    keys = F.array(*[F.lit(k) for k in _LEGACY_KEYS])
-
-    def fault(pair: Column) -> Column:
-        song, row = pair["t"], pair["r"]
-        missing = F.size(F.array_except(keys, F.map_keys(row))) > 0
-        mistyped = F.lit(False)
-        for k in _LEGACY_KEYS:
-            mistyped = mistyped | (F.element_at(row, F.lit(k)).isNotNull() & song.getField(k).isNull())
-        return F.coalesce(missing | mistyped | row.isNull(), F.lit(True))
-
-    zipped = F.arrays_zip(typed.alias("t"), raw.alias("r"))
-    return F.size(F.filter(zipped, fault))
-
-
 def validate_docs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-document parse status, song count and incomplete songs.
 
@@ -172,24 +190,16 @@ def validate_docs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     (SHA-256 of the content, used to find exact re-uploads), then the
     columns named in ``keep``, passed through.
     """
-    parsed = _parsed(docs)
-    raw = F.when(F.col("songs").isNotNull(), F.from_json("content", _RAW_SCHEMA, _JSON_OPTIONS))
+    parsed = with_parsed_songs(docs, count_incomplete=True)
+    corrupt = F.col("status") == "corrupt"
     return parsed.select(
         "doc_path",
         "modified_at",
         "status",
-        F.size("songs").cast("int").alias("_n"),
-        _incomplete_elements(F.col("songs"), raw).cast("int").alias("_bad"),
+        F.when(~corrupt, F.size("songs")).cast("int").alias("n_songs"),
+        F.when(~corrupt, F.col("n_bad")).cast("int").alias("n_incomplete"),
         F.sha2("content", 256).alias("digest"),
         *keep,
-    ).select(
-        "doc_path",
-        "modified_at",
-        "status",
-        F.when(F.col("status") != "corrupt", F.col("_n")).alias("n_songs"),
-        F.when(F.col("status") != "corrupt", F.col("_bad")).alias("n_incomplete"),
-        "digest",
-        *keep,
     )
 
 

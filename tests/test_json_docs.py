@@ -242,3 +242,22 @@ def test_json_lines_and_inferred_reads(spark):
     assert rows == [("T1", 2001), ("T2", None)]
     inferred = json_docs.read_song_json(spark, folder, infer=True, lines=True)
     assert set(inferred.columns) >= {"get_track_id", "get_year"}
+
+
+def test_wrong_json_types_are_null(spark):
+    # Made-up document: every value below has the wrong JSON type except
+    # the year and the bare NaN; the second element is not an object.
+    content = (
+        '[{"get_title": 12, "get_artist_name": ["x"], "get_year": 2001, "get_duration": "NaN",'
+        ' "get_tempo": NaN, "get_artist_terms": ["rock", 1], "get_similar_artists": "AR1",'
+        ' "get_key": 5.5, "get_artist_mbtags_count": [1, 2]}, 7]'
+    )
+    df = spark.createDataFrame([("w.json", None, content)], "doc_path string, modified_at timestamp, content string")
+    rows = {r["song_idx"]: r for r in json_docs.songs_from_docs(df).collect()}
+    first = rows[0]
+    assert first["title"] is None and first["artist_name"] is None and first["duration"] is None
+    assert first["artist_terms"] is None and first["similar_artists"] is None and first["key"] is None
+    assert first["year"] == 2001 and first["tempo"] != first["tempo"] and first["artist_mbtags_count"] == [1, 2]
+    assert all(rows[1][n] is None for n in ANALYTICS)
+    (report,) = json_docs.validate_docs(df).collect()
+    assert (report["status"], report["n_songs"], report["n_incomplete"]) == ("ok", 2, 2)
