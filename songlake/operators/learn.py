@@ -78,7 +78,7 @@ def _mae(df: DataFrame, pred: str) -> float:
     return float("inf") if v is None else float(v)
 
 
-def fit_year_model(songs: DataFrame, seed: int = 42, max_iter: int = 40) -> YearModel:
+def fit_year_model(songs: DataFrame, seed: int = 42, max_iter: int = 30) -> YearModel:
     """Fit a gradient-boosted regressor (absolute loss) on songs with a known
     year, holding out 20% to report its mean absolute error next to that of
     always predicting the training median year."""
