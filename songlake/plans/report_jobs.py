@@ -58,13 +58,14 @@ def _parsed_once(docs: DataFrame, out_dir: str) -> DataFrame:
     """Parse every document once and store the result.
 
     The parsed documents (status and typed songs, without the raw text) are
-    written as a Parquet table in the job's output folder; the quarantine
-    records and the songs are both read from it.  The stored table is far
-    smaller than the JSON it came from, survives the loss of an executor
-    and keeps the report's plan short.
+    written as a Parquet table below the checkpoint directory; the
+    quarantine records (written to ``<out_dir>/quarantine``) and the songs
+    are both read from it.  The stored table is far smaller than the JSON it
+    came from, survives the loss of an executor and keeps the report's plan
+    short.
     """
     spark = docs.sparkSession
-    stored = f"{out_dir.rstrip('/')}/_parsed"
+    stored = scratch_path(spark, "parsed-docs")
     with_parsed_songs(docs).select("doc_path", "modified_at", "status", "songs").write.parquet(stored)
     parsed = spark.read.parquet(stored)
     quarantined_docs(parsed).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
