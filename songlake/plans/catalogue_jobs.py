@@ -241,7 +241,7 @@ def run_json_bundles(spark: SparkSession, tables: str, bundles: int | None = Non
     docs.write.parquet(stored)
     docs = spark.read.parquet(stored)
     named = docs.withColumn("path", F.format_string("bundle-%05d.json", "bundle"))
-    json_out.write_documents_at(named, out, "path").write.mode("overwrite").parquet(f"{out}/_written")
+    json_out.write_documents_at(named, out, "path").write.parquet(f"{out}/_written")
     # The written files read back as exactly the same songs.
     return docs
 

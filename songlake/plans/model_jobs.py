@@ -17,13 +17,13 @@ def year_from_audio_job(songs: DataFrame, out_dir: str, seed: int = 42) -> DataF
     median baseline, and return one prediction per track."""
     spark = songs.sparkSession
     fitted = learn.fit_year_model(songs, seed=seed)
-    fitted.model.write().overwrite().save(f"{out_dir}/model")
+    fitted.model.write().save(f"{out_dir}/model")
     spark.createDataFrame(
         [(fitted.heldout_mae, fitted.baseline_mae, fitted.median_year, fitted.beats_baseline)],
         "heldout_mae double, median_baseline_mae double, median_year double, model_used boolean",
-    ).write.mode("overwrite").parquet(f"{out_dir}/quality")
+    ).write.parquet(f"{out_dir}/quality")
     predictions = learn.predict_years(songs, fitted)
-    predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    predictions.write.parquet(f"{out_dir}/predictions")
     return spark.read.parquet(f"{out_dir}/predictions")
 
 
@@ -36,8 +36,8 @@ def song_audio_clusters_job(songs: DataFrame, out_dir: str, k: int = 8, seed: in
     the assignments, returns ``(track_id, cluster, distance)``."""
     spark = songs.sparkSession
     assigned, model = learn.sound_clusters(songs, k=k, seed=seed)
-    model.write().overwrite().save(f"{out_dir}/model")
-    assigned.write.mode("overwrite").parquet(f"{out_dir}/clusters")
+    model.write().save(f"{out_dir}/model")
+    assigned.write.parquet(f"{out_dir}/clusters")
     return spark.read.parquet(f"{out_dir}/clusters")
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from songlake.operators.reports import (
     artist_hotness,
@@ -59,7 +60,7 @@ def _parsed_once(docs: DataFrame, out_dir: str) -> DataFrame:
 
     The parsed documents (status and typed songs, without the raw text) are
     written as a Parquet table below the checkpoint directory; the
-    quarantine records (written to ``<out_dir>/quarantine``) and the songs
+    quarantine records (appended to ``<out_dir>/quarantine``) and the songs
     are both read from it.  The stored table is far smaller than the JSON it
     came from, survives the loss of an executor and keeps the report's plan
     short.
@@ -68,7 +69,10 @@ def _parsed_once(docs: DataFrame, out_dir: str) -> DataFrame:
     stored = scratch_path(spark, "parsed-docs")
     with_parsed_songs(docs).select("doc_path", "modified_at", "status", "songs").write.parquet(stored)
     parsed = spark.read.parquet(stored)
-    quarantined_docs(parsed).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
+    # The quarantine is a log: each run appends its records, stamped.
+    quarantined_docs(parsed).withColumn("run", F.lit(run_stamp())).write.mode("append").parquet(
+        f"{out_dir.rstrip('/')}/quarantine"
+    )
     return parsed
 
 
