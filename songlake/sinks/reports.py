@@ -42,7 +42,7 @@ def _single_file(df: DataFrame, base: str, filename: str, writer) -> str:
         if not files.rename(spark, f"{tmp}/{parts[0]}", target):
             raise OSError(f"could not move report to {target}")
     else:  # an empty result writes no part file
-        files.write_text_file(spark, target, "", overwrite=True)
+        files.write_text_file(spark, target, "", overwrite=False)
     files.remove_own_folder(spark, tmp)
     return target
 
