@@ -32,7 +32,7 @@ _CSV_OPTIONS = {
 }
 
 
-def _single_file(df: DataFrame, base: str, filename: str, writer) -> str:
+def _single_file(df: DataFrame, base: str, filename: str, writer, empty_text: str = "") -> str:
     spark = df.sparkSession
     tmp = files.temp_sibling(base, "writing")
     writer(df.coalesce(1).write.mode("errorifexists"), tmp)
@@ -42,7 +42,7 @@ def _single_file(df: DataFrame, base: str, filename: str, writer) -> str:
         if not files.rename(spark, f"{tmp}/{parts[0]}", target):
             raise OSError(f"could not move report to {target}")
     else:  # an empty result writes no part file
-        files.write_text_file(spark, target, "", overwrite=False)
+        files.write_text_file(spark, target, empty_text, overwrite=False)
     files.remove_own_folder(spark, tmp)
     return target
 
@@ -57,7 +57,10 @@ def write_report_csv(df: DataFrame, base: str, name: str, stamp: str | None = No
         out = f"{base.rstrip('/')}/{name}_output_{stamp}"
         df.write.options(**_CSV_OPTIONS).csv(out)
         return out
-    return _single_file(df, base, f"{name}_output_{stamp}.txt", lambda w, p: w.options(**_CSV_OPTIONS).csv(p))
+    header = ",".join(df.columns) + "\n"
+    return _single_file(
+        df, base, f"{name}_output_{stamp}.txt", lambda w, p: w.options(**_CSV_OPTIONS).csv(p), header
+    )
 
 
 def report_lines(df: DataFrame, style: str = "row") -> DataFrame:

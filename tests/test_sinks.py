@@ -115,3 +115,11 @@ def test_bundles_read_back_with_the_json_reader(spark, sf001):
     cols = back.columns
     positions = songs.dropDuplicates(["source_file", "song_idx"]).select(*cols)
     assert_same_rows(spark_rows(back), spark_rows(positions))
+
+
+def test_empty_csv_report_keeps_its_header(spark):
+    out = scratch_path(spark, "empty-csv")
+    empty = spark.createDataFrame([], "artist_term string, count bigint")
+    path = reports.write_report_csv(empty, out, "terms_count", "202701010000")
+    with open(_local(path), encoding="utf-8") as f:
+        assert f.read().splitlines() == ["artist_term,count"]
