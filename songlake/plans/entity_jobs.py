@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from songlake.operators import assemble, catalogue, manifest, similarity
 from songlake.session import read_table, scratch_path
-from songlake.sinks import files, json_out
+from songlake.sinks import files, json_out, store
 from songlake.sources import containers
 
 
@@ -187,3 +187,32 @@ def container_json_per_file_job(
 
 def run_similar_artist_lists(spark: SparkSession, tables: str) -> DataFrame:
     return similarity.similar_artist_lists(_t(spark, tables, "songs"))
+
+
+def containers_to_catalogue_job(
+    spark: SparkSession,
+    tree: str,
+    target: str,
+    opener: containers.Opener | None = None,
+    profile: str = "full",
+) -> DataFrame:
+    """Decode every container under ``tree`` into one Parquet catalogue.
+
+    Writes ``<target>/songs`` (one row per song, lineage kept, fields of
+    ``profile``), ``<target>/errors`` (files that could not be opened) and
+    ``<target>/report`` (every container found, its song count, converted or
+    failed).  Containers are decoded once; the decoded rows are stored
+    before the three outputs are derived.  Returns the stored songs.
+    """
+    work = scratch_path(spark, "container-ingest")
+    containers.ingest_song_files(spark, tree, opener, profile=profile).write.parquet(work)
+    ingested = spark.read.parquet(work)
+    songs = containers.ingested_songs(ingested)
+    store.compact_songs(songs, f"{target}/songs", profile=profile)
+    containers.ingest_errors(ingested).write.parquet(f"{target}/errors")
+    base = containers.qualified(spark, tree).rstrip("/") + "/"
+    listing = manifest.discover_files(spark, tree, (".h5",)).withColumn(
+        "path", F.expr(f"substring(path, {len(base) + 1})")
+    )
+    manifest.ingest_report(listing, songs).write.parquet(f"{target}/report")
+    return spark.read.parquet(f"{target}/songs")
