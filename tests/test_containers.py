@@ -178,3 +178,18 @@ def test_round_trip_with_small_blocks(spark, files):
     )
     got = {(r["source_file"], r["song_idx"]): r["values"] for r in back.collect()}
     assert got == {(f, i): list(v) for f, i, v in rows}
+
+
+def test_containers_to_catalogue(spark, tree):
+    from songlake.plans.entity_jobs import containers_to_catalogue_job
+
+    target = scratch_path(spark, "container-catalogue")
+    songs = containers_to_catalogue_job(spark, tree, target, containers.npz_opener, "analytics")
+    assert songs.count() == 6
+    errors = spark.read.parquet(f"{target}/errors").collect()
+    assert [r["source_file"] for r in errors] == ["data/B/BROKEN.h5"]
+    report = {r["path"]: (r["n_songs"], r["status"]) for r in spark.read.parquet(f"{target}/report").collect()}
+    assert report == {
+        "data/A/TR1.h5": (1, "converted"), "agg/AG1.h5": (3, "converted"), "agg/SUMMARY.h5": (2, "converted"),
+        "agg/EMPTY.h5": (0, "failed"), "data/B/BROKEN.h5": (0, "failed"),
+    }
