@@ -115,7 +115,7 @@ def json_to_catalogue_job(docs: DataFrame, target: str) -> DataFrame:
     # Parse once into a stored table; the quarantine and the songs are both
     # read from it.
     stored = scratch_path(spark, "parsed-docs")
-    json_docs.with_parsed_songs(docs).select("doc_path", "modified_at", "status", "songs").write.parquet(stored)
+    json_docs.parse_docs(docs).select("doc_path", "modified_at", "status", "elements").write.parquet(stored)
     parsed = spark.read.parquet(stored)
     json_docs.quarantined_docs(parsed).write.mode("append").parquet(quarantine_path)
     songs = catalogue.conform_songs(json_docs.songs_from_docs(parsed))

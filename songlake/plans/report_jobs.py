@@ -27,7 +27,7 @@ from songlake.operators.reports import (
 from songlake.operators.similarity import similar_artist_lists
 from songlake.session import read_table, scratch_path, spread
 from songlake.sinks.reports import run_stamp, write_report_csv, write_report_text
-from songlake.sources.json_docs import quarantined_docs, songs_from_docs, with_parsed_songs
+from songlake.sources.json_docs import parse_docs, quarantined_docs, songs_from_docs
 
 # ------------------------------------------------------------ the reports
 
@@ -58,8 +58,8 @@ def term_occurrence_report(songs: DataFrame) -> DataFrame:
 def _parsed_once(docs: DataFrame, out_dir: str) -> DataFrame:
     """Parse every document once and store the result.
 
-    The parsed documents (status and typed songs, without the raw text) are
-    written as a Parquet table below the checkpoint directory; the
+    The parsed documents (status and elements as VARIANT values, without the
+    raw text) are written as a Parquet table below the checkpoint directory; the
     quarantine records (appended to ``<out_dir>/quarantine``) and the songs
     are both read from it.  The stored table is far smaller than the JSON it
     came from, survives the loss of an executor and keeps the report's plan
@@ -67,7 +67,7 @@ def _parsed_once(docs: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = docs.sparkSession
     stored = scratch_path(spark, "parsed-docs")
-    with_parsed_songs(docs).select("doc_path", "modified_at", "status", "songs").write.parquet(stored)
+    parse_docs(docs).select("doc_path", "modified_at", "status", "elements").write.parquet(stored)
     parsed = spark.read.parquet(stored)
     # The quarantine is a log: each run appends its records, stamped.
     quarantined_docs(parsed).withColumn("run", F.lit(run_stamp())).write.mode("append").parquet(

@@ -128,28 +128,31 @@ def _incomplete(element: Column) -> Column:
     return fault
 
 
-def with_parsed_songs(docs: DataFrame, count_incomplete: bool = False) -> DataFrame:
-    """Add ``songs`` (typed array, NULL when corrupt) and ``status``.
+def parse_docs(docs: DataFrame) -> DataFrame:
+    """Add ``elements`` (the document's elements as VARIANT values, NULL when
+    corrupt) and ``status``.
 
     status is ``corrupt`` when the content is not one complete JSON array,
-    ``empty`` for ``[]`` and ``ok`` otherwise.  With ``count_incomplete`` an
-    ``n_bad`` column counts the elements that lack a key or hold a value of
-    the wrong JSON type.
+    ``empty`` for ``[]`` and ``ok`` otherwise.  Typing happens later, per
+    field, so only the fields a job reads are ever converted.
     """
-    parsed = docs.withColumn("_elements", _elements(F.col("content")))
-    parsed = parsed.withColumn("songs", F.transform("_elements", _song))
-    if count_incomplete:
-        parsed = parsed.withColumn("n_bad", F.size(F.filter("_elements", _incomplete)))
-    return parsed.drop("_elements").withColumn(
+    elements = _elements(F.col("content"))
+    return docs.withColumn("elements", elements).withColumn(
         "status",
-        F.when(F.col("songs").isNull(), F.lit("corrupt"))
-        .when(F.size("songs") == 0, F.lit("empty"))
+        F.when(F.col("elements").isNull(), F.lit("corrupt"))
+        .when(F.size("elements") == 0, F.lit("empty"))
         .otherwise(F.lit("ok")),
     )
 
 
+def with_parsed_songs(docs: DataFrame) -> DataFrame:
+    """Add ``songs`` (the typed songs as one array, NULL when corrupt) and
+    ``status`` (see :func:`parse_docs`)."""
+    return parse_docs(docs).withColumn("songs", F.transform("elements", _song)).drop("elements")
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
-    return docs if "status" in docs.columns else with_parsed_songs(docs)
+    return docs if "elements" in docs.columns else parse_docs(docs)
 
 
 def songs_from_docs(docs: DataFrame, keep_legacy_names: bool = False) -> DataFrame:
@@ -158,18 +161,17 @@ def songs_from_docs(docs: DataFrame, keep_legacy_names: bool = False) -> DataFra
     Lineage: ``source_file`` is the document path and ``song_idx`` the 0-based
     element position.  Corrupt documents contribute nothing.  Column order is
     the 40 analytics fields, then the lineage columns.  ``docs`` may already
-    be parsed (:func:`with_parsed_songs`), so one parse can feed several
-    outputs.
+    be parsed (:func:`parse_docs`), so one parse can feed several outputs.
+    Each field is typed as its own column, so a job that reads three fields
+    converts only those three.
     """
     parsed = _parsed(docs).where(F.col("status") == "ok")
     exploded = parsed.select(
         F.col("doc_path").alias("source_file"),
-        F.posexplode("songs").alias("song_idx", "song"),
+        F.posexplode("elements").alias("song_idx", "element"),
     )
     fields = [
-        F.col("song").getField(f.legacy_name).alias(f.legacy_name if keep_legacy_names else f.name)
-        for f in schema.FIELDS
-        if not f.heavy
+        _field(F.col("element"), f).alias(f.legacy_name if keep_legacy_names else f.name) for f in _ANALYTICS
     ]
     return exploded.select(*fields, "source_file", F.col("song_idx").cast("int").alias("song_idx"))
 
@@ -190,14 +192,14 @@ def validate_docs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     (SHA-256 of the content, used to find exact re-uploads), then the
     columns named in ``keep``, passed through.
     """
-    parsed = with_parsed_songs(docs, count_incomplete=True)
+    parsed = parse_docs(docs)
     corrupt = F.col("status") == "corrupt"
     return parsed.select(
         "doc_path",
         "modified_at",
         "status",
-        F.when(~corrupt, F.size("songs")).cast("int").alias("n_songs"),
-        F.when(~corrupt, F.col("n_bad")).cast("int").alias("n_incomplete"),
+        F.when(~corrupt, F.size("elements")).cast("int").alias("n_songs"),
+        F.when(~corrupt, F.size(F.filter("elements", _incomplete))).cast("int").alias("n_incomplete"),
         F.sha2("content", 256).alias("digest"),
         *keep,
     )
