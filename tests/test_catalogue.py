@@ -238,3 +238,16 @@ def test_presence_never_exceeds_occurrence(spark, folder):
     occurrence = {t: c for c, t in spark_rows(cj.run_term_occurrence_counts(spark, folder))}
     assert set(presence) == set(occurrence)
     assert all(presence[t] <= occurrence[t] for t in presence)
+
+
+def test_describe_full_profile_matrices(spark):
+    from songlake.operators.catalogue import describe_songs
+
+    # Made-up song with two 12-wide pitch rows and no timbre rows.
+    row = ("f.h5", 0, "T1", [[0.0] * 12, [1.0] * 12], [])
+    df = spark.createDataFrame(
+        [row], "source_file string, song_idx int, track_id string, segments_pitches array<array<double>>, "
+        "segments_timbre array<array<double>>"
+    )
+    got = {r["field"]: (r["n_rows"], r["n_cols"]) for r in describe_songs(df, profile="full").collect()}
+    assert got == {"track_id": (None, None), "segments_pitches": (2, 12), "segments_timbre": (0, None)}
