@@ -52,7 +52,7 @@ def summary_profile(songs: DataFrame) -> DataFrame:
     return songs.select(*_with_lineage(songs, schema.PROFILES["summary"]))
 
 
-def legacy_names(songs: DataFrame) -> DataFrame:
+def with_legacy_names(songs: DataFrame) -> DataFrame:
     """Rename every song field to its ``get_`` name; lineage keeps its names."""
     return songs.select(
         *[
@@ -62,14 +62,16 @@ def legacy_names(songs: DataFrame) -> DataFrame:
     )
 
 
-def query_songs(songs: DataFrame, sql: str | None = None, view: str = "musicdb", legacy: bool = False) -> DataFrame:
+def query_songs(
+    songs: DataFrame, sql: str | None = None, view: str = "musicdb", legacy_names: bool = False
+) -> DataFrame:
     """Register ``songs`` as a temporary view and run ``sql`` over it.
 
-    With ``legacy`` the view exposes the ``get_`` names used by queries
-    written against the JSON layout.  Without ``sql`` the view itself is
-    returned.
+    With ``legacy_names`` the view exposes the ``get_`` names used by
+    queries written against the JSON layout.  Without ``sql`` the view
+    itself is returned.
     """
-    frame = legacy_names(songs) if legacy else songs
+    frame = with_legacy_names(songs) if legacy_names else songs
     frame.createOrReplaceTempView(view)
     spark = songs.sparkSession
     return spark.sql(sql) if sql else spark.table(view)

@@ -27,7 +27,7 @@ def _songs(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_legacy_name_view(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue exposed to SQL under the ``get_`` names."""
-    return catalogue.query_songs(catalogue.analytics_profile(_songs(spark, tables)), view="musicdb", legacy=True)
+    return catalogue.query_songs(catalogue.analytics_profile(_songs(spark, tables)), view="musicdb", legacy_names=True)
 
 
 def run_select_fields(spark: SparkSession, tables: str) -> DataFrame:

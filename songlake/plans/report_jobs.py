@@ -94,9 +94,12 @@ def run_csv_reports(docs: DataFrame, out_dir: str, stamp: str | None = None) ->
     parsed = _parsed_once(docs, out_dir)
     songs = songs_from_docs(parsed)
     written = {
-        "artist_song": write_report_csv(artist_year_report(songs), out_dir, "artist_song", stamp),
-        "artist_hotness": write_report_csv(artist_hotness_report(songs), out_dir, "artist_hotness", stamp),
-        "terms_count": write_report_csv(term_presence_report(songs), out_dir, "terms_count", stamp),
+        name: write_report_csv(report(songs), out_dir, name, stamp, single_file=True)
+        for name, report in (
+            ("artist_song", artist_year_report),
+            ("artist_hotness", artist_hotness_report),
+            ("terms_count", term_presence_report),
+        )
     }
     return written
 
@@ -105,21 +108,21 @@ def artist_year_report_job(docs: DataFrame, out_dir: str, stamp: str | None = No
     parsed = _parsed_once(docs, out_dir)
     stamp = stamp or run_stamp()
     report = artist_year_report(songs_from_docs(parsed))
-    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_song", stamp))
+    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_song", stamp, single_file=True))
 
 
 def artist_hotness_report_job(docs: DataFrame, out_dir: str, stamp: str | None = None) -> DataFrame:
     parsed = _parsed_once(docs, out_dir)
     stamp = stamp or run_stamp()
     report = artist_hotness_report(songs_from_docs(parsed))
-    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_hotness", stamp))
+    return _written(report, lambda r: write_report_csv(r, out_dir, "artist_hotness", stamp, single_file=True))
 
 
 def term_presence_report_job(docs: DataFrame, out_dir: str, stamp: str | None = None) -> DataFrame:
     parsed = _parsed_once(docs, out_dir)
     stamp = stamp or run_stamp()
     report = term_presence_report(songs_from_docs(parsed))
-    return _written(report, lambda r: write_report_csv(r, out_dir, "terms_count", stamp))
+    return _written(report, lambda r: write_report_csv(r, out_dir, "terms_count", stamp, single_file=True))
 
 
 
@@ -129,7 +132,7 @@ def artist_year_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
     parsed = _parsed_once(docs, out_dir)
     songs = songs_from_docs(parsed, keep_legacy_names=True)
     report = order_report(songs_per_artist_year(songs, "get_year", "get_artist_name"), "artist_year")
-    return _written(report, lambda r: write_report_text(r, out_dir, "artist_song", "row"))
+    return _written(report, lambda r: write_report_text(r, out_dir, "artist_song", "row", single_file=True))
 
 
 def artist_hotness_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
@@ -144,7 +147,7 @@ def artist_hotness_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
         ),
         "artist_hotness",
     )
-    return _written(report, lambda r: write_report_text(r, out_dir, "artist_hotness", "row"))
+    return _written(report, lambda r: write_report_text(r, out_dir, "artist_hotness", "row", single_file=True))
 
 
 def term_occurrence_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
@@ -152,7 +155,7 @@ def term_occurrence_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
     parsed = _parsed_once(docs, out_dir)
     songs = songs_from_docs(parsed, keep_legacy_names=True)
     report = order_report(term_occurrence_counts(songs, "get_artist_name", "get_artist_terms"), "term_occurrence")
-    return _written(report, lambda r: write_report_text(r, out_dir, "terms_count", "pair"))
+    return _written(report, lambda r: write_report_text(r, out_dir, "terms_count", "pair", single_file=True))
 
 
 def similar_artist_lists_job(docs: DataFrame) -> DataFrame:

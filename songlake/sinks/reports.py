@@ -47,7 +47,7 @@ def _single_file(df: DataFrame, base: str, filename: str, writer, empty_text: st
     return target
 
 
-def write_report_csv(df: DataFrame, base: str, name: str, stamp: str | None = None, single_file: bool = True) -> str:
+def write_report_csv(df: DataFrame, base: str, name: str, stamp: str | None = None, single_file: bool = False) -> str:
     """Write an ordered report as CSV with a header.
 
     As one file it is ``<base>/<name>_output_<stamp>.txt``.  Returns the path.
@@ -78,7 +78,7 @@ def report_lines(df: DataFrame, style: str = "row") -> DataFrame:
     return df.select(line.alias("value"))
 
 
-def write_report_text(df: DataFrame, base: str, name: str, style: str = "row", single_file: bool = True) -> str:
+def write_report_text(df: DataFrame, base: str, name: str, style: str = "row", single_file: bool = False) -> str:
     """Write an ordered report as plain lines; as one file it is
     ``<base>/<name>_output.txt``.  Returns the path."""
     lines = report_lines(df, style)

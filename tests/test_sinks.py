@@ -31,7 +31,8 @@ def test_csv_report_is_one_ordered_stamped_file(spark, report):
     out = scratch_path(spark, "csv-report")
     ordered = report.transform(lambda d: d.orderBy(F.desc("year"), F.desc("total_music"), F.asc_nulls_last("artist_name")))
     path = reports.write_report_csv(ordered.repartition(3).orderBy(
-        F.desc("year"), F.desc("total_music"), F.asc_nulls_last("artist_name")), out, "artist_song", "202701010000")
+        F.desc("year"), F.desc("total_music"), F.asc_nulls_last("artist_name")), out, "artist_song", "202701010000",
+        single_file=True)
     assert path.endswith("artist_song_output_202701010000.txt")
     with open(_local(path), newline="", encoding="utf-8") as f:
         rows = list(csv.reader(f))
@@ -43,7 +44,7 @@ def test_csv_report_is_one_ordered_stamped_file(spark, report):
 
 def test_text_report_lines(spark, report):
     out = scratch_path(spark, "text-report")
-    path = reports.write_report_text(report.orderBy(F.desc("year"), F.asc_nulls_last("artist_name")), out, "artist_song")
+    path = reports.write_report_text(report.orderBy(F.desc("year"), F.asc_nulls_last("artist_name")), out, "artist_song", single_file=True)
     with open(_local(path), encoding="utf-8") as f:
         lines = f.read().splitlines()
     assert lines[0] == "[2001,Ada,3]"
@@ -55,7 +56,7 @@ def test_text_report_lines(spark, report):
 def test_empty_text_report_gives_empty_file(spark):
     out = scratch_path(spark, "empty-report")
     empty = spark.createDataFrame([], "count bigint, artist_term string")
-    path = reports.write_report_text(empty, out, "terms_count", "pair")
+    path = reports.write_report_text(empty, out, "terms_count", "pair", single_file=True)
     assert os.path.getsize(_local(path)) == 0
 
 
@@ -120,6 +121,6 @@ def test_bundles_read_back_with_the_json_reader(spark, sf001):
 def test_empty_csv_report_keeps_its_header(spark):
     out = scratch_path(spark, "empty-csv")
     empty = spark.createDataFrame([], "artist_term string, count bigint")
-    path = reports.write_report_csv(empty, out, "terms_count", "202701010000")
+    path = reports.write_report_csv(empty, out, "terms_count", "202701010000", single_file=True)
     with open(_local(path), encoding="utf-8") as f:
         assert f.read().splitlines() == ["artist_term,count"]
