@@ -31,22 +31,27 @@ def run_legacy_name_view(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_select_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Track id, title, year and terms of every song, named with and without the get_ prefix."""
     return catalogue.select_fields(_songs(spark, tables), ["get_track_id", "title", "get_year", "artist_terms"])
 
 
 def run_songs_at(spark: SparkSession, tables: str) -> DataFrame:
+    """The first song (position 0) of every container."""
     return catalogue.songs_at(_songs(spark, tables), song_idx=0)
 
 
 def run_describe_songs(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per song and field: scalar values as text, array lengths."""
     return catalogue.describe_songs(_songs(spark, tables))
 
 
 def run_conform_songs(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalogue cast to the song schema, defaults filled, strings cut to their byte widths."""
     return catalogue.conform_songs(_songs(spark, tables), enforce_widths=True)
 
 
 def run_count_songs(spark: SparkSession, tables: str) -> DataFrame:
+    """Songs held by each container file."""
     return catalogue.count_songs(_songs(spark, tables))
 
 
@@ -75,6 +80,7 @@ def run_catalogue_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_resample_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Input rows and the size of a seeded sample with replacement at fraction 4."""
     return catalogue.resample_counts(_songs(spark, tables), fraction=4.0, seed=42)
 
 
@@ -134,6 +140,7 @@ def run_json_to_catalogue(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_doc_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Parse status, song count, incomplete songs and re-upload origin of every JSON document."""
     return json_docs.doc_validation_report(spread(read_table(spark, tables, "song_docs")))
 
 
@@ -141,46 +148,57 @@ def run_doc_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_numeric_field_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """NULL, NaN, zero and -1 counts and value range of every numeric song field."""
     return quality.numeric_field_audit(_songs(spark, tables))
 
 
 def run_songs_per_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and distinct tracks per year, unknown year kept."""
     return reports.songs_per_year(_songs(spark, tables))
 
 
 def run_artist_audio_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct tracks and mean tempo, loudness and duration per artist id."""
     return reports.artist_audio_profile(_songs(spark, tables))
 
 
 def run_artist_hotness_skip_nan(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean hotness and duration per artist name with NaN values skipped."""
     return reports.artist_hotness(_songs(spark, tables), skip_nan=True)
 
 
 def run_mbtag_presence(spark: SparkSession, tables: str) -> DataFrame:
+    """Artists and songs carrying each MusicBrainz tag."""
     return reports.mbtag_presence_counts(_songs(spark, tables))
 
 
 def run_artist_name_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Artist names held by more than one artist id."""
     return reports.artist_name_collisions(_songs(spark, tables))
 
 
 def run_term_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct term lists holding each pair of different terms."""
     return reports.term_cooccurrence(_songs(spark, tables))
 
 
 def run_artist_term_lists(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct (artist name, term list) pairs."""
     return reports.artist_term_lists(_songs(spark, tables))
 
 
 def run_approx_artists_per_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Songs and an estimate of distinct artists per year."""
     return approx.approx_artists_per_year(_songs(spark, tables))
 
 
 def run_approx_top_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 most frequent artist terms over all song rows."""
     return approx.approx_top_terms(_songs(spark, tables), k=20)
 
 
 def run_approx_duration_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Median, 90th and 99th percentile of song duration per year."""
     return approx.approx_duration_quantiles(_songs(spark, tables))
 
 
@@ -198,6 +216,7 @@ def run_pack_ragged(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_unpack_ragged(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-song arrays rebuilt from the exported offsets and values tables."""
     return ragged.unpack_ragged(read_table(spark, tables, "array_offsets"), read_table(spark, tables, "array_values"))
 
 
@@ -250,20 +269,25 @@ def run_json_bundles(spark: SparkSession, tables: str, bundles: int | None = Non
 
 
 def run_artist_hotness(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean hotness and duration per artist name; a NaN makes the mean NaN."""
     return reports.artist_hotness(_songs(spark, tables))
 
 
 def run_term_presence_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per term, the distinct (name, term list) pairs that contain it."""
     return reports.term_presence_counts(_songs(spark, tables))
 
 
 def run_term_occurrence_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per term, its occurrences over the distinct (name, term list) pairs."""
     return reports.term_occurrence_counts(_songs(spark, tables))
 
 
 def run_analytics_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """The 40 analytics fields of every song, with lineage."""
     return catalogue.analytics_profile(_songs(spark, tables))
 
 
 def run_summary_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """The 33 scalar fields of every song, with lineage."""
     return catalogue.summary_profile(_songs(spark, tables))

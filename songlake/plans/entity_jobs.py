@@ -24,38 +24,47 @@ def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def run_artist_id_crosswalk(spark: SparkSession, tables: str) -> DataFrame:
+    """MusicBrainz, playme and 7digital ids parsed from each artist's foreign ids."""
     return assemble.artist_id_crosswalk(_t(spark, tables, "artists"))
 
 
 def run_track_id_crosswalk(spark: SparkSession, tables: str) -> DataFrame:
+    """7digital track and release ids parsed from each track's foreign ids."""
     return assemble.track_id_crosswalk(_t(spark, tables, "tracks"))
 
 
 def run_artist_term_arrays(spark: SparkSession, tables: str) -> DataFrame:
+    """Each artist's term records as aligned name, frequency and weight arrays."""
     return assemble.artist_term_arrays(_t(spark, tables, "artists"))
 
 
 def run_segment_arrays(spark: SparkSession, tables: str) -> DataFrame:
+    """Each track's segment records as seven aligned arrays."""
     return assemble.segment_arrays(_t(spark, tables, "tracks"))
 
 
 def run_rhythm_arrays(spark: SparkSession, tables: str) -> DataFrame:
+    """Each track's sections, beats, bars and tatums as start and confidence arrays."""
     return assemble.rhythm_arrays(_t(spark, tables, "tracks"))
 
 
 def run_foreign_id_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing, empty, malformed and usable counts of every foreign-id column."""
     return assemble.foreign_id_quality(_t(spark, tables, "artists"), _t(spark, tables, "tracks"))
 
 
 def run_segment_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Segment count, loudness figures and mean timbre and pitch vectors per track."""
     return assemble.segment_summary(_t(spark, tables, "tracks"))
 
 
 def run_duplicate_audio_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Audio checksums shared by two or more tracks."""
     return assemble.duplicate_audio_groups(_t(spark, tables, "tracks"))
 
 
 def run_term_weight_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Artists and mean frequency and weight per artist term."""
     return assemble.term_weight_stats(_t(spark, tables, "artists"))
 
 
@@ -63,16 +72,19 @@ def run_term_weight_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_assemble_song_identity(spark: SparkSession, tables: str) -> DataFrame:
+    """Identity and summary fields of every track with a known song and artist."""
     return assemble.assemble_song_identity(
         _t(spark, tables, "tracks"), _t(spark, tables, "song_info"), _t(spark, tables, "artists")
     )
 
 
 def run_year_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The release year of every song looked up in the release table."""
     return assemble.year_backfill(_t(spark, tables, "songs"), _t(spark, tables, "releases"))
 
 
 def run_tag_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """Up to 20 MusicBrainz tags and counts for every song."""
     return assemble.tag_backfill(_t(spark, tables, "songs"), _t(spark, tables, "tags"))
 
 
@@ -103,6 +115,7 @@ def song_assembly_job(
 
 
 def run_song_assembly(spark: SparkSession, tables: str) -> DataFrame:
+    """Full song rows built from the entities and written, run twice to show the second run adds nothing."""
     target = scratch_path(spark, "assembled-songs")
     args = [_t(spark, tables, n) for n in ("tracks", "song_info", "artists", "releases", "tags")]
     song_assembly_job(*args, target=target)
@@ -114,34 +127,42 @@ def run_song_assembly(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_similar_artist_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Named directed similar-artist edges, unknown artists kept with a NULL name."""
     return similarity.similar_artist_pairs(_t(spark, tables, "songs"))
 
 
 def run_top_similar_artists(spark: SparkSession, tables: str) -> DataFrame:
+    """Each artist's first 10 similar artist ids and its full list length."""
     return similarity.top_similar_artists(_t(spark, tables, "artists"), k=10)
 
 
 def run_dangling_similar_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Listed similar ids that name no known artist."""
     return similarity.dangling_similar_ids(_t(spark, tables, "artists"))
 
 
 def run_reciprocal_similar_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of artists that list each other."""
     return similarity.reciprocal_similar_pairs(_t(spark, tables, "artists"))
 
 
 def run_similar_artist_degree(spark: SparkSession, tables: str) -> DataFrame:
+    """Out- and in-degree of every artist."""
     return similarity.similar_artist_degree(_t(spark, tables, "artists"))
 
 
 def run_similar_artist_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Connected component of every artist, ignoring edge direction."""
     return similarity.similar_artist_components(_t(spark, tables, "artists"))
 
 
 def run_similar_artist_pagerank(spark: SparkSession, tables: str) -> DataFrame:
+    """PageRank of every artist over the directed similar-artist graph."""
     return similarity.similar_artist_pagerank(_t(spark, tables, "artists"))
 
 
 def run_similar_artist_hops(spark: SparkSession, tables: str) -> DataFrame:
+    """Hop counts from the artist with the longest similar list."""
     return similarity.similar_artist_hops(_t(spark, tables, "artists"))
 
 
@@ -186,6 +207,7 @@ def container_json_per_file_job(
 
 
 def run_similar_artist_lists(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct (name, id, similar list) of the catalogue, the id dropped."""
     return similarity.similar_artist_lists(_t(spark, tables, "songs"))
 
 

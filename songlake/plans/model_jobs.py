@@ -28,6 +28,7 @@ def year_from_audio_job(songs: DataFrame, out_dir: str, seed: int = 42) -> DataF
 
 
 def run_year_from_audio(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted release year of every track, with the model and its quality saved."""
     return year_from_audio_job(read_table(spark, tables, "songs"), scratch_path(spark, "year-model"))
 
 
@@ -42,4 +43,5 @@ def song_audio_clusters_job(songs: DataFrame, out_dir: str, k: int = 8, seed: in
 
 
 def run_song_audio_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Sound cluster of every track, with the model saved."""
     return song_audio_clusters_job(read_table(spark, tables, "songs"), scratch_path(spark, "sound-clusters"))

@@ -171,30 +171,37 @@ def _docs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_artist_year_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Songs per year and artist name from the JSON documents, written as a stamped CSV file."""
     return artist_year_report_job(_docs(spark, tables), scratch_path(spark, "artist-year-report"))
 
 
 def run_artist_hotness_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean hotness and duration per artist name from the JSON documents, written as CSV."""
     return artist_hotness_report_job(_docs(spark, tables), scratch_path(spark, "artist-hotness-report"))
 
 
 def run_term_presence_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Term presence counts from the JSON documents, written as a stamped CSV file."""
     return term_presence_report_job(_docs(spark, tables), scratch_path(spark, "term-presence-report"))
 
 
 def run_artist_year_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Songs per year and artist name from the JSON documents, written as [a,b,c] lines."""
     return artist_year_text_job(_docs(spark, tables), scratch_path(spark, "artist-year-text"))
 
 
 def run_artist_hotness_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean hotness and duration per artist name from the JSON documents, as [a,b,c] lines."""
     return artist_hotness_text_job(_docs(spark, tables), scratch_path(spark, "artist-hotness-text"))
 
 
 def run_term_occurrence_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Term occurrence counts from the JSON documents, written as (count,term) lines."""
     return term_occurrence_text_job(_docs(spark, tables), scratch_path(spark, "term-occurrence-text"))
 
 
 def run_similar_artist_lists(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct (name, id, similar list) of the JSON documents' songs, the id dropped."""
     return similar_artist_lists_job(_docs(spark, tables))
 
 
