@@ -193,3 +193,12 @@ def test_containers_to_catalogue(spark, tree):
         "data/A/TR1.h5": (1, "converted"), "agg/AG1.h5": (3, "converted"), "agg/SUMMARY.h5": (2, "converted"),
         "agg/EMPTY.h5": (0, "failed"), "data/B/BROKEN.h5": (0, "failed"),
     }
+
+
+def test_hdf5_opener_fails_clearly_without_h5py():
+    import importlib.util
+
+    if importlib.util.find_spec("h5py") is not None:
+        pytest.skip("h5py is installed")
+    with pytest.raises(RuntimeError, match="h5py"):
+        containers.h5py_opener(b"not read")
