@@ -124,3 +124,35 @@ def test_empty_csv_report_keeps_its_header(spark):
     path = reports.write_report_csv(empty, out, "terms_count", "202701010000", single_file=True)
     with open(_local(path), encoding="utf-8") as f:
         assert f.read().splitlines() == ["artist_term,count"]
+
+
+def test_reports_from_a_folder_of_json_files(spark):
+    from songlake.sources.json_docs import read_song_docs
+
+    folder = scratch_path(spark, "json-folder")
+    local = _local(folder)
+    os.makedirs(os.path.join(local, "sub"))
+    # Made-up song files, one nested in a sub-folder, one cut short, one stray.
+    files = {
+        "a.json": '[{"get_year": 2001, "get_artist_name": "Ada", "get_artist_terms": ["rock"],'
+        ' "get_artist_hotttnesss": 0.5, "get_duration": 100.0}]',
+        "sub/b.json": '[{"get_year": 2001, "get_artist_name": "Ada", "get_artist_terms": ["rock", "pop"],'
+        ' "get_artist_hotttnesss": 0.25, "get_duration": 200.0}]',
+        "sub/c.json": '[{"get_year": 1999',
+        "notes.txt": "not a song file",
+    }
+    for rel, text in files.items():
+        with open(os.path.join(local, rel), "w", encoding="utf-8") as f:
+            f.write(text)
+    docs = read_song_docs(spark, folder)
+    assert sorted(r["doc_path"].rsplit("/", 1)[1] for r in docs.collect()) == ["a.json", "b.json", "c.json"]
+    out = scratch_path(spark, "folder-reports")
+    paths = rj.run_csv_reports(docs, out, stamp="202701010000")
+    with open(_local(paths["artist_song"]), encoding="utf-8") as f:
+        assert f.read().splitlines() == ["year,artist_name,total_music", "2001,Ada,2"]
+    with open(_local(paths["terms_count"]), encoding="utf-8") as f:
+        assert f.read().splitlines() == ["artist_term,count", "rock,2", "pop,1"]
+    with open(_local(paths["artist_hotness"]), encoding="utf-8") as f:
+        assert f.read().splitlines() == ["artist_name,avg_hottness,avg_music_duration", "Ada,0.375,150.0"]
+    quarantined = [r["doc_path"].rsplit("/", 1)[1] for r in spark.read.parquet(f"{out}/quarantine").collect()]
+    assert quarantined == ["c.json"]
