@@ -251,3 +251,22 @@ def test_describe_full_profile_matrices(spark):
     )
     got = {r["field"]: (r["n_rows"], r["n_cols"]) for r in describe_songs(df, profile="full").collect()}
     assert got == {"track_id": (None, None), "segments_pitches": (2, 12), "segments_timbre": (0, None)}
+
+
+def test_projection_and_position_lookups(spark, sf001):
+    from songlake.operators import catalogue
+
+    songs = spark.read.parquet(os.path.join(sf001, "songs.parquet"))
+    summary = catalogue.summary_profile(songs)
+    assert len(summary.columns) == 35 and len(catalogue.analytics_profile(songs).columns) == 42
+    with pytest.raises(ValueError, match="unknown song field"):
+        catalogue.select_fields(songs, ["get_no_such_field"])
+    with pytest.raises(ValueError, match="not in this table"):
+        catalogue.select_fields(summary, ["title", "artist_terms"])
+    assert catalogue.select_fields(summary, ["get_title", "artist_terms"], skip_missing=True).columns == ["title"]
+    first = songs.select("source_file").first()[0]
+    one_file = catalogue.songs_at(songs, 0, first).collect()
+    assert one_file and all(r["source_file"] == first and r["song_idx"] == 0 for r in one_file)
+    assert catalogue.songs_at(songs, 10**6, first).count() == 0
+    conformed = catalogue.conform_songs(summary).first()
+    assert conformed["artist_terms"] == [] and conformed["sections_confidence"] == []
