@@ -202,3 +202,19 @@ def test_hdf5_opener_fails_clearly_without_h5py():
         pytest.skip("h5py is installed")
     with pytest.raises(RuntimeError, match="h5py"):
         containers.h5py_opener(b"not read")
+
+
+def test_conversion_plan_and_tally(spark):
+    # Made-up listing: two containers, one already converted, strays.
+    listing = spark.createDataFrame(
+        [("d/A.h5", 10), ("d/A.mat", 3), ("d/B.h5", 0), ("d/C.H5", 5), ("d/D.h5.bak", 7), ("d/E_json.h5", 2)],
+        "path string, length long",
+    )
+    plan = sorted(tuple(r) for r in manifest.plan_conversion(listing, ".mat").collect())
+    assert plan == [("d/B.h5", "d/B.mat", 0), ("d/E_json.h5", "d/E_json.mat", 2)]
+    forced = manifest.plan_conversion(listing, ".mat", force=True).count()
+    assert forced == 3
+    (tally,) = manifest.conversion_tally(listing, ".mat").collect()
+    assert tuple(tally) == (3, 1, 2)
+    appended = manifest.plan_outputs(manifest.container_inputs(listing), ".json", append=True)
+    assert sorted(r["output_path"] for r in appended.collect()) == ["d/A.h5.json", "d/B.h5.json", "d/E_json.h5.json"]
