@@ -47,3 +47,46 @@ def test_assemble_songs_full_rows(spark):
     assert r["similar_artists"] == ["AR2", "AR1"] and r["artist_terms"] == ["rock"]
     assert r["artist_location"] == "" and r["artist_latitude"] is None and r["danceability"] == 0.0
     assert r["segments_pitches"] == [[0.1] * 12] and r["beats_confidence"] == [0.8, 0.9] and r["tatums_start"] == []
+
+
+def test_year_tiers_and_blank_keys(spark):
+    # Made-up songs and release rows exercising the tier order.
+    songs = spark.createDataFrame(
+        [
+            ("f", 0, "T1", "mb1", "Ada", "Song", "Album"),
+            ("f", 1, "T2", "", "Ada", "Song", "Album"),
+            ("f", 2, "T3", "", "", "Song", "Album"),
+            ("f", 3, "T4", None, "Cy", "Other", "Nothing"),
+        ],
+        "source_file string, song_idx int, track_id string, artist_mbid string, artist_name string, "
+        "title string, release string",
+    )
+    releases = spark.createDataFrame(
+        [
+            ("mb1", "Ada", "Song", "X", 2005),
+            ("mb1", "Ada", "Song", "X", 2003),
+            ("mb1", "Ada", "Y", "Album", 1990),
+            ("", "Ada", "Song", "Z", 1999),
+            ("", "", "Song", "Album", 1950),
+            ("mb2", "Cy", "Other", "Q", 0),
+            ("mb2", "Cy", "Other", "Q", None),
+        ],
+        "artist_mbid string, artist_name string, title string, release string, year int",
+    )
+    got = {r["track_id"]: r["year"] for r in assemble.year_backfill(songs, releases).collect()}
+    assert got == {"T1": 2003, "T2": 1999, "T3": 0, "T4": 0}
+
+
+def test_tags_top_twenty_by_count_then_tag(spark):
+    songs = spark.createDataFrame(
+        [("f", 0, "T1", "mb1"), ("f", 1, "T2", ""), ("f", 2, "T3", None)],
+        "source_file string, song_idx int, track_id string, artist_mbid string",
+    )
+    rows = [("mb1", f"t{i:02d}", i % 5) for i in range(30)] + [("mb1", "t00", 9), ("mb1", "x", None), ("", "rock", 99)]
+    tags = spark.createDataFrame(rows, "artist_mbid string, tag string, tag_count int")
+    got = {r["track_id"]: (r["artist_mbtags"], r["artist_mbtags_count"]) for r in assemble.tag_backfill(songs, tags).collect()}
+    names, counts = got["T1"]
+    assert len(names) == 20 and names[0] == "t00" and counts[0] == 9
+    assert counts == sorted(counts, reverse=True)
+    assert names[1:7] == ["t04", "t09", "t14", "t19", "t24", "t29"]
+    assert got["T2"] == ([], []) and got["T3"] == ([], [])
