@@ -254,12 +254,12 @@ FROM songs GROUP BY artist_name
 """
 
 TERM_PRESENCE_COUNTS_SQL = """
-WITH lists AS (SELECT DISTINCT artist_name, artist_terms FROM songs WHERE artist_terms IS NOT NULL),
-t AS (SELECT unnest(list_distinct(artist_terms)) AS artist_term, artist_terms FROM lists)
-SELECT artist_term, count(*)::BIGINT AS count FROM t GROUP BY artist_term
-UNION ALL
-SELECT NULL, count(*)::BIGINT FROM lists WHERE list_contains(artist_terms, NULL) OR len(list_filter(artist_terms, lambda x: x IS NULL)) > 0
-HAVING count(*) > 0
+WITH lists AS (
+  SELECT row_number() OVER () AS lid, artist_terms
+  FROM (SELECT DISTINCT artist_name, artist_terms FROM songs WHERE artist_terms IS NOT NULL)
+),
+terms AS (SELECT DISTINCT lid, unnest(artist_terms) AS artist_term FROM lists)
+SELECT artist_term, count(*)::BIGINT AS count FROM terms GROUP BY artist_term
 """
 
 TERM_OCCURRENCE_COUNTS_SQL = """
