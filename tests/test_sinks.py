@@ -156,3 +156,30 @@ def test_reports_from_a_folder_of_json_files(spark):
         assert f.read().splitlines() == ["artist_name,avg_hottness,avg_music_duration", "Ada,0.375,150.0"]
     quarantined = [r["doc_path"].rsplit("/", 1)[1] for r in spark.read.parquet(f"{out}/quarantine").collect()]
     assert quarantined == ["c.json"]
+
+
+def test_song_json_keeps_special_values(spark):
+    import json
+    import math
+
+    from songlake.sinks.json_out import export_json_per_source
+
+    # Made-up songs with NaN, infinity, NULLs, quotes, a backslash and non-Latin text.
+    rows = [
+        ("c/A.h5", 1, "T2", 'Say "hi" \\ bye', float("nan"), [1.5, None, float("inf")], ["夜", None]),
+        ("c/A.h5", 0, "T1", None, 1e-7, None, []),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "source_file string, song_idx int, track_id string, title string, duration double, "
+        "sections_confidence array<double>, artist_terms array<string>",
+    )
+    (doc,) = export_json_per_source(df).collect()
+    assert doc["output_path"] == "c/A.json" and doc["n_songs"] == 2
+    first, second = json.loads(doc["document"])
+    assert first["get_track_id"] == "T1" and first["get_title"] is None and first["get_duration"] == 1e-7
+    assert first["get_sections_confidence"] is None and first["get_artist_terms"] == []
+    assert second["get_title"] == 'Say "hi" \\ bye' and math.isnan(second["get_duration"])
+    assert second["get_sections_confidence"][0] == 1.5 and second["get_sections_confidence"][1] is None
+    assert math.isinf(second["get_sections_confidence"][2]) and second["get_artist_terms"] == ["夜", None]
+    assert "夜" in doc["document"]
