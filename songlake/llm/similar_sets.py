@@ -2,12 +2,12 @@
 
 Comparing all pairs of a bucket would grow with the square of its size.
 Instead each bucket names a leader, the member that meets most others, and all
-members are compared with it alone.  Members that the leader matches are
-linked through it.  Jaccard distance obeys the triangle inequality, so a
-matched member that is close to the leader cannot match one that is far from
-it; only the members for which this leaves a doubt stay in the bucket, which
-then names its next leaders.  The rounds end when no doubt is left, so no pair
-of a bucket goes unchecked.
+members are compared with it alone; those that it matches are linked through
+it.  Jaccard distance obeys the triangle inequality, so a matched member that
+is close to the leader cannot match one that is far from it, and most buckets
+are settled at once.  Where a doubt is left, the classes with the fewest
+members in the bucket send leaders of their own, which are compared with all
+members of other classes.  Such rounds go on as long as they join any classes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from songlake.llm.scratch import Scratch
 
-# Leaders of a bucket from the second round on, when few members are left.
+# Leaders of a bucket from the second round on.
 LATER_LEADERS = 8
 
 
@@ -42,6 +42,27 @@ def components(links: DataFrame, scratch: Scratch, tag: str) -> DataFrame:
             return labels
 
 
+def _compare(pairs: DataFrame, sets: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Stored (node, leader, distance) of the given pairs."""
+    pairs = scratch.store(pairs.select("node", "leader").distinct(), f"{name}-pairs")
+    mine = sets.select("node", F.col("elements").alias("mine"))
+    leading = pairs.select(F.col("leader").alias("node")).distinct()
+    theirs = sets.join(leading, "node", "left_semi").select(F.col("node").alias("leader"), F.col("elements").alias("theirs"))
+    common = F.size(F.array_intersect("mine", "theirs"))
+    distance = 1 - common / (F.size("mine") + F.size("theirs") - common)
+    checked = pairs.join(mine, "node").join(theirs, "leader").select("node", "leader", distance.alias("distance"))
+    checked = scratch.store(checked, name)
+    scratch.drop(f"{name}-pairs")
+    return checked
+
+
+def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members with their classes, in the buckets that hold several classes."""
+    placed = members.join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return placed.join(mixed.select("bucket"), "bucket").select("bucket", "node", "class")
+
+
 def similar_classes(sets: DataFrame, scratch: Scratch, threshold: float = 0.8) -> DataFrame:
     """(node, class) of all nodes that a chain of matches connects to another.
 
@@ -50,45 +71,41 @@ def similar_classes(sets: DataFrame, scratch: Scratch, threshold: float = 0.8) -
     is ``threshold`` or more.
     """
     far = 1 - threshold + 1e-9
+    labels = scratch.spark.createDataFrame([], "node long, class long")
     spread_out = sets.select("node", F.explode("buckets").alias("bucket"))
     shared = scratch.store(spread_out.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
-    members = scratch.store(spread_out.join(shared, "bucket"), "met")
-    meets = scratch.store(members.groupBy("node").agg(F.sum("n").alias("meets")), "meets")
-    members = scratch.store(members.join(meets, "node").select("bucket", "node", "meets"), "members-0")
-    scratch.drop("shared", "met")
+    met = scratch.store(spread_out.join(shared, "bucket"), "met")
+    meets = scratch.store(met.groupBy("node").agg(F.sum("n").alias("meets")), "meets")
     # Only sets that share a bucket are ever compared.
-    compared = sets.join(meets, "node", "left_semi").select("node", "elements")
-    links = None
-    labels = scratch.spark.createDataFrame([], "node long, class long")
+    sets = sets.join(meets, "node", "left_semi").select("node", "elements")
+    leaders = met.join(meets, "node").groupBy("bucket").agg(F.max_by("node", F.struct("meets", "node")).alias("leader"))
+    led = scratch.store(met.join(scratch.store(leaders, "leaders"), "bucket").where("node != leader").select("bucket", "node", "leader"), "led")
+    checked = _compare(led, sets, scratch, "checked-0")
+    links = checked.where(F.col("distance") <= far).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    if not links.take(1):
+        links = None
+    else:
+        labels = components(links, scratch, "classes-0")
+    away = scratch.store(led.join(checked, ["node", "leader"]).select("bucket", "node", "distance"), "away")
+    doubts = away.groupBy("bucket").agg(F.min(F.when(F.col("distance") > far, F.col("distance"))).alias("nearest")).where("nearest IS NOT NULL")
+    left = away.join(scratch.store(doubts, "doubts"), "bucket").where(F.col("distance") >= F.col("nearest") - far)
+    members = scratch.store(_undecided(left.select("bucket", "node"), labels), "members-0")
+    scratch.drop("shared", "met", "leaders", "led", "away", "doubts")
     turn = 0
     while members.take(1):
-        if turn == 0:
-            leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("meets", "node")).alias("leader")).withColumn("place", F.lit(1))
-        else:
-            place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("meets"), F.desc("node")))
-            leaders = members.withColumn("place", place).where(F.col("place") <= LATER_LEADERS).select("bucket", F.col("node").alias("leader"), "place")
-        leaders = scratch.store(leaders, f"leaders-{turn}")
-        led = members.join(leaders, "bucket").where("node != leader")
-        pairs = scratch.store(led.select("node", "leader").distinct(), f"pairs-{turn}")
-        mine = compared.select("node", F.col("elements").alias("mine"))
-        theirs = compared.join(pairs.select(F.col("leader").alias("node")).distinct(), "node", "left_semi").select(F.col("node").alias("leader"), F.col("elements").alias("theirs"))
-        common = F.size(F.array_intersect("mine", "theirs"))
-        distance = 1 - common / (F.size("mine") + F.size("theirs") - common)
-        checked = scratch.store(pairs.join(mine, "node").join(theirs, "leader").select("node", "leader", distance.alias("distance")), f"checked-{turn}")
-        new = checked.where(F.col("distance") <= far).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        if new.take(1):
-            links = new if links is None else links.unionByName(new)
-            labels = components(links, scratch, f"classes-{turn}")
-        # The first leader's distances tell which of the others are in doubt.
-        rest = led.where("place = 1").join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
-        placed = rest.join(checked, ["node", "leader"]).join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        placed = scratch.store(placed.select("bucket", "node", "meets", "distance", "class"), f"placed-{turn}")
-        doubts = placed.groupBy("bucket").agg(F.min(F.when(F.col("distance") > far, F.col("distance"))).alias("nearest"), F.min("class").alias("low"), F.max("class").alias("high"))
-        # Members of one class have nothing to find out about each other.
-        doubts = scratch.store(doubts.where("nearest IS NOT NULL AND low < high").select("bucket", "nearest"), f"doubts-{turn}")
-        scratch.drop(f"members-{turn}", f"pairs-{turn}", f"leaders-{turn}")
         turn += 1
-        left = placed.join(doubts, "bucket").where(F.col("distance") >= F.col("nearest") - far)
-        members = scratch.store(left.select("bucket", "node", "meets"), f"members-{turn}")
-        scratch.drop(f"placed-{turn - 1}", f"doubts-{turn - 1}")
+        draw = F.xxhash64("node", "bucket")  # each bucket sends other members of a class
+        crowds = members.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.min_by("node", draw).alias("leader"))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("n", F.xxhash64("leader", "bucket")))
+        leaders = crowds.withColumn("place", place).where(F.col("place") <= LATER_LEADERS)
+        leaders = scratch.store(leaders.select("bucket", "leader", F.col("class").alias("led_by")), f"leaders-{turn}")
+        checked = _compare(members.join(leaders, "bucket").where(F.col("class") != F.col("led_by")), sets, scratch, f"checked-{turn}")
+        new = checked.where(F.col("distance") <= far).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+        if not new.take(1):
+            break
+        links = new if links is None else links.unionByName(new)
+        labels = components(links, scratch, f"classes-{turn}")
+        rest = members.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
+        members = scratch.store(_undecided(rest.select("bucket", "node"), labels), f"members-{turn}")
+        scratch.drop(f"members-{turn - 1}", f"leaders-{turn}")
     return labels
