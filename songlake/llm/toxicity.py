@@ -158,6 +158,8 @@ def learn_words(examples: DataFrame, restored, scratch: Scratch, features: int)
     word = rows.select(F.explode("words").alias("word"), "toxic").groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
     expected = F.col("n") * toxic / total
     word = word.where(F.col("n") >= max(3, toxic // 200)).withColumn("gain", F.pow(F.col("bad") - expected, 2) / expected)
+    # Below this gain, chance alone picks words in a vocabulary of millions.
+    word = word.where("gain >= 25")
     top = {r.word: i for i, r in enumerate(word.orderBy(F.desc("gain"), "word").limit(features).collect())}
     chosen = F.array_intersect("words", F.array(*map(F.lit, top)).cast("array<string>"))
     found = rows.select(chosen, "toxic").collect()  # the sample's rows with a few words each
