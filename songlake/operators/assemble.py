@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from songlake.functions.ids import foreign_id_int, foreign_id_text, foreign_id_token, in_space, parse_int32
 from songlake.functions.keys import match_key, no_match_key, usable
+from songlake.session import cut_lineage
 
 # ------------------------------------------------------------- foreign ids
 
@@ -298,7 +299,8 @@ def enrich_artist_tags(songs: DataFrame, tags: DataFrame, max_tags: int = 20) ->
     mbid get a spread-out stand-in key, so they never form a hot partition."""
     base = songs.drop("artist_mbtags", "artist_mbtags_count")
     base = base.withColumn("_key", match_key(F.col("artist_mbid"), _row_identity(base)))
-    top = top_artist_tags(tags, max_tags).withColumnRenamed("artist_mbid", "_key")
+    # Stored, so that the join can split an artist with a large share of the songs.
+    top = cut_lineage(top_artist_tags(tags, max_tags).withColumnRenamed("artist_mbid", "_key"))
     joined = base.join(top, "_key", "left").drop("_key")
     return joined.withColumn(
         "artist_mbtags", F.coalesce("artist_mbtags", F.array().cast("array<string>"))

@@ -79,10 +79,10 @@ def _mae(df: DataFrame, pred: str) -> float:
 
 
 def fit_year_model(songs: DataFrame, seed: int = 42, max_iter: int = 30) -> YearModel:
-    """Fit a gradient-boosted regressor (absolute loss) on songs with a known
-    year, holding out 20% to report its mean absolute error next to that of
+    """Fit a gradient-boosted regressor (absolute loss) on tracks with a known
+    year, each once, holding out 20% to report its mean absolute error next to that of
     always predicting the training median year."""
-    feats = year_features(songs)
+    feats = year_features(dedupe_songs(songs))
     labelled = feats.where(F.col("year") > 0).withColumn("year", F.col("year").cast("double"))
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     median = train.agg(F.percentile_approx("year", 0.5, 10000)).first()[0]

@@ -12,6 +12,8 @@ so plans stay short and a lost executor only recomputes one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +53,8 @@ def similar_artist_pairs(songs: DataFrame, how: str = "left") -> DataFrame:
         .distinct()
     )
     edges = lists.select("artist_id", F.posexplode("similar_artists").alias("pos", "similar_id")).distinct()
-    names = _artist_names(songs)
+    # Stored, so that the joins can split an artist that most lists name.
+    names = cut_lineage(_artist_names(songs))
     similar_names = names.select(F.col("artist_id").alias("similar_id"), F.col("artist_name").alias("similar_name"))
     return (
         edges.join(names, "artist_id", "left")
@@ -135,7 +138,7 @@ def _undirected(e: DataFrame) -> DataFrame:
     return e.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components, ignoring edge direction.
 
     Alternates the large-star and small-star rounds of Kiveris et al.
@@ -146,11 +149,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     Returns ``(id, component)``.
     """
     e = cut_lineage(_undirected(edges))  # (u, v), u > v
-    for _ in range(max_rounds):
+    while True:
         # Large star: connect every larger neighbour of u to u's smallest
         # neighbour (or u itself).
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        # Stored, so that the join can split the edges of a hub.
+        m = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
         large = (
             both.where(F.col("v") > F.col("u"))
             .join(m, "u")
@@ -179,8 +183,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     star = e.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
     return (
         vertices.select("id")
@@ -203,7 +205,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-6,
-    max_iter: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank by power iteration; vertices without out-edges spread their
@@ -231,7 +232,7 @@ def pagerank(
     sinks = cut_lineage(verts.join(outdeg.withColumnRenamed("src", "id"), "id", "left_anti"))
     ranks = cut_lineage(verts.withColumn("rank", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         # Rank held by vertices without out-edges: one number per round.
         dangling = ranks.join(sinks, "id", "left_semi").agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
@@ -265,7 +266,7 @@ def similar_artist_pagerank(artists: DataFrame) -> DataFrame:
     return ranks.select(F.col("id").alias("artist_id"), "rank")
 
 
-def shortest_hops(vertices: DataFrame, edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(vertices: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """Breadth-first search from ``source`` over directed edges.
 
     Returns ``(id, hops)`` for every reachable vertex, the source at 0.  Each
@@ -274,7 +275,7 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source: str, max_rounds
     frontier = cut_lineage(vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("hops")))
     visited = frontier
     adjacency = cut_lineage(edges.select(F.col("src").alias("id"), "dst"))
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         reached = (
             frontier.join(adjacency, "id")
             .select(F.col("dst").alias("id"))
@@ -284,12 +285,9 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source: str, max_rounds
         )
         frontier = cut_lineage(reached)
         if frontier.isEmpty():
-            break
+            return visited
         # Every frontier is stored, so the union of them reads stored files.
         visited = visited.unionByName(frontier)
-    else:
-        raise RuntimeError("breadth-first search did not finish")
-    return visited
 
 
 def hop_source(artists: DataFrame) -> str | None:

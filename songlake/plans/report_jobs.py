@@ -158,9 +158,10 @@ def term_occurrence_text_job(docs: DataFrame, out_dir: str) -> DataFrame:
     return _written(report, lambda r: write_report_text(r, out_dir, "terms_count", "pair", single_file=True))
 
 
-def similar_artist_lists_job(docs: DataFrame) -> DataFrame:
-    """``(artist_name, similar_artists)`` from distinct (name, id, list)."""
-    return similar_artist_lists(songs_from_docs(docs))
+def similar_artist_lists_job(docs: DataFrame, out_dir: str) -> DataFrame:
+    """``(artist_name, similar_artists)`` from distinct (name, id, list);
+    unreadable files go to ``<out_dir>/quarantine``."""
+    return similar_artist_lists(songs_from_docs(_parsed_once(docs, out_dir)))
 
 
 # ------------------------------------------- runs over a folder of tables
@@ -202,7 +203,7 @@ def run_term_occurrence_text(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_similar_artist_lists(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct (name, id, similar list) of the JSON documents' songs, the id dropped."""
-    return similar_artist_lists_job(_docs(spark, tables))
+    return similar_artist_lists_job(_docs(spark, tables), scratch_path(spark, "similar-artist-lists"))
 
 
 def run_songs_per_artist_year(spark: SparkSession, tables: str) -> DataFrame:

@@ -60,6 +60,17 @@ def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool =
         out.close()
 
 
+def publish_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that is never seen half-written.
+
+    It is filled under another name and then renamed; fails if it exists."""
+    folder, name = path.rsplit("/", 1)
+    filled = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    write_text_file(spark, filled, text)
+    if path_exists(spark, path) or not rename(spark, filled, path):
+        raise FileExistsError(path)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     fs, p = _hadoop(spark, path)
     stream = fs.open(p)

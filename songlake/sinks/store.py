@@ -44,8 +44,8 @@ class VersionedTable:
 
     Layout under ``root``: each state is written to its own new folder
     ``v-<n>-<id>/``; once that folder is complete, the small file
-    ``_commits/<n>`` is created (never overwritten) holding the folder name,
-    which publishes state n.  A writer that dies before its commit leaves an
+    ``_commits/<n>``, which holds the folder name, is filled under another
+    name and renamed (never overwriting), which publishes state n.  A writer that dies before its commit leaves an
     unpublished folder behind and readers keep the previous state; a retry
     writes a fresh folder, so it never trips over a half-written one.
     """
@@ -77,7 +77,7 @@ class VersionedTable:
         folder = f"v-{v:08d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(f"{self.root}/{folder}")
         files.make_dirs(self.spark, f"{self.root}/_commits")
-        files.write_text_file(self.spark, f"{self.root}/_commits/{v:08d}", folder, overwrite=False)
+        files.publish_text_file(self.spark, f"{self.root}/_commits/{v:08d}", folder)
         return v
 
 

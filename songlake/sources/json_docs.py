@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlake import schema
+from songlake.session import cut_lineage
 
 DOC_COLUMNS = ("doc_path", "modified_at", "content")
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 _ANALYTICS = [f for f in schema.FIELDS if not f.heavy]
 
 # JSON value types (as named by schema_of_variant) accepted for each
@@ -97,14 +98,16 @@ def read_song_json(
     return songs_from_docs(read_song_docs(spark, path, glob))
 
 
-def _is_whole_array(content: Column) -> Column:
-    return content.rlike(r"^\s*\[") & content.rlike(r"\]\s*$")
-
-
 def _elements(content: Column) -> Column:
     """The document's elements as VARIANT values; NULL unless the content is
-    one complete JSON array."""
-    return F.when(_is_whole_array(content), F.from_json(content, "array<variant>", _JSON_OPTIONS))
+    one complete JSON array.
+
+    The parser stops at the end of the first value.  Inside brackets of our
+    own it has to read on to the end of the file, so a second array or any
+    text after the first one shows."""
+    wrapped = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<array<variant>>", _JSON_OPTIONS)
+    whole = content.rlike(r"^\s*\[") & content.rlike(r"\]\s*$") & (F.size(wrapped) == 1)
+    return F.when(whole, F.element_at(wrapped, 1))
 
 
 def _field(element: Column, f: schema.Field) -> Column:
@@ -215,9 +218,12 @@ def doc_validation_report(docs: DataFrame) -> DataFrame:
     (say ``[]``) never lands whole in one task.
     """
     checked = validate_docs(docs)
-    first = checked.groupBy("digest").agg(
+    digests = docs.select("modified_at", "doc_path", F.sha2("content", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(
         F.min(F.struct("modified_at", "doc_path")).getField("doc_path").alias("first_path")
     )
+    # Stored first, so that the join can split a digest that many files share.
+    first = cut_lineage(first)
     return (
         checked.join(first, "digest", "left")
         .select(
