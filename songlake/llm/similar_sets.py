@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from songlake.llm.scratch import Scratch
 
 # Leaders of a bucket from the second round on.
-LATER_LEADERS = 2
+LATER_LEADERS = 8
 
 
 def components(links: DataFrame, scratch: Scratch, tag: str) -> DataFrame:
