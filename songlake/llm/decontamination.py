@@ -30,6 +30,7 @@ SEGMENT = 64  # longer items are indexed in parts of this many words
 BLOCK = 32  # postings that share an upper bound
 RANGES = 32  # ranges of items with bounds of their own for whole passages
 SHINGLE = 5
+MARK = -2  # stands for text without letters or digits
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 
 
@@ -50,7 +51,7 @@ def question_and_answer(text: str) -> tuple[str, str]:
 class Terms(dict):
     """Number of each word as written, -1 for words that no item has.
 
-    Remembers at most ``limit`` spellings."""
+    A mark that stands alone is no word and gets ``MARK``.  Remembers at most ``limit`` spellings."""
 
     def __init__(self, numbers: dict[str, int], limit: int = 1_000_000):
         super().__init__()
@@ -59,7 +60,8 @@ class Terms(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= self.limit:
             self.clear()
-        self[word] = found = self.numbers.get(normal(word), -1)
+        plain = normal(word)
+        self[word] = found = self.numbers.get(plain, -1) if plain else MARK
         return found
 
     def __reduce__(self):
@@ -170,6 +172,7 @@ class ItemIndex:
     def leaks(self, text: str, threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
         """Items in ``text``: (item_id, best score, question and answer overlap)."""
         ids = np.fromiter(map(self.terms.__getitem__, text.split()), np.int32)
+        ids = ids[ids != MARK]  # items have no lone marks either
         if not len(ids):
             return []
         best: dict[int, float] = {}
