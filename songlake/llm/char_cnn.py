@@ -83,9 +83,17 @@ class CharCnn:
         # Softened targets keep the fit finite where the classes do not overlap.
         target = np.where(y > 0, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
         x, w = np.column_stack([z, np.ones(len(z))]), np.array([1.0, 0.0])
+
+        def loss(w: np.ndarray) -> float:
+            return float((np.logaddexp(0, x @ w) - target * (x @ w)).sum() + 5e-5 * w @ w)
+
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(2), x.T @ (p - target) + 1e-4 * w)
+            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(2), x.T @ (p - target) + 1e-4 * w)
+            # A full step can overshoot far enough to turn the slope around.
+            while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+                step /= 2
+            w -= step
         self.slope, self.offset = float(w[0]), float(w[1])
 
     def probabilities(self, codes: np.ndarray, inside: np.ndarray) -> np.ndarray:

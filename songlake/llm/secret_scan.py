@@ -44,14 +44,26 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text)]
 
 
+def pieces(start: int, end: int) -> list[tuple[int, int]]:
+    """Parts of a candidate that the network can see at once.
+
+    They start a quarter of a piece apart, so a key of up to three quarters of
+    a piece is seen whole."""
+    last = max(start, end - INSIDE)
+    return [(a, min(end, a + INSIDE)) for a in (*range(start, last, INSIDE // 4), last)]
+
+
 def window(text: str, start: int, end: int) -> tuple[str, int]:
-    """The text around and in a candidate, and how much of it is inside.
+    """The text around and in a piece, and how much of it is inside."""
+    return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\x7f") + text[start:end] + text[end : end + AFTER], end - start
+
 
-    Of a longer candidate both ends are taken."""
-    inside = text[start:end]
-    if len(inside) > INSIDE:
-        inside = inside[: INSIDE // 2] + inside[-(INSIDE // 2) :]
-    return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\x7f") + inside + text[end : end + AFTER], len(inside)
+def bury(secret: str, other: str, turn: int) -> tuple[str, int]:
+    """A secret as a piece of a longer run shows it: up to a quarter of the
+    piece, before or after the secret, is the text of another finding."""
+    run, shift = other[BEFORE : BEFORE + 16], turn // 2 % (INSIDE // 4 + 1)
+    inside = (run[:shift] + secret + run)[:INSIDE] if turn % 2 else (run + secret + run[:shift])[-INSIDE:]
+    return other[:BEFORE] + inside + run[:AFTER], len(inside)
 
 
 def encode(windows: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +88,9 @@ def train(findings: list[tuple[str, int, int]], recall: float = 0.98) -> Model |
     Four fifths teach the network; the rest calibrates it and sets the highest
     threshold that keeps ``recall`` of the held-back secrets, but never less
     than one half.  The network also sees every known secret in the
-    surroundings of another finding, so that it learns what a key looks like
-    and not only the word before it.  None if a class is missing.
+    surroundings of another finding and as a part of a longer run, so that it
+    learns what a key looks like and not only the word before it.  None if a
+    class is missing.
     """
     labels = np.array([label for _, _, label in findings], float)
     if min(labels.sum(), len(labels) - labels.sum()) < 10:
@@ -86,9 +99,10 @@ def train(findings: list[tuple[str, int, int]], recall: float = 0.98) -> Model |
     plain = [(text, n) for text, n, _ in findings]
     others = [text for text, _, label in findings if not label]
     moved = [(others[i % len(others)][:BEFORE] + text[BEFORE : BEFORE + n] + " ", n) for i, (text, n, label) in enumerate(findings) if label]
+    buried = [bury(text[BEFORE : BEFORE + n], others[i % len(others)], i) for i, (text, n, label) in enumerate(findings) if label]
     moved_held = held[labels > 0]
-    codes, inside = encode(plain + moved)
-    labels, held = np.concatenate([labels, np.ones(len(moved))]), np.concatenate([held, moved_held])
+    codes, inside = encode(plain + moved + buried)
+    labels, held = np.concatenate([labels, np.ones(2 * len(moved))]), np.concatenate([held, moved_held, moved_held])
     network = CharCnn()
     network.fit(codes[~held], inside[~held], labels[~held])
     network.calibrate(codes[held], inside[held], labels[held])
@@ -106,28 +120,34 @@ def scan(texts: list[str], model: Model | None) -> list[list[Span]]:
     for i, text in enumerate(texts):
         for start, end in candidates(text):
             if not any(a < end and start < b for a, b, _ in spans[i]):
-                places.append((i, start, end))
-                windows.append(window(text, start, end))
+                for piece in pieces(start, end):
+                    places.append((i, start, end))
+                    windows.append(window(text, *piece))
+    found = set()  # a candidate is as likely a secret as its likeliest piece
     for k in range(0, len(windows), 4096):
         chances = model.network.probabilities(*encode(windows[k : k + 4096]))
-        for n in np.flatnonzero(chances >= model.threshold):
-            i, start, end = places[k + n]
-            spans[i].append((start, end, "learned"))
+        found.update(places[k + n] for n in np.flatnonzero(chances >= model.threshold))
+    for i, start, end in found:
+        spans[i].append((start, end, "learned"))
     return [sorted(s, key=lambda s: (s[0], KINDS.index(s[2]))) for s in spans]
 
 
 def labelled_findings(docs: DataFrame, per_class: int) -> list[tuple[str, int, int]]:
     """At most ``per_class`` findings of each label: what the sure patterns
-    match is labelled 1, any other long run 0."""
+    match is labelled 1, any other long run 0.  Pieces of a long run that hold
+    only a part of a match, and less than half a piece of it, are left out."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = set()
             for text in filter(None, batch.column("text").to_pylist()):
                 sure = base_spans(text)
-                for start, end in candidates(text):
-                    label = int(any(a < end and start < b for a, b, _ in sure))
-                    rows.add((*window(text, start, end), label))
+                for run in candidates(text):
+                    matches = [(a, b) for a, b, _ in sure if a < run[1] and run[0] < b]
+                    for start, end in pieces(*run):
+                        shared = [(min(b, end) - max(a, start), min(b, run[1]) - max(a, run[0])) for a, b in matches if a < end and start < b]
+                        if not shared or any(2 * here >= end - start or here == whole for here, whole in shared):
+                            rows.add((*window(text, start, end), int(bool(shared))))
             columns = list(zip(*sorted(rows))) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32())], ["around", "inside", "label"])
 
