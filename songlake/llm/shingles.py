@@ -44,8 +44,8 @@ def shingle_set(text: str, words: int = WORDS) -> np.ndarray:
 
 
 def as_elements(runs: np.ndarray) -> np.ndarray:
-    """The upper halves, enough to compare two sets with."""
-    return (runs >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    """The different upper halves, enough to compare two sets with."""
+    return np.unique((runs >> np.uint64(32)).astype(np.uint32)).view(np.int32)
 
 
 def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:

@@ -8,6 +8,8 @@ is close to the leader cannot match one that is far from it, and most buckets
 are settled at once.  Where a doubt is left, the classes with the fewest
 members in the bucket send leaders of their own, which are compared with all
 members of other classes.  Such rounds go on as long as they join any classes.
+Members that are still undecided then are joined on their rarest elements,
+which finds every match that is left.
 """
 
 from __future__ import annotations
@@ -63,6 +65,36 @@ def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(mixed.select("bucket"), "bucket").select("bucket", "node", "class")
 
 
+def _rare_matches(members: DataFrame, sets: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
+    """(node, leader) pairs of different classes, all matches among them.
+
+    With elements in one common order, two sets that match share one among the
+    first few of each; in the order from rare to common few others do.  The
+    smaller set needs fewer of its elements than the larger one.
+    """
+    nodes = scratch.store(members.select("node", "class").distinct(), "rest")
+    words = sets.join(nodes, "node").select("node", "class", F.size("elements").alias("n"), F.explode("elements").alias("element"))
+    words = scratch.store(words, "rest-elements")
+    counts = scratch.store(words.groupBy("element").agg(F.count("*").alias("often")), "rest-counts")
+    order = F.sort_array(F.collect_list(F.struct("often", "element"))).alias("order")
+    ordered = words.join(counts, "element").groupBy("node", "class", "n").agg(order)
+    reach = (F.col("n") - F.ceil(F.col("n") * threshold - 1e-6) + 1).cast("int")
+    first = ordered.select("node", "class", "n", F.posexplode(F.slice("order", 1, reach)).alias("place", "at"))
+    first = scratch.store(first.where("at.often > 1").select("node", "class", "n", "place", "at.element"), "rest-first")
+    a, b = first.alias("a"), first.alias("b")
+    needed = (F.col("a.n") + F.col("b.n")) * (threshold / (1 + threshold)) - 1e-6
+    fits = (
+        (F.col("a.element") == F.col("b.element"))
+        & (F.col("a.class") != F.col("b.class"))
+        & (F.struct("a.n", "a.node") < F.struct("b.n", "b.node"))
+        & (F.col("a.n") >= F.col("b.n") * threshold - 1e-6)
+        # No more elements can be shared than follow the first shared one.
+        & (F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= needed)
+    )
+    short = F.col("place") <= F.col("n") - F.ceil(F.col("n") * (2 * threshold / (1 + threshold)) - 1e-6)
+    return a.where(short).join(b, fits).select(F.col("a.node").alias("node"), F.col("b.node").alias("leader"))
+
+
 def similar_classes(sets: DataFrame, scratch: Scratch, threshold: float = 0.8) -> DataFrame:
     """(node, class) of all nodes that a chain of matches connects to another.
 
@@ -101,11 +133,18 @@ def similar_classes(sets: DataFrame, scratch: Scratch, threshold: float = 0.8) -
         leaders = scratch.store(leaders.select("bucket", "leader", F.col("class").alias("led_by")), f"leaders-{turn}")
         checked = _compare(members.join(leaders, "bucket").where(F.col("class") != F.col("led_by")), sets, scratch, f"checked-{turn}")
         new = checked.where(F.col("distance") <= far).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        if not new.take(1):
-            break
-        links = new if links is None else links.unionByName(new)
-        labels = components(links, scratch, f"classes-{turn}")
+        joined = bool(new.take(1))
+        if joined:
+            links = new if links is None else links.unionByName(new)
+            labels = components(links, scratch, f"classes-{turn}")
         rest = members.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
         members = scratch.store(_undecided(rest.select("bucket", "node"), labels), f"members-{turn}")
         scratch.drop(f"members-{turn - 1}", f"leaders-{turn}")
+        if not joined and members.take(1):
+            checked = _compare(_rare_matches(members, sets, scratch, threshold), sets, scratch, "checked-rest")
+            scratch.drop("rest", "rest-elements", "rest-counts", "rest-first")
+            new = checked.where(F.col("distance") <= far).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+            if new.take(1):
+                labels = components(new if links is None else links.unionByName(new), scratch, "classes-rest")
+            break
     return labels
