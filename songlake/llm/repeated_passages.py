@@ -1,17 +1,24 @@
-"""Passages that repeat across documents, by MinHash of paragraphs.
+"""Passages that repeat across documents: like paragraphs and equal word runs.
 
 Long paragraphs are signed with MinHash; those that agree in a band of their
 signatures meet, and are compared word run by word run.  Paragraphs that a
 chain of matches connects form a cluster, of which one occurrence stays.
+
+Equal runs of words are found wherever they stand, inside a line or across
+several.  Each window of words is named by the least hash among its shorter
+runs; only windows whose name occurs twice are looked at one by one, and
+neighbours that repeat the same place are merged.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlake.llm.scratch import Scratch
@@ -20,6 +27,7 @@ from songlake.llm.similar_sets import similar_classes
 from songlake.session import read_table, spread
 
 HASHES = 100
+WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")  # as bytes.split() cuts
 
 
 def band_rows(hashes: int, threshold: float, recall: float = 0.999) -> int:
@@ -42,16 +50,16 @@ def paragraphs(min_words: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for row, doc_id, text in zip(*[batch.column(c).to_pylist() for c in ("row", "doc_id", "text")]):
                 start = 0
                 for line in (text or "").split("\n"):
                     n = len(line.split()) if len(line) >= 2 * min_words - 1 else 0
                     if n >= min_words:
-                        rows.append((doc_id, start, start + len(line), n, line))
+                        rows.append((row, doc_id, start, start + len(line), n, line))
                     start += len(line) + 1
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
-            names = ["doc_id", "start", "end", "n_words", "passage"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names)
+            types = [pa.int64()] * 5 + [pa.string()]
+            names = ["row", "doc_id", "start", "end", "n_words", "passage"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names)
 
     return cut
 
@@ -67,20 +75,104 @@ def signer(hashes: int, rows: int):
     return sign
 
 
+def named_windows(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of half the words, and name and hash of each window.
+
+    A window's name is the least hash among the shorter runs in it."""
+    parts = text.encode("utf-8", "surrogatepass").split()
+    count, half = len(parts) - min_words + 1, max(1, min_words // 2)
+    if count < 1:
+        return (np.zeros(0, np.uint64),) * 3
+    codes = mix(np.fromiter(map(zlib.crc32, parts), np.uint64, len(parts)) + np.uint64(1))
+    runs = np.zeros(len(codes) - half + 1, np.uint64)
+    for k in range(half):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + len(runs)]
+    runs = mix(runs)
+    names = runs[:count].copy()
+    for k in range(1, min_words - half + 1):
+        np.minimum(names, runs[k : k + count], out=names)
+    # The halves, and for an odd number of words the run that ends the window.
+    whole = mix(runs[:count] * np.uint64(0x9E3779B97F4A7C15) + runs[half : half + count])
+    return runs, names, mix(whole + runs[min_words - half :][:count])
+
+
+def window_names(min_words: int):
+    """``mapInArrow`` body: names of a text's windows and how often each occurs."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist()):
+                runs, names, _ = named_windows(text or "", min_words)
+                found, times = np.unique(runs[np.isin(runs, names)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row, np.int64)), pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))], ["row", "name", "times"])
+
+    return name
+
+
+def windows(min_words: int):
+    """``mapInArrow`` body: place and hash of the windows with given names."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, doc_id, text, wanted in zip(*[batch.column(c).to_pylist() for c in ("row", "doc_id", "text", "names")]):
+                _, names, hashes = named_windows(text, min_words)
+                at = np.flatnonzero(np.isin(names, np.array(wanted, np.int64).view(np.uint64)))
+                edges = np.array([m.span() for m in WORD.finditer(text)], np.int64)
+                columns = [np.full(len(at), row, np.int64), at, edges[at, 0], edges[at + min_words - 1, 1], hashes[at].view(np.int64)]
+                arrays = [pa.array([doc_id] * len(at), pa.int64()), *map(pa.array, columns)]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "row", "at", "start", "end", "hash"])
+
+    return cut
+
+
+def equal_runs(texts: DataFrame, scratch: Scratch, min_words: int) -> DataFrame:
+    """Stored occurrences of word runs that occur more than once.
+
+    ``texts`` is a stored table: row (unique), doc_id and text.  Every window
+    points to its first occurrence; neighbours that point to neighbours form
+    one run, and runs that point into the same first run form a cluster.
+    """
+    names = scratch.store(texts.select("row", "text").mapInArrow(window_names(min_words), "row long, name long, times long"), "names")
+    again = scratch.store(names.groupBy("name").agg(F.sum("times").alias("times")).where("times > 1").select("name"), "again")
+    wanted = scratch.store(names.join(again, "name").groupBy("row").agg(F.collect_list("name").alias("names")), "wanted")
+    found = texts.join(wanted, "row").select("row", "doc_id", "text", "names")
+    found = scratch.store(found.mapInArrow(windows(min_words), "doc_id long, row long, at long, start long, end long, hash long"), "windows")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start", "row", "at")).alias("first")
+    firsts = found.groupBy("hash").agg(F.count("*").alias("n"), first).where("n > 1")
+    firsts = scratch.store(firsts.select("hash", F.col("first.doc_id").alias("first_doc_id"), F.col("first.row").alias("first_row"), F.col("first.at").alias("first_at")), "firsts")
+    pointed = found.join(firsts, "hash").withColumn("shift", F.col("at") - F.col("first_at"))
+    run = ["row", "first_row", "shift"]
+    pointed = pointed.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(*run).orderBy("at")))
+    ends = [F.min("doc_id").alias("doc_id"), F.min("first_doc_id").alias("first_doc_id"), F.min("start").alias("start"), F.max("end").alias("end")]
+    runs = scratch.store(pointed.groupBy(*run, "run").agg(*ends, F.min("at").alias("low"), F.max("at").alias("high")), "runs")
+    leads = runs.where("row = first_row AND shift = 0")
+    leads = scratch.store(leads.select("first_row", F.col("low").alias("from"), F.col("high").alias("to"), F.xxhash64("row", "low").alias("cluster")), "leads")
+    inside = (F.col("low") - F.col("shift")).between(F.col("from"), F.col("to"))
+    placed = runs.join(leads, "first_row").where(inside)
+    removed = (F.col("row") != F.col("first_row")) | (F.col("shift") != 0)
+    n_words = (F.col("high") - F.col("low") + min_words).alias("n_words")
+    placed = scratch.store(placed.select("row", "doc_id", "start", "end", n_words, "cluster", "first_doc_id", removed.alias("removed")), "equal-runs")
+    scratch.drop("names", "again", "wanted", "windows", "firsts", "runs", "leads")
+    return placed
+
+
 def find_repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0.8) -> DataFrame:
     """One row for each occurrence of a passage that occurs more than once.
 
-    Passages are whole lines of ``min_words`` words or more.  Returns doc_id,
-    start and end (code points), n_words, cluster, cluster_size, first_doc_id
-    and ``removed``, which is false for one occurrence of each cluster: the
-    first by doc_id and place (null last).  Null and empty texts have no
-    passages; equal rows repeat their passages.
+    Passages have ``min_words`` words or more.  They are whole lines that are
+    ``threshold`` alike, and equal runs of words at any place; a run that only
+    repeats what one cluster of lines shows is not listed again.  Returns
+    doc_id, start and end (code points), n_words, cluster, cluster_size,
+    first_doc_id and ``removed``, which is false for one occurrence of each
+    cluster: the first by doc_id and place (null last).  Null and empty texts
+    have no passages; equal rows repeat their passages.
     """
     scratch = Scratch(docs.sparkSession, "passages")
-    docs = spread(docs.select(F.col("doc_id").cast("long"), "text"))
-    found = docs.mapInArrow(paragraphs(min_words), "doc_id long, start long, end long, n_words long, passage string")
+    docs = spread(docs.select(F.col("doc_id").cast("long"), "text")).withColumn("row", F.monotonically_increasing_id())
+    docs = scratch.store(docs, "texts")
+    found = spread(docs).mapInArrow(paragraphs(min_words), "row long, doc_id long, start long, end long, n_words long, passage string")
     found = found.withColumn("node", F.xxhash64("passage"))
-    spots = scratch.store(found.drop("passage").withColumn("spot", F.monotonically_increasing_id()), "spots")
+    spots = scratch.store(found.drop("passage"), "spots")
     texts = found.select("node", "passage").dropDuplicates(["node"])
     signed = texts.mapInArrow(signer(HASHES, band_rows(HASHES, threshold)), "node long, elements array<int>, buckets array<long>")
     sets = scratch.store(signed, "sets")
@@ -88,13 +180,19 @@ def find_repeated_passages(docs: DataFrame, min_words: int = 50, threshold: floa
     scratch.drop("sets")
     placed = spots.join(classes, "node", "left").withColumn("cluster", F.coalesce("class", "node")).drop("class", "node")
     placed = scratch.store(placed, "placed")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start", "spot")).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start", "row")).alias("first")
     clusters = placed.groupBy("cluster").agg(F.count("*").alias("cluster_size"), first).where("cluster_size > 1")
     # Kept as a table, so that the join can split a cluster with many rows.
-    joined = placed.join(scratch.store(clusters, "clusters"), "cluster")
-    return joined.select(
-        "doc_id", "start", "end", "n_words", "cluster", "cluster_size", F.col("first.doc_id").alias("first_doc_id"), (F.col("spot") != F.col("first.spot")).alias("removed")
-    )
+    lines = placed.join(scratch.store(clusters, "clusters"), "cluster")
+    removed = (F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start"))
+    columns = ["doc_id", "start", "end", "n_words", "cluster", "cluster_size", "first_doc_id", "removed"]
+    lines = scratch.store(lines.withColumn("first_doc_id", F.col("first.doc_id")).withColumn("removed", removed).select("row", *columns), "lines")
+    runs = equal_runs(docs, scratch, min_words)
+    around = lines.select(F.col("row").alias("line_row"), F.col("start").alias("line_start"), F.col("end").alias("line_end"), F.col("cluster").alias("line"))
+    within = (F.col("row") == F.col("line_row")) & (F.col("start") >= F.col("line_start")) & (F.col("end") <= F.col("line_end"))
+    seen = runs.join(around, within, "left").groupBy("cluster").agg(F.count("*").alias("cluster_size"), F.count("line").alias("shown"), F.min("line").alias("low"), F.max("line").alias("high"))
+    unseen = scratch.store(seen.where("shown < cluster_size OR low < high").select("cluster", "cluster_size"), "unseen")
+    return lines.select(*columns).unionByName(runs.join(unseen, "cluster").select(*columns))
 
 
 def run_repeated_passages(spark, root: str) -> DataFrame:
