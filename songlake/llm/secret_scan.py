@@ -10,6 +10,7 @@ still finds a given share of the held-back known secrets.
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from songlake.llm.char_cnn import CharCnn
 from songlake.session import read_table, spread
 
+logger = logging.getLogger(__name__)
+
 KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -80,14 +83,14 @@ def encode(windows: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
 class Model:
     network: CharCnn
     threshold: float
+    precision: float  # share of true secrets among the held-back findings it reports
 
 
 def train(findings: list[tuple[str, int, int]], recall: float = 0.98) -> Model | None:
     """Train on labelled findings (window, characters inside, label 0 or 1).
 
     Four fifths teach the network; the rest calibrates it and sets the highest
-    threshold that keeps ``recall`` of the held-back secrets, but never less
-    than one half.  The network also sees every known secret in the
+    threshold that keeps ``recall`` of the held-back secrets.  The network also sees every known secret in the
     surroundings of another finding and as a part of a longer run, so that it
     learns what a key looks like and not only the word before it.  None if a
     class is missing.
@@ -106,9 +109,11 @@ def train(findings: list[tuple[str, int, int]], recall: float = 0.98) -> Model |
     network = CharCnn()
     network.fit(codes[~held], inside[~held], labels[~held])
     network.calibrate(codes[held], inside[held], labels[held])
-    found = np.sort(network.probabilities(codes[held], inside[held])[labels[held] > 0])
+    chances = network.probabilities(codes[held], inside[held])
+    found = np.sort(chances[labels[held] > 0])
     threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 0.5
-    return Model(network, max(0.5, threshold))
+    reported = labels[held][chances >= threshold]
+    return Model(network, threshold, float(reported.mean()) if len(reported) else 0.0)
 
 
 def scan(texts: list[str], model: Model | None) -> list[list[Span]]:
@@ -168,6 +173,8 @@ def find_secrets(docs: DataFrame, per_class: int = 2_000, sample: float = 0.1) -
     docs = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) < int(sample * 10_000)
     model = train(labelled_findings(docs.where(share), per_class)) or train(labelled_findings(docs, per_class))
+    if model:
+        logger.info("learned secrets: threshold %.4f, precision %.4f on held-back findings", model.threshold, model.precision)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
