@@ -210,4 +210,6 @@ def test_language_model_predicts_held_out_text(spark):
     got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).where("held_out").collect()
     good, bad = ([r.bits_per_byte for r in got if (r.doc_id >= 1000) == b] for b in (False, True))
     assert max(good) < min(bad)
-    assert all(r.score > r.base_score for r in got if r.doc_id < 1000)
+    # The source itself has 2 bits for a word's length and log2(5) for each of
+    # its 4.5 syllables of 2.2 bytes on average.
+    assert np.mean(good) < 1.1 * (2 + 4.5 * math.log2(5)) / (4.5 * 2.2 + 1)
