@@ -29,10 +29,22 @@ from songlake.llm.words import slices
 from songlake.session import read_table, spread
 
 END = b"\xff"  # closes every text; no byte of UTF-8 text has this value
-TALLY = "chunk long, key long, n long, doc_ids array<long>, held_out array<boolean>, texts binary, size long"
+PRIME = 2**31 - 1  # the remainder by it deals keys evenly to buckets
+TALLY = "chunk long, bucket int, keys binary, counts binary, doc_ids array<long>, held_out array<boolean>, texts binary, size long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, known_log double, score double"
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers, or their steps where they are whole and ascending, compressed."""
+    steps = np.diff(values, prepend=0) if values.dtype == np.int64 else values
+    return len(values).to_bytes(8, "little") + pa.compress(steps.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind=np.int64) -> np.ndarray:
+    steps = np.frombuffer(pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+    return np.cumsum(steps) if kind == np.int64 else steps
+
+
 def word_key(word: bytes) -> int:
     """A 63-bit hash below zero; byte runs have keys from zero on."""
     return (xxhash.xxh3_64_intdigest(word) >> 1) - (1 << 63)
@@ -58,7 +70,7 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     keys, counts = (np.concatenate(c) for c in zip(*parts))
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     return keys[first], np.add.reduceat(counts, first)
 
 
@@ -82,22 +94,30 @@ class Tally:
             self.runs = [merged(self.runs)]
         self.size += sum(map(len, texts))
 
-    def rows(self, chunk: int) -> Iterator[pa.RecordBatch]:
+    def rows(self, chunk: int, buckets: int) -> pa.RecordBatch:
+        """One row a bucket; each key has its bucket in all chunks."""
         words = np.fromiter(map(word_key, self.words), np.int64, len(self.words))
         keys, counts = merged([*self.runs, (words, np.fromiter(self.words.values(), np.int64, len(self.words)))])
-        for i in range(0, len(keys), 100_000):
-            part = keys[i : i + 100_000]
-            yield _tally_batch(np.full(len(part), chunk), key=part, n=counts[i : i + 100_000])
-
-
-def _tally_batch(chunk, **columns) -> pa.RecordBatch:
-    types = {"key": pa.int64(), "n": pa.int64(), "doc_ids": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_()), "texts": pa.binary(), "size": pa.int64()}
+        bucket = keys % PRIME % buckets
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        return _tally_batch(
+            [chunk] * buckets, bucket=np.arange(buckets), keys=[packed(keys[p]) for p in parts], counts=[packed(counts[p].astype(float)) for p in parts]
+        )
+
+
+def _tally_batch(chunk: list[int], **columns) -> pa.RecordBatch:
+    types = {
+        "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary(),
+        "doc_ids": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_()), "texts": pa.binary(), "size": pa.int64(),
+    }
     arrays = [pa.array(columns[c], t) if c in columns else pa.nulls(len(chunk), t) for c, t in types.items()]
     return pa.RecordBatch.from_arrays([pa.array(chunk, pa.int64()), *arrays], ["chunk", *types])
 
 
-def _tallies(depth: int, chunk_bytes: int):
-    """``mapInArrow`` body: the texts in compressed runs, and what each chunk of them holds."""
+def _tallies(depth: int, chunk_bytes: int, buckets: int):
+    """``mapInArrow`` body: the texts in compressed slices, and what each chunk of them holds."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, tally = TaskContext.get().partitionId() << 24, Tally(depth)
@@ -110,17 +130,41 @@ def _tallies(depth: int, chunk_bytes: int):
                 first += len(run)
                 tally.add(texts, held_out)
                 joined = b"\n".join(texts)
-                packed = pa.compress(joined, "zstd", asbytes=True)
-                yield _tally_batch([chunk], doc_ids=[doc_ids], held_out=[held_out], texts=[packed], size=[len(joined)])
+                yield _tally_batch([chunk], doc_ids=[doc_ids], held_out=[held_out], texts=[pa.compress(joined, "zstd", asbytes=True)], size=[len(joined)])
                 if tally.size >= chunk_bytes:
-                    yield from tally.rows(chunk)
+                    yield tally.rows(chunk, buckets)
                     chunk, tally = chunk + 1, Tally(depth)
         if tally.size:
-            yield from tally.rows(chunk)
+            yield tally.rows(chunk, buckets)
 
     return read
 
 
+def _bucket_totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return merged([(unpacked(k.as_py()), unpacked(n.as_py(), float)) for k, n in zip(rows.column("keys"), rows.column("counts"))])
+
+
+def _different_runs(rows: pa.Table) -> pa.Table:
+    """The runs of one bucket, once each, and a last row without run: words and different words."""
+    keys, counts = _bucket_totals(rows)
+    words, runs = counts[keys < 0], keys >= 0
+    return pa.table(
+        {
+            "run": pa.array([*keys[runs].tolist(), None], pa.int64()),
+            "n": np.append(counts[runs], words.sum()).astype(np.int64),
+            "different": pa.array([None] * int(runs.sum()) + [int((words > 0).sum())], pa.int64()),
+        }
+    )
+
+
+def _values(rows: pa.Table, scores: pa.Table) -> pa.Table:
+    """For each chunk, the scores of its runs and the training counts of its words in one bucket."""
+    keys, values = _bucket_totals(rows)
+    values[np.searchsorted(keys, scores.column("run").to_numpy())] = scores.column("score").to_numpy()
+    found = [packed(values[np.searchsorted(keys, unpacked(k.as_py()))]) for k in rows.column("keys")]
+    return pa.table([rows.column("chunk"), rows.column("keys"), pa.array(found, pa.binary())], ["chunk", "keys", "found"])
+
+
 class Lookup:
     """Values of whole-number keys, found by hashing with open addressing."""
 
@@ -165,7 +209,8 @@ def _sum_up(depth: int):
     """Cogroup body: the texts of one chunk and the values of its runs and words."""
 
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        keys, found = values.column("key").to_numpy(), values.column("value").to_numpy()
+        keys = np.concatenate([unpacked(k.as_py()) for k in values.column("keys")])
+        found = np.concatenate([unpacked(v.as_py(), float) for v in values.column("found")])
         runs, words = Lookup(keys[keys >= 0], found[keys >= 0]), WordCounts(dict(zip(keys[keys < 0].tolist(), found[keys < 0].tolist())))
         parts = []
         for row in range(len(texts)):
@@ -198,19 +243,21 @@ def score_texts(docs: DataFrame, depth: int = 5, chunk_bytes: int = 64_000_000)
     Null and empty texts are an end alone; repeated rows are all counted and
     returned; without training rows each bit has a chance of one half.
     """
-    scratch = Scratch(docs.sparkSession, "language-model")
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "language-model")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    tally = scratch.store(docs.mapInArrow(_tallies(depth, chunk_bytes), TALLY), "tally")
-    found = tally.where(F.col("key").isNotNull()).select("chunk", "key", "n")
-    counts = scratch.store(found.groupBy("key").agg(F.sum("n").alias("n")), "counts")
-    words = counts.where("key < 0")
-    total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    runs = run_scores(counts.where("key >= 0").select(F.col("key").alias("run"), "n"), depth, scratch)
-    values = runs.select(F.col("run").alias("key"), F.col("score").alias("value")).unionByName(words.select("key", F.col("n").cast("double").alias("value")))
-    values = scratch.store(values, "values")
+    # Larger chunks repeat fewer runs, so small input partitions are put together.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = max(spark.sparkContext.defaultParallelism, -(-size // chunk_bytes))
+    tally = scratch.store(docs.coalesce(chunks).mapInArrow(_tallies(depth, chunk_bytes, chunks), TALLY), "tally")
+    found = tally.where(F.col("keys").isNotNull()).select("chunk", "bucket", "keys", "counts")
+    runs = scratch.store(found.groupBy("bucket").applyInArrow(_different_runs, "run long, n long, different long"), "runs")
+    total, different = runs.where("run is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
+    scores = run_scores(runs.where("run is not null").select("run", "n"), depth)
+    scores = scores.withColumn("part", (F.col("run") % PRIME % chunks).cast("int"))
+    values = found.groupBy("bucket").cogroup(scores.groupBy("part")).applyInArrow(_values, "chunk long, keys binary, found binary")
     texts = tally.where(F.col("texts").isNotNull()).select("chunk", "doc_ids", "held_out", "texts", "size")
-    valued = found.select(F.col("chunk").alias("part"), "key").join(values, "key")
-    summed = texts.groupBy("chunk").cogroup(valued.groupBy("part")).applyInArrow(_sum_up(depth), SCORES)
+    values = values.withColumnRenamed("chunk", "part")
+    summed = texts.groupBy("chunk").cogroup(values.groupBy("part")).applyInArrow(_sum_up(depth), SCORES)
     return summed.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("known_log") - F.col("n_tokens") * F.log10(F.lit(float(total + different + 1)))).alias("base_score"),
