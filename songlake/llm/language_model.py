@@ -79,7 +79,7 @@ class Tally:
 
     def __init__(self, depth: int):
         self.depth, self.size = depth, 0
-        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+        self.counted: list[tuple[np.ndarray, np.ndarray]] = []
         self.words: Counter[bytes] = Counter()
 
     def add(self, texts: list[bytes], held_out: list[bool]) -> None:
@@ -89,15 +89,21 @@ class Tally:
                 words = b"\n".join(group).split()
                 self.words.update(dict.fromkeys(words, 0) if held else words)
                 keys, counts = np.unique(byte_runs(group, self.depth), return_counts=True)
-                self.runs.append((keys, counts * (not held)))
-        if len(self.runs) > 8:
-            self.runs = [merged(self.runs)]
+                self.counted.append((keys, counts * (not held)))
+        if len(self.words) > 100_000:
+            self.counted.append(self._counted_words())
+        if len(self.counted) > 8:
+            self.counted = [merged(self.counted)]
         self.size += sum(map(len, texts))
 
+    def _counted_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words so far as keys, which take less room; they are counted on from nothing."""
+        words, self.words = self.words, Counter()
+        return np.fromiter(map(word_key, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words))
+
     def rows(self, chunk: int, buckets: int) -> pa.RecordBatch:
         """One row a bucket; each key has its bucket in all chunks."""
-        words = np.fromiter(map(word_key, self.words), np.int64, len(self.words))
-        keys, counts = merged([*self.runs, (words, np.fromiter(self.words.values(), np.int64, len(self.words)))])
+        keys, counts = merged([*self.counted, self._counted_words()])
         bucket = keys % PRIME % buckets
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -193,16 +199,21 @@ class Lookup:
         return self.values[place]
 
 
-class WordCounts(dict):
-    """Training count of each word, looked up by its key at first use."""
+class WordCounts:
+    """Training counts of words, from their keys; remembers up to ``limit`` words."""
 
-    def __init__(self, counts: dict[int, float]):
-        super().__init__()
-        self.counts = counts
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, limit: int = 200_000):
+        order = np.argsort(keys)
+        self.keys, self.counts, self.limit = keys[order], counts[order], limit
+        self.known: dict[bytes, float] = {}
 
-    def __missing__(self, word: bytes) -> float:
-        self[word] = n = self.counts[word_key(word)]
-        return n
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        if len(self.known) > self.limit:
+            self.known.clear()
+        new = set(words).difference(self.known)
+        places = np.searchsorted(self.keys, np.fromiter(map(word_key, new), np.int64, len(new)))
+        self.known.update(zip(new, self.counts[places].tolist()))
+        return np.fromiter(map(self.known.__getitem__, words), float, len(words))
 
 
 def _sum_up(depth: int):
@@ -211,7 +222,7 @@ def _sum_up(depth: int):
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
         keys = np.concatenate([unpacked(k.as_py()) for k in values.column("keys")])
         found = np.concatenate([unpacked(v.as_py(), float) for v in values.column("found")])
-        runs, words = Lookup(keys[keys >= 0], found[keys >= 0]), WordCounts(dict(zip(keys[keys < 0].tolist(), found[keys < 0].tolist())))
+        runs, words = Lookup(keys[keys >= 0], found[keys >= 0]), WordCounts(keys[keys < 0], found[keys < 0])
         parts = []
         for row in range(len(texts)):
             doc_ids, held_out, packed, size = (texts.column(c)[row] for c in ("doc_ids", "held_out", "texts", "size"))
@@ -219,7 +230,7 @@ def _sum_up(depth: int):
             lengths = np.array([len(d) for d in docs])
             scores = np.add.reduceat(runs[byte_runs(docs, depth)], np.append(0, np.cumsum(lengths)[:-1]))
             tokens = [d.count(b" ") + 1 for d in docs]
-            counts = np.fromiter(map(words.__getitem__, b"\n".join(docs).split()), float, sum(tokens))
+            counts = words(b"\n".join(docs).split())
             starts = np.append(0, np.cumsum(tokens)[:-1])
             columns = [
                 doc_ids.values, held_out.values, pa.array(tokens, pa.int64()),
