@@ -125,7 +125,7 @@ def _partition(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarra
     return tuple(np.concatenate(c) for c in zip(*columns)) if columns else (np.zeros(0, np.int64),) * 2
 
 
-def run_scores(runs: DataFrame, depth: int, task_runs: int = 500_000) -> DataFrame:
+def run_scores(runs: DataFrame, depth: int, task_runs: int = 150_000) -> DataFrame:
     """(run, score): log10 of the probability of each run's last byte.
 
     ``runs`` has one row per different run and ``n``, its count in the training
