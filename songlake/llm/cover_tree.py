@@ -23,7 +23,7 @@ class CoverTree:
     below 2**53.
     """
 
-    def __init__(self, vectors: np.ndarray, leaf: int = 256, fanout: int = 16):
+    def __init__(self, vectors: np.ndarray, leaf: int = 2048, fanout: int = 16):
         self.order = np.arange(len(vectors))
         squares = np.einsum("ij,ij->i", vectors, vectors)
         self.longest = float(squares.max(initial=0.0))

@@ -127,7 +127,8 @@ def _tallies(depth: int, chunk_bytes: int, buckets: int):
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, tally = TaskContext.get().partitionId() << 24, Tally(depth)
-        for batch in batches:
+        # A few rows at a time become Python objects.
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             first = 0
             for run in slices(batch.column("text").fill_null(b"").to_pylist()):
                 texts = [b" ".join([*t.lower().split(), END]) for t in run]
@@ -243,7 +244,7 @@ def _sum_up(depth: int):
     return score
 
 
-def score_texts(docs: DataFrame, depth: int = 5, chunk_bytes: int = 64_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, depth: int = 5, chunk_bytes: int = 32_000_000) -> DataFrame:
     """Log10 probability of every row's whole text, in lower case and single blanks.
 
     ``docs``: doc_id, text and held_out; the model learns from all rows that
