@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songlake import schema
 from songlake.operators import assemble, catalogue, manifest, similarity
-from songlake.session import read_table, scratch_path
+from songlake.session import read_table, scratch_path, spread
 from songlake.sinks import files, json_out, store
 from songlake.sources import containers
 
@@ -205,6 +206,45 @@ def container_json_per_file_job(
     return docs
 
 
+def container_json_resume_job(
+    spark: SparkSession, tree: str, force: bool = False, opener: containers.Opener | None = None, ext: str = ".json"
+) -> DataFrame:
+    """Convert the containers under ``tree`` that have no JSON document yet.
+
+    The plan comes from a listing of the tree: a container whose output file
+    exists is skipped, whatever that file holds, unless ``force`` is set.  Only
+    the others are opened.  A document is written under a temporary name and
+    then moved, so after a stop each output is complete or absent, and the
+    next run does just what is missing.  Returns one row per container:
+    path, output_path, status (``skipped``, ``converted`` or ``failed``),
+    n_songs, document and error; :func:`conversion_totals` sums them up.
+    """
+    work, root = scratch_path(spark, "container-resume"), files.qualified(spark, tree).rstrip("/")
+    listing = manifest.discover_files(spark, tree, ("",)).withColumn("path", F.expr(f"substring(path, {len(root) + 2})"))
+    listing.write.parquet(f"{work}/listing")
+    listing = spark.read.parquet(f"{work}/listing")
+    found = manifest.plan_outputs(manifest.container_inputs(listing), ext).select("path", "output_path")
+    # Stored before anything is written: the outputs of this run must not count as found.
+    manifest.pending_files(found, listing, force).write.parquet(f"{work}/pending")
+    pending = spark.read.parquet(f"{work}/pending")
+    contents = files.read_contents(spread(pending), root)
+    containers.decode_containers(contents, schema.profile_fields("analytics"), opener).write.parquet(f"{work}/ingested")
+    ingested = spark.read.parquet(f"{work}/ingested")
+    json_out.export_json_per_source(containers.ingested_songs(ingested), ext).write.parquet(f"{work}/documents")
+    docs = spark.read.parquet(f"{work}/documents")
+    json_out.write_documents_at(docs, root).write.parquet(f"{work}/written")
+    errors = containers.ingest_errors(ingested).withColumnRenamed("source_file", "path")
+    planned = pending.select("path", F.lit(True).alias("planned"))
+    rows = found.join(planned, "path", "left").join(docs, "output_path", "left").join(errors, "path", "left")
+    status = F.when(F.col("planned").isNull(), "skipped").when(F.col("document").isNotNull(), "converted").otherwise("failed")
+    return rows.select("path", "output_path", status.alias("status"), F.coalesce("n_songs", F.lit(0)).alias("n_songs"), "document", "error")
+
+
+def conversion_totals(rows: DataFrame) -> DataFrame:
+    """One row: containers found, skipped, converted and failed in a run."""
+    counts = [F.count_if(F.col("status") == s).alias(s) for s in ("skipped", "converted", "failed")]
+    return rows.agg(F.count(F.lit(1)).alias("found"), *counts)
+
 
 def run_similar_artist_lists(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct (name, id, similar list) of the catalogue, the id dropped."""

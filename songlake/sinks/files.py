@@ -21,6 +21,12 @@ def _hadoop(spark: SparkSession, path: str):
     return fs, p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the fully qualified URI that file listings report."""
+    fs, p = _hadoop(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _hadoop(spark, path)
     return bool(fs.exists(p))
@@ -117,3 +123,20 @@ def write_documents(batches: Iterator, root: str, path_col: str = "output_path",
             fs.move(tmp, target)
             sizes.append(len(data))
         yield pd.DataFrame({path_col: pdf[path_col], "bytes": pd.Series(sizes, dtype="int64")})
+
+
+def read_contents(files, root: str):
+    """(path, content) of the files named in ``files.path``, relative to ``root``.
+
+    Tasks open just these files, one at a time."""
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+
+    def read(batches: Iterator) -> Iterator:
+        fs, base = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                with fs.open_input_stream(f"{base.rstrip('/')}/{path}") as source:
+                    yield pa.RecordBatch.from_pydict({"path": [path], "content": pa.array([source.read()], pa.binary())})
+
+    return files.select("path").mapInArrow(read, "path string, content binary")
