@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songlake.llm.scratch import Scratch
 from songlake.session import read_table, spread
 
 HIT = "item_id long, score double, question_overlap double, answer_overlap double"
@@ -31,7 +32,10 @@ BLOCK = 32  # postings that share an upper bound
 RANGES = 32  # ranges of items with bounds of their own for whole passages
 SHINGLE = 5
 MARK = -2  # stands for text without letters or digits
-SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
+LEAST = 3  # shorter items are everyday phrases
+# Scripts written without blanks (Thai to Khmer, kana, Chinese characters): each character is a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[\u3002\uff01\uff1f])|\n+")
 
 
 def normal(word: str) -> str:
@@ -39,12 +43,17 @@ def normal(word: str) -> str:
     return "".join(filter(str.isalnum, word.lower()))
 
 
+def split_words(text: str) -> list[str]:
+    """Runs of non-blanks, or characters where a script has no blanks."""
+    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
+
+
 def question_and_answer(text: str) -> tuple[str, str]:
     """An item's last sentence is its answer; a single sentence is cut in two."""
     parts = [p for p in SENTENCE_END.split(text.strip()) if p]
     if len(parts) > 1:
         return " ".join(parts[:-1]), parts[-1]
-    words = text.split()
+    words = split_words(text)
     return " ".join(words[: (len(words) + 1) // 2]), " ".join(words[(len(words) + 1) // 2 :])
 
 
@@ -73,31 +82,60 @@ def shingles(ids: list[int]) -> set[tuple[int, ...]]:
     return set(zip(*[ids[k:] for k in range(width)])) if width else set()
 
 
+def item_words(text: str | None) -> list[list[str]]:
+    """The normal words of an item's question and answer; none for very short items.
+
+    An item shorter than a shingle is one part, to be found as a whole."""
+    halves = [[w for w in map(normal, split_words(part)) if w] for part in question_and_answer(text or "")]
+    length = len(halves[0]) + len(halves[1])
+    if length < LEAST:
+        return []
+    return halves if length >= SHINGLE else [halves[0] + halves[1]]
+
+
+def segments(words: list) -> list[list]:
+    """All words in parts of ``SEGMENT``; the last part reaches back to be as long as the others."""
+    starts = [*range(0, len(words) - SEGMENT, SEGMENT), max(0, len(words) - SEGMENT)]
+    return [words[i : i + SEGMENT] for i in starts]
+
+
+def count_segments(texts: list[str | None]) -> Counter[str]:
+    """Segments that hold each word; under "" all segments, under " " all their words."""
+    found: Counter[str] = Counter()
+    for text in texts:
+        for part in segments(sum(words, [])) if (words := item_words(text)) else []:
+            found.update({*part, ""})
+            found[" "] += len(part)
+    return found
+
+
 class ItemIndex:
-    """Inverted index of items with a score bound for each block of postings."""
+    """Inverted index of items with a score bound for each block of postings.
+
+    ``frequency`` is what ``count_segments`` gives for the items of all indexes,
+    if there are others than this one.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str]], frequency: dict[str, int] | None = None, k1: float = 1.2, b: float = 0.75):
+        frequency = frequency or count_segments([text for _, text in items])
+        count = frequency.get("", 0)
+        mean = frequency.get(" ", 0) / max(1, count)
         numbers: dict[str, int] = defaultdict(lambda: len(numbers))
-        self.items, self.parts, segments = [], [], []
+        self.items, self.parts, held = [], [], []
         for item_id, text in items:
-            halves = [[numbers[w] for w in map(normal, part.split()) if w] for part in question_and_answer(text or "")]
-            words = halves[0] + halves[1]
-            # Fewer words than a shingle turn up in clean documents as well.
-            if len(words) < SHINGLE:
+            parts = [[numbers[w] for w in part] for part in item_words(text)]
+            if not parts:
                 continue
-            for i in range(0, len(words), SEGMENT):
-                if i == 0 or len(words) - i >= SEGMENT // 2:
-                    segments.append((len(self.items), words[i : i + SEGMENT]))
+            held += [(len(self.items), words) for words in segments([w for part in parts for w in part])]
             self.items.append(item_id)
-            self.parts.append([shingles(h) for h in halves])
+            self.parts.append([shingles(part) for part in parts])
         self.terms = Terms(dict(numbers))
-        self.segment_item = [item for item, _ in segments]
-        mean = sum(len(w) for _, w in segments) / max(1, len(segments))
-        df = Counter(t for _, words in segments for t in set(words))
+        self.segment_item = [item for item, _ in held]
+        weight = {number: math.log(1 + (count - frequency[w] + 0.5) / (frequency[w] + 0.5)) for w, number in numbers.items()}
         postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        for number, (_, words) in enumerate(segments):
+        for number, (_, words) in enumerate(held):
             length = k1 * (1 - b + b * len(words) / mean)
-            own = {t: math.log(1 + (len(segments) - df[t] + 0.5) / (df[t] + 0.5)) * n * (k1 + 1) / (n + length) for t, n in Counter(words).items()}
+            own = {t: weight[t] * n * (k1 + 1) / (n + length) for t, n in Counter(words).items()}
             total = sum(own.values())
             for t, score in own.items():
                 postings[t].append((number, score / total))
@@ -108,7 +146,7 @@ class ItemIndex:
         # Highest score of each term in each range; the last row serves words of no item.
         self.reach = np.zeros((len(numbers) + 1, RANGES), np.float32)
         for t, docs in self.docs.items():
-            np.maximum.at(self.reach[t], np.array(docs) * RANGES // len(segments), self.scores[t])
+            np.maximum.at(self.reach[t], np.array(docs) * RANGES // len(held), self.scores[t])
 
     def retrieve(self, terms: set[int], threshold: float) -> list[tuple[int, float]]:
         """Segments that score ``threshold`` or more, by block-max WAND."""
@@ -171,7 +209,7 @@ class ItemIndex:
 
     def leaks(self, text: str, threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
         """Items in ``text``: (item_id, best score, question and answer overlap)."""
-        ids = np.fromiter(map(self.terms.__getitem__, text.split()), np.int32)
+        ids = np.fromiter(map(self.terms.__getitem__, split_words(text)), np.int32)
         ids = ids[ids != MARK]  # items have no lone marks either
         if not len(ids):
             return []
@@ -188,17 +226,34 @@ class ItemIndex:
         for item, score in sorted(best.items()):
             shares = [sum(s in here[len(s)] for s in part) / len(part) if part else 1.0 for part in self.parts[item]]
             if min(shares) >= overlap:
-                hits.append((self.items[item], score, *shares))
+                hits.append((self.items[item], score, shares[0], shares[-1]))
         return hits
 
 
+def _segment_counts(items: DataFrame) -> DataFrame:
+    """(word, n) of ``count_segments`` over all items."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = count_segments(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    return items.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def _indexes(items: DataFrame, part_items: int):
-    """Indexes of at most about ``part_items`` items each, one at a time."""
-    items = items.select(F.col("item_id").cast("long"), "text").distinct()
+    """Indexes of at most about ``part_items`` items each, one at a time.
+
+    All of them weigh words by the same counts over all items."""
+    scratch = Scratch(items.sparkSession, "benchmark-items")
+    items = scratch.store(items.select(F.col("item_id").cast("long"), "text").distinct(), "items")
+    counts = scratch.store(_segment_counts(items), "counts")
     parts = -(-items.count() // part_items)
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows]))
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        frequency = dict(counts.join(_segment_counts(chosen).select("word"), "word", "left_semi").collect())
+        rows = chosen.orderBy("item_id", "text").collect()
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], frequency))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.5, part_items: int = 50_000) -> DataFrame:
@@ -206,7 +261,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
 
     An index that is sent to all tasks holds about ``part_items`` items; more
     items are searched in several turns.  Null and empty texts hold and match
-    nothing, nor do items of fewer than five words.  Repeated documents give
+    nothing, nor do items of fewer than three words.  Repeated documents give
     repeated rows.
     """
     docs = spread(docs.select(F.col("doc_id").cast("long"), "text"))
