@@ -33,17 +33,23 @@ def common_pieces(docs: DataFrame, tokenizer_file: str, size: int, sample_docs:
     """Piece counts of the ``size`` commonest pre-tokens of a few documents.
 
     Which pre-tokens are in here only decides where they are counted, never
-    what is counted, so a look at ``sample_docs`` documents is enough.
+    what is counted, so a look at about ``sample_docs`` documents is enough.
+    Each task looks at its first ones, so no text is moved.
     """
+    share = -(-sample_docs // max(1, docs.rdd.getNumPartitions()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
+        left = share
         for batch in batches:
-            for text in batch.column("text"):
+            for text in batch.column("text").slice(0, left):
                 seen.update(encoder(tokenizer_file).pieces(text.as_py()))
+            left -= batch.num_rows
+            if left <= 0:
+                break
         yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
 
-    seen = docs.select("text").dropna().limit(sample_docs).mapInArrow(count, "piece string, n long")
+    seen = docs.select("text").dropna().mapInArrow(count, "piece string, n long")
     top = [r.piece for r in seen.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(size).collect()]
     enc = encoder(tokenizer_file)
     return {piece: len(ids) // enc.dtype.itemsize for piece, ids in zip(top, enc.encode_pieces(top))}
