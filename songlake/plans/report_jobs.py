@@ -84,24 +84,31 @@ def _written(report: DataFrame, write) -> DataFrame:
     return report
 
 
-def run_csv_reports(docs: DataFrame, out_dir: str, stamp: str | None = None) -> dict[str, str]:
+CSV_REPORTS = {"artist_song": artist_year_report, "artist_hotness": artist_hotness_report, "terms_count": term_presence_report}
+
+
+def song_reports_job(docs: DataFrame, out_dir: str, stamp: str | None = None) -> tuple[dict[str, str], DataFrame]:
     """The three CSV reports of one run, sharing one stamp.
 
     Files: ``artist_song_output_<stamp>.txt``,
-    ``artist_hotness_output_<stamp>.txt`` and ``terms_count_output_<stamp>.txt``.
+    ``artist_hotness_output_<stamp>.txt`` and ``terms_count_output_<stamp>.txt``;
+    unreadable documents go to ``<out_dir>/quarantine``.  Returns the files'
+    paths by report, and all their lines in one table, where the column
+    ``report`` names the report and columns of the others are NULL.
     """
     stamp = stamp or run_stamp()
-    parsed = _parsed_once(docs, out_dir)
-    songs = songs_from_docs(parsed)
-    written = {
-        name: write_report_csv(report(songs), out_dir, name, stamp, single_file=True)
-        for name, report in (
-            ("artist_song", artist_year_report),
-            ("artist_hotness", artist_hotness_report),
-            ("terms_count", term_presence_report),
-        )
-    }
-    return written
+    songs = songs_from_docs(_parsed_once(docs, out_dir))
+    paths, lines = {}, None
+    for name, report in CSV_REPORTS.items():
+        rows = _written(report(songs), lambda r: paths.update({name: write_report_csv(r, out_dir, name, stamp, single_file=True)}))
+        rows = rows.select(F.lit(name).alias("report"), "*")
+        lines = rows if lines is None else lines.unionByName(rows, allowMissingColumns=True)
+    return paths, lines
+
+
+def run_csv_reports(docs: DataFrame, out_dir: str, stamp: str | None = None) -> dict[str, str]:
+    """Write the three CSV reports and return their paths."""
+    return song_reports_job(docs, out_dir, stamp)[0]
 
 
 def artist_year_report_job(docs: DataFrame, out_dir: str, stamp: str | None = None) -> DataFrame:
@@ -176,6 +183,13 @@ def run_artist_year_report(spark: SparkSession, tables: str) -> DataFrame:
     return artist_year_report_job(_docs(spark, tables), scratch_path(spark, "artist-year-report"))
 
 
+def run_song_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """All three reports from the JSON documents, written under one stamp, as one table."""
+    lines = song_reports_job(_docs(spark, tables), scratch_path(spark, "song-reports"))[1]
+    columns = ("report", "year", "artist_name", "artist_term", "total_music", "avg_hottness", "avg_music_duration", "count")
+    return lines.select(*columns)
+
+
 def run_artist_hotness_report(spark: SparkSession, tables: str) -> DataFrame:
     """Mean hotness and duration per artist name from the JSON documents, written as CSV."""
     return artist_hotness_report_job(_docs(spark, tables), scratch_path(spark, "artist-hotness-report"))

@@ -34,16 +34,20 @@ _CSV_OPTIONS = {
 
 def _single_file(df: DataFrame, base: str, filename: str, writer, empty_text: str = "") -> str:
     spark = df.sparkSession
-    tmp = files.temp_sibling(base, "writing")
-    writer(df.coalesce(1).write.mode("errorifexists"), tmp)
-    parts = [n for n in files.list_names(spark, tmp) if n.startswith("part-")]
     target = f"{base.rstrip('/')}/{filename}"
-    if len(parts) == 1:
-        if not files.rename(spark, f"{tmp}/{parts[0]}", target):
-            raise OSError(f"could not move report to {target}")
-    else:  # an empty result writes no part file
-        files.write_text_file(spark, target, empty_text, overwrite=False)
-    files.remove_own_folder(spark, tmp)
+    if files.path_exists(spark, target):  # said before any work is done
+        raise FileExistsError(target)
+    tmp = files.temp_sibling(base, "writing")
+    try:
+        writer(df.coalesce(1).write.mode("errorifexists"), tmp)
+        parts = [n for n in files.list_names(spark, tmp) if n.startswith("part-")]
+        if len(parts) == 1:
+            if not files.rename(spark, f"{tmp}/{parts[0]}", target):
+                raise OSError(f"could not move report to {target}")
+        else:  # an empty result writes no part file
+            files.write_text_file(spark, target, empty_text, overwrite=False)
+    finally:
+        files.remove_own_folder(spark, tmp)
     return target
 
 

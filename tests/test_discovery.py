@@ -17,6 +17,8 @@ from songlake import schema
 from songlake.operators import manifest, sound, term_search
 from songlake.plans.discovery_jobs import beat_features_job
 from songlake.plans.entity_jobs import container_json_resume_job, conversion_totals
+from songlake.plans.report_jobs import song_reports_job
+from songlake.session import read_table
 from songlake.sources import containers
 from songlake.sources.hdf5 import Hdf5Error, hdf5_opener
 
@@ -236,3 +238,19 @@ def test_artists_by_terms_match_brute_force(spark, part_artists):
         assert [r[0] for r in rows_a] == list(range(1, len(want) + 1)) and len({r[1] for r in rows_a} - {a}) == len(want)
         assert np.allclose([r[2] for r in rows_a], want) and np.allclose([r[2] for r in rows_a], [alike(a, r[1]) for r in rows_a])
     assert not got
+
+
+def test_all_reports_share_a_stamp_and_one_table(spark, sf001, tmp_path):
+    out = str(tmp_path / "reports")
+    paths, lines = song_reports_job(read_table(spark, sf001, "song_docs"), out, "201101020304")
+    rows = lines.collect()
+    for name, path in paths.items():
+        assert path.endswith(f"/{name}_output_201101020304.txt")
+        stored = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+        mine = [r for r in rows if r.report == name]
+        assert stored.count() == len(mine) > 0
+        foreign = set(lines.columns) - {"report", *stored.columns}
+        assert foreign and all(r[c] is None for r in mine for c in foreign)
+    with pytest.raises(FileExistsError):
+        song_reports_job(read_table(spark, sf001, "song_docs"), out, "201101020304")
+    assert not [p for p in os.listdir(out) if "writing" in p]
