@@ -18,28 +18,34 @@ from songlake.session import cut_lineage
 # ------------------------------------------------------------- foreign ids
 
 
+def _artist_ids() -> list[Column]:
+    return [
+        foreign_id_text("musicbrainz_id").alias("artist_mbid"),
+        foreign_id_int("playme_id").alias("artist_playmeid"),
+        foreign_id_int("sevendigital_id").alias("artist_7digitalid"),
+    ]
+
+
 def artist_id_crosswalk(artists: DataFrame) -> DataFrame:
     """``(artist_id, artist_mbid, artist_playmeid, artist_7digitalid)``.
 
     Each value is the third ``:`` token of the foreign id; the prefix is not
     checked.  Missing gives '' for the mbid and -1 for the numeric ids.
     """
-    return artists.select(
-        "artist_id",
-        foreign_id_text("musicbrainz_id").alias("artist_mbid"),
-        foreign_id_int("playme_id").alias("artist_playmeid"),
-        foreign_id_int("sevendigital_id").alias("artist_7digitalid"),
-    )
+    return artists.select("artist_id", *_artist_ids())
+
+
+def _track_ids() -> list[Column]:
+    return [
+        foreign_id_int("foreign_id", space="7digital").alias("track_7digitalid"),
+        foreign_id_int("foreign_release_id", space="7digital").alias("release_7digitalid"),
+    ]
 
 
 def track_id_crosswalk(tracks: DataFrame) -> DataFrame:
     """``(track_id, track_7digitalid, release_7digitalid)``: the third token
     when the first is exactly ``7digital``, else -1."""
-    return tracks.select(
-        "track_id",
-        foreign_id_int("foreign_id", space="7digital").alias("track_7digitalid"),
-        foreign_id_int("foreign_release_id", space="7digital").alias("release_7digitalid"),
-    )
+    return tracks.select("track_id", *_track_ids())
 
 
 def _id_state(col: Column, numeric: bool, space: str | None) -> Column:
@@ -93,15 +99,18 @@ def foreign_id_quality(artists: DataFrame, tracks: DataFrame) -> DataFrame:
 # ------------------------------------------------------- entity flattening
 
 
-def artist_term_arrays(artists: DataFrame) -> DataFrame:
-    """Term records as three aligned arrays: names, frequencies, weights."""
+def _term_arrays() -> list[Column]:
     t = F.col("terms")
-    return artists.select(
-        "artist_id",
+    return [
         t.getField("name").alias("artist_terms"),
         t.getField("frequency").alias("artist_terms_freq"),
         t.getField("weight").alias("artist_terms_weight"),
-    )
+    ]
+
+
+def artist_term_arrays(artists: DataFrame) -> DataFrame:
+    """Term records as three aligned arrays: names, frequencies, weights."""
+    return artists.select("artist_id", *_term_arrays())
 
 
 SEGMENT_FIELDS = (
@@ -116,31 +125,30 @@ SEGMENT_FIELDS = (
 RHYTHM_GROUPS = ("sections", "beats", "bars", "tatums")
 
 
+def _segment_arrays() -> list[Column]:
+    return [F.col("segments").getField(src).alias(name) for name, src in SEGMENT_FIELDS]
+
+
 def segment_arrays(tracks: DataFrame) -> DataFrame:
     """Segment records as seven aligned arrays (pitches and timbre are 12-wide
     matrices)."""
-    s = F.col("segments")
-    return tracks.select("track_id", *[s.getField(src).alias(name) for name, src in SEGMENT_FIELDS])
+    return tracks.select("track_id", *_segment_arrays())
+
+
+def _rhythm_arrays() -> list[Column]:
+    return [F.col(g).getField(part).alias(f"{g}_{part}") for g in RHYTHM_GROUPS for part in ("start", "confidence")]
 
 
 def rhythm_arrays(tracks: DataFrame) -> DataFrame:
     """Sections, beats, bars and tatums as start and confidence arrays."""
-    cols = []
-    for g in RHYTHM_GROUPS:
-        cols += [F.col(g).getField("start").alias(f"{g}_start"), F.col(g).getField("confidence").alias(f"{g}_confidence")]
-    return tracks.select("track_id", *cols)
+    return tracks.select("track_id", *_rhythm_arrays())
 
 
 # ---------------------------------------------------------------- assembly
 
 
-def assemble_song_identity(tracks: DataFrame, song_info: DataFrame, artists: DataFrame) -> DataFrame:
-    """Follow track -> song -> artist and build identity and summary fields.
-
-    A track whose song or artist is unknown yields no row; repeated artist
-    rows do not repeat tracks (a semi join).  The track's artist name, title
-    and release win, '' when NULL.
-    """
+def _follow_songs(tracks: DataFrame, song_info: DataFrame) -> DataFrame:
+    """Identity and summary fields of every track whose song is known."""
     info = song_info.select(
         "song_id",
         "artist_id",
@@ -153,35 +161,40 @@ def assemble_song_identity(tracks: DataFrame, song_info: DataFrame, artists: Dat
         F.coalesce(F.col("audio_summary.danceability"), F.lit(0.0)).alias("danceability"),
         F.coalesce(F.col("audio_summary.energy"), F.lit(0.0)).alias("energy"),
     )
-    known = artists.select("artist_id")
-    return (
-        tracks.join(info, "song_id")
-        .join(known, "artist_id", "left_semi")
-        .select(
-            "track_id",
-            "song_id",
-            "artist_id",
-            F.coalesce(F.col("artist"), F.lit("")).alias("artist_name"),
-            F.coalesce(F.col("title"), F.lit("")).alias("title"),
-            F.coalesce(F.col("release"), F.lit("")).alias("release"),
-            "artist_familiarity",
-            "artist_hotttnesss",
-            "song_hotttnesss",
-            "artist_latitude",
-            "artist_longitude",
-            "artist_location",
-            "danceability",
-            "energy",
-            "duration",
-            "tempo",
-            "loudness",
-            "key",
-            "mode",
-            "time_signature",
-        )
+    return tracks.join(info, "song_id").select(
+        "track_id",
+        "song_id",
+        "artist_id",
+        F.coalesce(F.col("artist"), F.lit("")).alias("artist_name"),
+        F.coalesce(F.col("title"), F.lit("")).alias("title"),
+        F.coalesce(F.col("release"), F.lit("")).alias("release"),
+        "artist_familiarity",
+        "artist_hotttnesss",
+        "song_hotttnesss",
+        "artist_latitude",
+        "artist_longitude",
+        "artist_location",
+        "danceability",
+        "energy",
+        "duration",
+        "tempo",
+        "loudness",
+        "key",
+        "mode",
+        "time_signature",
     )
 
 
+def assemble_song_identity(tracks: DataFrame, song_info: DataFrame, artists: DataFrame) -> DataFrame:
+    """Follow track -> song -> artist and build identity and summary fields.
+
+    A track whose song or artist is unknown yields no row; repeated artist
+    rows do not repeat tracks (a semi join).  The track's artist name, title
+    and release win, '' when NULL.
+    """
+    return _follow_songs(tracks, song_info).join(artists.select("artist_id"), "artist_id", "left_semi")
+
+
 def one_row_per_artist(artists: DataFrame) -> DataFrame:
     """Artists fetched more than once keep one row per id (the greatest
     record, so the choice is deterministic)."""
@@ -193,30 +206,44 @@ def one_row_per_artist(artists: DataFrame) -> DataFrame:
     )
 
 
-def assemble_songs(tracks: DataFrame, song_info: DataFrame, artists: DataFrame) -> DataFrame:
+def assemble_songs(
+    tracks: DataFrame,
+    song_info: DataFrame,
+    artists: DataFrame,
+    releases: DataFrame | None = None,
+    tags: DataFrame | None = None,
+) -> DataFrame:
     """Full song rows from the three entity tables: identity and summary
-    fields, foreign ids, term, segment and rhythm arrays."""
-    artists1 = one_row_per_artist(artists)
-    identity = assemble_song_identity(tracks, song_info, artists1)
-    artist_part = artist_id_crosswalk(artists1).join(artist_term_arrays(artists1), "artist_id").join(
-        artists1.select("artist_id", F.col("similar").getField("id").alias("similar_artists")), "artist_id"
-    )
-    track_part = (
-        tracks.select(
-            "track_id",
-            "audio_md5",
-            "analysis_sample_rate",
-            "end_of_fade_in",
-            "key_confidence",
-            "mode_confidence",
-            "start_of_fade_out",
-            "time_signature_confidence",
-        )
-        .join(track_id_crosswalk(tracks), "track_id")
-        .join(segment_arrays(tracks), "track_id")
-        .join(rhythm_arrays(tracks), "track_id")
+    fields, foreign ids, term, segment and rhythm arrays.
+
+    ``releases`` adds the year and ``tags`` the artist's tags (see
+    :func:`enrich_year` and :func:`enrich_artist_tags`).  Everything is looked
+    up for rows without arrays; the wide analysis of a track moves only once,
+    in the last join.
+    """
+    # Stored, so that the joins can split an artist with a large share of the tracks.
+    artists = cut_lineage(one_row_per_artist(artists))
+    songs = _follow_songs(tracks, song_info).join(artists.select("artist_id", *_artist_ids()), "artist_id")
+    if releases is not None:
+        songs = enrich_year(songs, releases)
+    if tags is not None:
+        songs = enrich_artist_tags(songs, tags)
+    similar = F.col("similar").getField("id").alias("similar_artists")
+    songs = songs.join(artists.select("artist_id", *_term_arrays(), similar), "artist_id")
+    analysis = tracks.select(
+        "track_id",
+        "audio_md5",
+        "analysis_sample_rate",
+        "end_of_fade_in",
+        "key_confidence",
+        "mode_confidence",
+        "start_of_fade_out",
+        "time_signature_confidence",
+        *_track_ids(),
+        *_segment_arrays(),
+        *_rhythm_arrays(),
     )
-    return identity.join(artist_part, "artist_id").join(track_part, "track_id")
+    return analysis.join(songs, "track_id")
 
 
 # ----------------------------------------------------------------- lookups

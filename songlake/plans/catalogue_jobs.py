@@ -73,7 +73,7 @@ def run_catalogue_upsert(spark: SparkSession, tables: str) -> DataFrame:
     published state."""
     songs = _songs(spark, tables)
     base, batch = catalogue.split_reanalysis(songs)
-    table = store.VersionedTable(spark, scratch_path(spark, "catalogue"))
+    table = store.BucketedTable(spark, scratch_path(spark, "catalogue"), buckets=16)
     table.commit(base)
     store.upsert_catalogue(table, batch)
     return table.read()

@@ -104,13 +104,11 @@ def song_assembly_job(
     missing, so the job can be repeated safely.  Returns the stored table.
     """
     spark = tracks.sparkSession
-    built = assemble.assemble_songs(tracks, song_info, artists)
-    built = assemble.enrich_year(built.drop("year"), releases)
-    built = assemble.enrich_artist_tags(built, tags)
-    built = catalogue.conform_songs(built, profile="full")
     if files.path_exists(spark, target):
         done = spark.read.parquet(target).select("track_id")
-        built = built.join(done, "track_id", "left_anti")
+        tracks = tracks.join(done, "track_id", "left_anti")
+    built = assemble.assemble_songs(tracks, song_info, artists, releases, tags)
+    built = catalogue.conform_songs(built, profile="full")
     built.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 

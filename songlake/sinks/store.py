@@ -4,14 +4,19 @@ Compaction rewrites songs from many small containers as one Parquet
 dataset.  The versioned catalogue keeps each state of the catalogue in its
 own folder and publishes a state by creating one small commit file, which is
 atomic; readers follow the newest commit.  A merge that stops half way
-leaves no commit, so readers keep seeing the previous state.
+leaves no commit, so readers keep seeing the previous state.  A bucketed table
+works alike, but a merge rewrites only the buckets that its batch falls into.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from songlake import schema
 from songlake.operators.catalogue import song_positions
@@ -61,24 +66,101 @@ class VersionedTable:
         versions = self._commits()
         return versions[-1] if versions else None
 
-    def current_path(self) -> str:
+    def _committed(self) -> str:
         v = self.current_version()
         if v is None:
             raise FileNotFoundError(f"no committed state in {self.root}")
-        folder = files.read_text_file(self.spark, f"{self.root}/_commits/{v:08d}").strip()
-        return f"{self.root}/{folder}"
+        return files.read_text_file(self.spark, f"{self.root}/_commits/{v:08d}").strip()
+
+    def _publish(self, v: int, text: str) -> int:
+        files.make_dirs(self.spark, f"{self.root}/_commits")
+        files.publish_text_file(self.spark, f"{self.root}/_commits/{v:08d}", text)
+        return v
+
+    def _next(self) -> tuple[int, str]:
+        v = (self.current_version() or 0) + 1
+        return v, f"v-{v:08d}-{uuid.uuid4().hex[:12]}"
+
+    def current_path(self) -> str:
+        return f"{self.root}/{self._committed()}"
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.current_path())
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next state and publish it."""
-        v = (self.current_version() or 0) + 1
-        folder = f"v-{v:08d}-{uuid.uuid4().hex[:12]}"
+        v, folder = self._next()
         df.write.parquet(f"{self.root}/{folder}")
-        files.make_dirs(self.spark, f"{self.root}/_commits")
-        files.publish_text_file(self.spark, f"{self.root}/_commits/{v:08d}", folder)
-        return v
+        return self._publish(v, folder)
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Publish ``combine(stored rows, batch)`` as the next state."""
+        return self.commit(combine(self.read(), batch))
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table cut into buckets by the hash of a key column.
+
+    Each bucket lies in a folder of its own, and a commit names the current
+    folder of every bucket.  A merge reads and rewrites only the buckets that
+    hold keys of its batch; the new state shares the folders of all others
+    with the old one.  Choose ``buckets`` so that one bucket is a few files;
+    the first commit fixes it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "track_id", buckets: int = 64):
+        super().__init__(spark, root)
+        self.key, self.buckets = key, buckets
+        if self.current_version() is not None:
+            state = self._state()
+            self.key, self.buckets = state["key"], state["buckets"]
+
+    def _state(self) -> dict:
+        return json.loads(self._committed())
+
+    def bucket(self) -> Column:
+        """The bucket of a row; a null key has one too."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold keys of ``rows``: at most ``buckets`` numbers."""
+        return sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
+
+    def current_path(self) -> str:
+        raise NotImplementedError("a bucketed table has one folder for each bucket")
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows, of the given buckets only if there are any given."""
+        state = self._state()
+        wanted = state["folders"] if buckets is None else {b: f for b in map(str, buckets) if (f := state["folders"].get(b))}
+        columns = T.StructType.fromJson(state["schema"])
+        if not wanted:
+            return self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(*[f"{self.root}/{folder}" for folder in wanted.values()])
+
+    def commit(self, df: DataFrame) -> int:
+        return self._replace(df, {})
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Publish ``combine(stored rows, batch)`` for the batch's buckets.
+
+        ``stored rows`` are all rows of those buckets, and the result must stay
+        within them.  A batch without rows publishes nothing.
+        """
+        touched = self.buckets_of(batch)
+        if not touched:
+            return self.current_version()
+        kept = {b: f for b, f in self._state()["folders"].items() if int(b) not in touched}
+        return self._replace(combine(self.read(touched), batch), kept)
+
+    def _replace(self, df: DataFrame, kept: dict[str, str]) -> int:
+        v, folder = self._next()
+        rows = df.withColumn("_bucket", self.bucket()).hint("rebalance", F.col("_bucket"))
+        rows.write.partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+        written = [n for n in files.list_names(self.spark, f"{self.root}/{folder}") if n.startswith("_bucket=")]
+        folders = kept | {n.split("=")[1]: f"{folder}/{n}" for n in written}
+        state = {"key": self.key, "buckets": self.buckets, "schema": df.schema.jsonValue(), "folders": folders}
+        return self._publish(v, json.dumps(state))
 
 
 def upsert_catalogue(table: VersionedTable, batch: DataFrame) -> int:
@@ -86,9 +168,10 @@ def upsert_catalogue(table: VersionedTable, batch: DataFrame) -> int:
     winning; publishes the merged state as a new version."""
     from songlake.operators.catalogue import upsert_songs
 
-    current = table.read()
-    merged = upsert_songs(current, batch.select(*current.columns))
-    return table.commit(merged.select(*current.columns))
+    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return upsert_songs(stored, rows.select(*stored.columns)).select(*stored.columns)
+
+    return table.merge(batch, combine)
 
 
 def write_catalogue(df: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import re
+
+import pyarrow.parquet as pq
+
 from songlake.operators import assemble
 
 TRACK = (
@@ -90,3 +95,55 @@ def test_tags_top_twenty_by_count_then_tag(spark):
     assert counts == sorted(counts, reverse=True)
     assert names[1:7] == ["t04", "t09", "t14", "t19", "t24", "t29"]
     assert got["T2"] == ([], []) and got["T3"] == ([], [])
+
+
+def test_every_field_equals_a_plain_build(spark, sf001):
+    """Each assembled song against a plain-Python one from the same entities."""
+
+    def plain(name):
+        return pq.read_table(os.path.join(sf001, f"{name}.parquet")).to_pylist()
+
+    def token(text, space=None):
+        parts = (text or "").split(":")
+        return parts[2] if len(parts) > 2 and space in (None, parts[0]) else ""
+
+    def number(text, space=None):
+        found = re.fullmatch(r"[+-]?[0-9]+", token(text, space))
+        return int(found[0]) if found and abs(int(found[0])) < 2**31 else -1
+
+    info = {s["song_id"]: s for s in plain("song_info")}
+    records = {}
+    for artist in plain("artists"):
+        records.setdefault(artist["artist_id"], []).append(artist)
+    want = {}
+    for t in plain("tracks"):
+        song = info.get(t["song_id"])
+        if song is None or song["artist_id"] not in records:
+            continue
+        place, summary = song["artist_location"] or {}, song["audio_summary"] or {}
+        row = {c: t[c] for c in (
+            "song_id", "audio_md5", "analysis_sample_rate", "duration", "end_of_fade_in", "key", "key_confidence", "loudness",
+            "mode", "mode_confidence", "start_of_fade_out", "tempo", "time_signature", "time_signature_confidence",
+        )}
+        row |= {c: song[c] for c in ("artist_id", "artist_familiarity", "artist_hotttnesss", "song_hotttnesss")}
+        row |= {"artist_latitude": place.get("latitude"), "artist_longitude": place.get("longitude"), "artist_location": place.get("location") or ""}
+        row |= {c: summary.get(c) or 0.0 for c in ("danceability", "energy")}
+        row |= {"artist_name": t["artist"] or "", "title": t["title"] or "", "release": t["release"] or ""}
+        row |= {"track_7digitalid": number(t["foreign_id"], "7digital"), "release_7digitalid": number(t["foreign_release_id"], "7digital")}
+        row |= {name: [s[part] for s in t["segments"]] for name, part in assemble.SEGMENT_FIELDS}
+        row |= {f"{g}_{part}": [e[part] for e in t[g]] for g in assemble.RHYTHM_GROUPS for part in ("start", "confidence")}
+        # An artist may have been fetched with different records; one of them counts, whole.
+        want[t["track_id"]] = [
+            row | {
+                "artist_mbid": token(a["musicbrainz_id"]), "artist_playmeid": number(a["playme_id"]), "artist_7digitalid": number(a["sevendigital_id"]),
+                "similar_artists": [s["id"] for s in a["similar"]], "artist_terms": [x["name"] for x in a["terms"]],
+                "artist_terms_freq": [x["frequency"] for x in a["terms"]], "artist_terms_weight": [x["weight"] for x in a["terms"]],
+            }
+            for a in records[song["artist_id"]]
+        ]
+    tables = [spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in ("tracks", "song_info", "artists")]
+    got = {r["track_id"]: r.asDict(recursive=True) for r in assemble.assemble_songs(*tables).collect()}
+    assert set(got) == set(want)
+    for track, row in got.items():
+        del row["track_id"]
+        assert repr(sorted(row.items())) in [repr(sorted(w.items())) for w in want[track]]
