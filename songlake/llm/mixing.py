@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from songlake.llm.scratch import Scratch
+from songlake.llm.scratch import Scratch, packed, unpacked
 from songlake.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -102,13 +102,13 @@ def mix_documents(docs: DataFrame, weights: list[int]) -> DataFrame:
 
     Documents without words carry no weight and go with their hash.  Rows that
     are equal in doc_id and text are taken alike.  An empty table stays empty.
-    Columns may have any names that do not start with an underscore.
+    Columns may have any names.
     """
     scratch = Scratch(docs.sparkSession, "mix")
-    rows = sized(docs)
+    rows = sized(packed(docs, "doc_id", "source"))
     plan = mix_plan(scratch.store(rows.select("source", "_words", "_hash"), "sizes"), scratch, weights)
     taken = with_copies(rows, plan).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    return unpacked(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))), docs.columns)
 
 
 def run_source_mix(spark, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from songlake.llm.scratch import Scratch, packed, unpacked
 from songlake.session import read_table, spread
@@ -179,9 +180,10 @@ def judge_quality(docs: DataFrame, keep_text: bool = False, cutoff: float = 8.0,
     """
     scratch = Scratch(docs.sparkSession, "quality")
     docs = spread(packed(docs, "lang", "source"))
-    fields = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema.fields if keep_text or f.name != "text"]
+    fields = [f for f in docs.schema.fields if keep_text or f.name != "text"]
+    figures = [T.StructField(name, T.LongType()) for name in COUNTS]
     failed = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
-    counted = docs.mapInArrow(_counter(keep_text), ", ".join([*fields, *[f"{name} long" for name in COUNTS]]))
+    counted = docs.mapInArrow(_counter(keep_text), T.StructType([*fields, *figures]))
     rows = scratch.store(counted.withColumn("base_failed", F.expr(failed)), "counts")
     vector = [f"{sql} AS {name}" for name, sql, _ in FEATURES]
     vector.append(f"n_words / (n_words + {HALF_WEIGHT_WORDS}) AS weight")

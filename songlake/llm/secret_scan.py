@@ -29,7 +29,8 @@ KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 BEFORE, INSIDE, AFTER = 24, 40, 8
 WINDOW = BEFORE + INSIDE + AFTER
 Span = tuple[int, int, str]
@@ -47,6 +48,16 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text)]
 
 
+def outside(run: tuple[int, int], sure: list[Span]) -> list[tuple[int, int]]:
+    """The parts of a candidate between sure matches that are long enough for a key."""
+    parts, at = [], run[0]
+    for start, end, _ in sure:
+        if start < run[1] and at < end:
+            parts.append((at, start))
+            at = end
+    return [(a, b) for a, b in (*parts, (at, run[1])) if b - a >= SHORTEST]
+
+
 def pieces(start: int, end: int) -> list[tuple[int, int]]:
     """Parts of a candidate that the network can see at once.
 
@@ -123,8 +134,8 @@ def scan(texts: list[str], model: Model | None) -> list[list[Span]]:
         return spans
     places, windows = [], []
     for i, text in enumerate(texts):
-        for start, end in candidates(text):
-            if not any(a < end and start < b for a, b, _ in spans[i]):
+        for run in candidates(text):
+            for start, end in outside(run, spans[i]):
                 for piece in pieces(start, end):
                     places.append((i, start, end))
                     windows.append(window(text, *piece))
