@@ -39,9 +39,10 @@ def text_key() -> Column:
 def duplicate_classes(docs: DataFrame, scratch: Scratch, threshold: float = 0.8) -> DataFrame:
     """(node, class) of the text keys that are linked to another text.
 
-    Equal texts need no comparison, so one of each stands for all.
+    Equal texts need no comparison, so one of each stands for all.  Texts are
+    signed where they lie; only their keys and sets move.
     """
-    texts = docs.select(text_key().alias("node"), "text").dropDuplicates(["node"])
+    texts = docs.select(text_key().alias("node"), "text")
     sets = scratch.store(texts.mapInArrow(sign, "node long, elements array<int>, buckets array<long>"), "sets")
     classes = scratch.store(similar_classes(sets, scratch, threshold), "classes")
     scratch.drop("sets")

@@ -5,22 +5,23 @@ Instead each bucket names a leader, the member that meets most others, and all
 members are compared with it alone; those that it matches are linked through
 it.  Jaccard distance obeys the triangle inequality, so a matched member that
 is close to the leader cannot match one that is far from it, and most buckets
-are settled at once.  Where a doubt is left, the classes with the fewest
-members in the bucket send leaders of their own, which are compared with all
-members of other classes.  Such rounds go on as long as they join any classes.
-Members that are still undecided then are joined on their rarest elements,
-which finds every match that is left.
+are settled at once.  Where a doubt is left, each member outside the bucket's
+largest class tries a few members of that class.  Such rounds go on as long as
+they link a good share of those that try.  Members that are still undecided
+then are joined on their rarest elements, which finds every match that is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songlake.llm.scratch import Scratch
 
-# Leaders of a bucket from the second round on.
-LATER_LEADERS = 8
+# Members that an undecided one tries in a round, and the share of them that
+# must be linked for another round.
+TRIES = 4
+WORTH_A_ROUND = 0.1
 
 
 def components(links: DataFrame, scratch: Scratch, tag: str) -> DataFrame:
@@ -44,6 +45,19 @@ def components(links: DataFrame, scratch: Scratch, tag: str) -> DataFrame:
             return labels
 
 
+def merge_classes(labels: DataFrame, links: DataFrame, scratch: Scratch, tag: str) -> DataFrame:
+    """``labels`` (node, class) after the classes that ``links`` (a, b) connect are joined."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = labels.join(ends, "node", "full").select("node", F.coalesce("class", "node").alias("class"))
+    nodes = scratch.store(nodes, f"{tag}-nodes")
+    of_a, of_b = (nodes.select(F.col("node").alias(x), F.col("class").alias(f"of_{x}")) for x in "ab")
+    between = links.join(of_a, "a").join(of_b, "b").where("of_a != of_b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+    joined = components(between, scratch, tag).select(F.col("node").alias("class"), F.col("class").alias("least"))
+    merged = scratch.store(nodes.join(joined, "class", "left").select("node", F.coalesce("least", "class").alias("class")), f"{tag}-merged")
+    scratch.drop(f"{tag}-nodes")
+    return merged
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Stored (node, leader, distance) of the given pairs."""
     pairs = scratch.store(pairs.select("node", "leader").distinct(), f"{name}-pairs")
@@ -95,56 +109,57 @@ def _rare_matches(members: DataFrame, sets: DataFrame, scratch: Scratch, thresho
     return a.where(short).join(b, fits).select(F.col("a.node").alias("node"), F.col("b.node").alias("leader"))
 
 
-def similar_classes(sets: DataFrame, scratch: Scratch, threshold: float = 0.8) -> DataFrame:
+def similar_classes(signed: DataFrame, scratch: Scratch, threshold: float = 0.8) -> DataFrame:
     """(node, class) of all nodes that a chain of matches connects to another.
 
-    ``sets`` is a stored table: node, elements (distinct integers) and buckets.
-    Two nodes match if they share a bucket and their sets' Jaccard similarity
-    is ``threshold`` or more.
+    ``signed`` is a stored table: node, elements (distinct integers) and
+    buckets; repeated rows of a node are equal and count once.  Two nodes match
+    if they share a bucket and their sets' Jaccard similarity is ``threshold``
+    or more.
     """
     far = 1 - threshold + 1e-9
-    labels = scratch.spark.createDataFrame([], "node long, class long")
-    spread_out = sets.select("node", F.explode("buckets").alias("bucket"))
+    spread_out = signed.select("node", "buckets").dropDuplicates(["node"]).select("node", F.explode("buckets").alias("bucket"))
+    spread_out = scratch.store(spread_out, "places")
     shared = scratch.store(spread_out.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     met = scratch.store(spread_out.join(shared, "bucket"), "met")
+    scratch.drop("places")
     meets = scratch.store(met.groupBy("node").agg(F.sum("n").alias("meets")), "meets")
     # Only sets that share a bucket are ever compared.
-    sets = sets.join(meets, "node", "left_semi").select("node", "elements")
+    sets = signed.select("node", "elements").join(meets, "node", "left_semi").dropDuplicates(["node"])
+    sets = scratch.store(sets, "compared")
     leaders = met.join(meets, "node").groupBy("bucket").agg(F.max_by("node", F.struct("meets", "node")).alias("leader"))
     led = scratch.store(met.join(scratch.store(leaders, "leaders"), "bucket").where("node != leader").select("bucket", "node", "leader"), "led")
     checked = _compare(led, sets, scratch, "checked-0")
-    links = checked.where(F.col("distance") <= far).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    if not links.take(1):
-        links = None
-    else:
-        labels = components(links, scratch, "classes-0")
+
+    def matches(checked: DataFrame) -> DataFrame:
+        return checked.where(F.col("distance") <= far).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+
+    labels = components(matches(checked), scratch, "classes-0")
     away = scratch.store(led.join(checked, ["node", "leader"]).select("bucket", "node", "distance"), "away")
     doubts = away.groupBy("bucket").agg(F.min(F.when(F.col("distance") > far, F.col("distance"))).alias("nearest")).where("nearest IS NOT NULL")
     left = away.join(scratch.store(doubts, "doubts"), "bucket").where(F.col("distance") >= F.col("nearest") - far)
     members = scratch.store(_undecided(left.select("bucket", "node"), labels), "members-0")
-    scratch.drop("shared", "met", "leaders", "led", "away", "doubts")
-    turn = 0
-    while members.take(1):
+    scratch.drop("shared", "met", "meets", "leaders", "led", "away", "doubts", "checked-0")
+    turn, going = 0, True
+    while going and members.take(1):
         turn += 1
-        draw = F.xxhash64("node", "bucket")  # each bucket sends other members of a class
+        draw = F.xxhash64("node", "bucket", F.lit(turn))  # each bucket draws other members
         crowds = members.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.min_by("node", draw).alias("leader"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("n", F.xxhash64("leader", "bucket")))
-        leaders = crowds.withColumn("place", place).where(F.col("place") <= LATER_LEADERS)
-        leaders = scratch.store(leaders.select("bucket", "leader", F.col("class").alias("led_by")), f"leaders-{turn}")
-        checked = _compare(members.join(leaders, "bucket").where(F.col("class") != F.col("led_by")), sets, scratch, f"checked-{turn}")
-        new = checked.where(F.col("distance") <= far).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        joined = bool(new.take(1))
-        if joined:
-            links = new if links is None else links.unionByName(new)
-            labels = components(links, scratch, f"classes-{turn}")
-        rest = members.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
-        members = scratch.store(_undecided(rest.select("bucket", "node"), labels), f"members-{turn}")
-        scratch.drop(f"members-{turn - 1}", f"leaders-{turn}")
-        if not joined and members.take(1):
-            checked = _compare(_rare_matches(members, sets, scratch, threshold), sets, scratch, "checked-rest")
-            scratch.drop("rest", "rest-elements", "rest-counts", "rest-first")
-            new = checked.where(F.col("distance") <= far).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-            if new.take(1):
-                labels = components(new if links is None else links.unionByName(new), scratch, "classes-rest")
-            break
+        largest = crowds.groupBy("bucket").agg(F.max(F.struct("n", "class", "leader")).alias("top"))
+        largest = scratch.store(largest.select("bucket", "top.class", "top.leader").withColumnRenamed("class", "led_by"), f"leaders-{turn}")
+        outside = members.join(largest, "bucket").where(F.col("class") != F.col("led_by"))
+        tries = outside.groupBy("node", F.pmod("bucket", F.lit(TRIES)).alias("turn")).agg(F.min_by("leader", draw).alias("leader"))
+        checked = _compare(tries, sets, scratch, f"checked-{turn}")
+        tried, linked = checked.agg(F.count_distinct("node"), F.count_distinct(F.when(F.col("distance") <= far, F.col("node")))).first()
+        going = linked > WORTH_A_ROUND * tried
+        if linked:
+            labels = merge_classes(labels, matches(checked), scratch, f"classes-{turn}")
+            members = scratch.store(_undecided(members.select("bucket", "node"), labels), f"members-{turn}")
+        scratch.drop(f"leaders-{turn}", f"checked-{turn}")
+    if members.take(1):
+        checked = _compare(_rare_matches(members, sets, scratch, threshold), sets, scratch, "checked-rest")
+        scratch.drop("rest", "rest-elements", "rest-counts", "rest-first")
+        if checked.where(F.col("distance") <= far).take(1):
+            labels = merge_classes(labels, matches(checked), scratch, "classes-rest")
+    scratch.drop("compared")
     return labels
