@@ -210,6 +210,36 @@ def test_sound_neighbours_of_few_tracks(spark):
     assert sound.similar_songs_by_sound(tracks.where("false")).count() == 0
 
 
+def test_covers_are_found_in_any_key_and_tempo(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(300):
+        beats, segments = (np.sort(rng.uniform(0, 60, rng.integers(1, 90))) for _ in range(2))
+        pitches = rng.random((len(segments), 12))
+        rows.append((f"a#{i}\n.h5", i % 3, 60.0, beats.tolist(), segments.tolist(), pitches.tolist()))
+        if i % 2:  # the same song, higher and slower
+            speed = float(rng.uniform(0.5, 2))
+            turned = np.roll(pitches, rng.integers(12), axis=1)
+            rows.append((f"b{i}", 0, 60 * speed, (beats * speed).tolist(), (segments * speed).tolist(), turned.tolist()))
+    rows += [rows[0], ("no beats", 0, 5.0, [], [1.0], [[1.0] * 12]), ("no segments", 0, 5.0, [1.0], None, None)]
+    rows += [("odd", 0, None, [3.0, 1.0, math.nan], [9.0], [[math.nan] * 12])]
+    kinds = "duration double, beats_start array<double>, segments_start array<double>, segments_pitches array<array<double>>"
+    songs = spark.createDataFrame(rows, f"source_file string, song_idx int, {kinds}")
+    for cell_rows in (2_000, 10):
+        got = defaultdict(dict)
+        for r in sound.cover_song_candidates(songs, cell_rows=cell_rows).collect():
+            assert (r.source_file, r.song_idx) != (r.version_file, r.version_idx) and r.distance >= 0
+            got[r.source_file, r.song_idx][r.rank] = (r.version_file, r.version_idx, r.distance)
+        assert got.keys() == {(r[0], r[1]) for r in rows if r[3] and r[4]}
+        for found in got.values():
+            assert sorted(found) == list(range(1, 11)) and len({f[:2] for f in found.values()}) == 10
+            assert [found[k][2] for k in sorted(found)] == sorted(f[2] for f in found.values())
+        for i in range(1, 300, 2):
+            assert got[f"b{i}", 0][1][:2] == (f"a#{i}\n.h5", i % 3) and got[f"b{i}", 0][1][2] < 1e-6
+            assert got[f"a#{i}\n.h5", i % 3][1][0] == f"b{i}"
+    assert sound.cover_song_candidates(songs.where("false")).count() == 0
+
+
 @pytest.mark.parametrize("part_artists", [100, 10_000])
 def test_artists_by_terms_match_brute_force(spark, part_artists):
     rng = random.Random(6)
