@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from songlake import schema
-from songlake.operators import manifest, sound, term_search
+from songlake.operators import manifest, sound, term_learning, term_search
 from songlake.plans.discovery_jobs import beat_features_job
 from songlake.plans.entity_jobs import container_json_resume_job, conversion_totals
 from songlake.plans.report_jobs import song_reports_job
@@ -270,6 +270,45 @@ def test_artists_by_terms_match_brute_force(spark, part_artists):
     assert not got
 
 
+def test_missing_terms_match_plain_sums(spark):
+    rng = random.Random(9)
+    styles = [[f"style {s} term {i}" for i in range(6)] for s in range(4)]
+    rows, tags = [], []
+    for i in range(600):
+        style = i % 4
+        held = rng.sample(styles[style], 4) + ["everywhere"] if i % 5 else rng.choice([None, []])
+        near = [f"a{rng.randrange(150) * 4 + style}" for _ in range(rng.randint(0, 6))]
+        rows.append((f"a{i}", f"musicbrainz:artist:m{i}" if i % 3 else None, [(n,) for n in near], held and [(t, 1.0, 1.0) for t in held]))
+        tags.append((f"m{i}", rng.choice([f"Tag {style}", f"tag {style} ", "", None]), 1))
+    rows += [rows[0], rows[1], ("alone", "", None, None), (None, None, None, [("nobody", 1.0, 1.0)]), ("odd", None, [(None,)], [(None, 1.0, 1.0)])]
+    artists = spark.createDataFrame(rows, "artist_id string, musicbrainz_id string, similar array<struct<id:string>>, terms array<struct<name:string,frequency:double,weight:double>>")
+    tagged = spark.createDataFrame(tags + tags[:9], "artist_mbid string, tag string, tag_count int")
+
+    known, clues = defaultdict(set), defaultdict(set)
+    tag_of = {m: t.strip().lower() for m, t, _ in tags if t}
+    for artist, mbid, near, terms in rows:
+        if artist:
+            known[artist] |= {t[0] for t in terms or [] if t[0] is not None}
+            clues[artist] |= {artist} | {n for (n,) in near or [] if n}
+            if mbid and (tag := tag_of.get(mbid.split(":")[2])):
+                clues[artist].add(("tag", tag))
+    having = [a for a in known if known[a]]
+    share = {t: sum(t in known[a] for a in having) / len(having) for t in set().union(*known.values())}
+    got = defaultdict(dict)
+    for r in term_learning.missing_terms(artists, tagged, k=5).collect():
+        got[r.artist_id][r.rank] = (r.term, r.score)
+    assert got.keys() == {a for a in known if not known[a]} >= {"alone", "odd"}
+    members = {c: [a for a in having if c in clues[a]] for a in got for c in clues[a]}
+    for artist, found in got.items():
+        score = lambda t: np.mean([(sum(t in known[a] for a in members[c]) + 10 * share[t]) / (len(members[c]) + 10) for c in clues[artist]])
+        want = sorted(map(score, share), reverse=True)[:5]
+        assert sorted(found) == [1, 2, 3, 4, 5] and len({t for t, _ in found.values()}) == 5
+        assert np.allclose([found[k][1] for k in range(1, 6)], want) and all(math.isclose(score(t), s) for t, s in found.values())
+    (quality,) = term_learning.held_out_quality(artists, tagged, k=5).collect()
+    assert quality.hidden > 50 and quality.share > 1.3 * quality.baseline
+    assert term_learning.missing_terms(artists.where("false"), tagged).count() == 0
+
+
 def test_all_reports_share_a_stamp_and_one_table(spark, sf001, tmp_path):
     out = str(tmp_path / "reports")
     paths, lines = song_reports_job(read_table(spark, sf001, "song_docs"), out, "201101020304")
