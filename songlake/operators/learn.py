@@ -16,7 +16,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songlake import schema
 from songlake.operators.catalogue import dedupe_songs
+from songlake.session import cut_lineage
 
 YEAR_FEATURES = (
     "duration",
@@ -46,8 +48,9 @@ def _finite(c: Column) -> Column:
     return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != float("inf")), d)
 
 
-def year_features(songs: DataFrame) -> DataFrame:
-    """Songs with the numeric model inputs as doubles (missing = NULL)."""
+def year_features(songs: DataFrame, *kept: str) -> DataFrame:
+    """Songs with the numeric model inputs as doubles (missing = NULL), and the
+    columns ``kept`` as they are."""
     sec = F.aggregate(
         F.filter("sections_confidence", lambda x: x.isNotNull() & ~F.isnan(x)),
         F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
@@ -58,9 +61,18 @@ def year_features(songs: DataFrame) -> DataFrame:
         "track_id",
         "year",
         *[_finite(F.col(c)).alias(c) for c in YEAR_FEATURES],
+        *kept,
     )
 
 
+def _latest_figures(figures: DataFrame) -> DataFrame:
+    """Each track's figures once, stored, as training reads them many times.
+
+    ``figures`` has the columns of a song that a model needs and its lineage, so
+    that no other column of the catalogue moves."""
+    return cut_lineage(dedupe_songs(figures).drop(*schema.LINEAGE))
+
+
 @dataclass
 class YearModel:
     model: PipelineModel
@@ -115,8 +127,7 @@ def predict_years(songs: DataFrame, fitted: YearModel) -> DataFrame:
     median year, the median is used instead.  ``year`` keeps a known year
     and is filled with the prediction where it is unknown (0 or NULL).
     """
-    tracks = dedupe_songs(songs)
-    scored = fitted.model.transform(year_features(tracks))
+    scored = fitted.model.transform(year_features(dedupe_songs(songs)))
     raw = F.col("prediction") if fitted.beats_baseline else F.lit(fitted.median_year)
     predicted = F.least(F.greatest(F.round(raw), F.lit(float(MIN_YEAR))), F.lit(float(MAX_YEAR))).cast("int")
     return scored.select(
@@ -136,8 +147,7 @@ def sound_clusters(songs: DataFrame, k: int = 8, seed: int = 42) -> tuple[DataFr
     Returns ``(track_id, cluster, distance)`` - distance to the cluster
     centre in standard units - and the fitted pipeline.
     """
-    tracks = dedupe_songs(songs)
-    feats = tracks.select("track_id", *[_finite(F.col(c)).alias(c) for c in SOUND_FEATURES])
+    feats = _latest_figures(songs.select("track_id", *[_finite(F.col(c)).alias(c) for c in SOUND_FEATURES], *schema.LINEAGE))
     imputed = [f"{c}_in" for c in SOUND_FEATURES]
     pipeline = Pipeline(
         stages=[

@@ -9,8 +9,10 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from songlake import schema
+from songlake.operators import catalogue, learn
 from songlake.plans import catalogue_jobs as cj
 from songlake.plans import entity_jobs as ej
 from songlake.plans import model_jobs as mj
@@ -211,6 +213,11 @@ def test_song_audio_clusters(spark):
     assert len({c for _, c, _ in got}) > 1
 
 
+def test_sound_clusters_read_only_their_own_columns(spark):
+    songs = spark.read.parquet(f"{FOLDERS[0]}/songs.parquet").withColumn("title", F.raise_error(F.lit("titles are not needed")))
+    assert learn.sound_clusters(songs)[0].count() == songs.select("track_id").distinct().count()
+
+
 @pytest.mark.parametrize(
     "run",
     [
