@@ -94,7 +94,7 @@ def fit_year_model(songs: DataFrame, seed: int = 42, max_iter: int = 30) -> Year
     """Fit a gradient-boosted regressor (absolute loss) on tracks with a known
     year, each once, holding out 20% to report its mean absolute error next to that of
     always predicting the training median year."""
-    feats = year_features(dedupe_songs(songs))
+    feats = _latest_figures(year_features(songs, *schema.LINEAGE))
     labelled = feats.where(F.col("year") > 0).withColumn("year", F.col("year").cast("double"))
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     median = train.agg(F.percentile_approx("year", 0.5, 10000)).first()[0]
@@ -127,7 +127,7 @@ def predict_years(songs: DataFrame, fitted: YearModel) -> DataFrame:
     median year, the median is used instead.  ``year`` keeps a known year
     and is filled with the prediction where it is unknown (0 or NULL).
     """
-    scored = fitted.model.transform(year_features(dedupe_songs(songs)))
+    scored = fitted.model.transform(_latest_figures(year_features(songs, *schema.LINEAGE)))
     raw = F.col("prediction") if fitted.beats_baseline else F.lit(fitted.median_year)
     predicted = F.least(F.greatest(F.round(raw), F.lit(float(MIN_YEAR))), F.lit(float(MAX_YEAR))).cast("int")
     return scored.select(

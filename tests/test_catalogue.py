@@ -213,6 +213,12 @@ def test_song_audio_clusters(spark):
     assert len({c for _, c, _ in got}) > 1
 
 
+def test_year_model_reads_only_its_own_columns(spark):
+    songs = spark.read.parquet(f"{FOLDERS[0]}/songs.parquet").withColumn("title", F.raise_error(F.lit("titles are not needed")))
+    fitted = learn.fit_year_model(songs, max_iter=1)
+    assert learn.predict_years(songs, fitted).count() == songs.select("track_id").distinct().count()
+
+
 def test_sound_clusters_read_only_their_own_columns(spark):
     songs = spark.read.parquet(f"{FOLDERS[0]}/songs.parquet").withColumn("title", F.raise_error(F.lit("titles are not needed")))
     assert learn.sound_clusters(songs)[0].count() == songs.select("track_id").distinct().count()
