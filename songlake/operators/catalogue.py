@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from songlake import schema
 from songlake.functions.text import cut_utf8, cut_utf8_elements
+from songlake.session import stored
 
 # ---------------------------------------------------------------- projections
 
@@ -215,22 +216,28 @@ def count_songs(songs: DataFrame, per_file: bool = True) -> DataFrame:
 
 
 def _latest_per_track(songs: DataFrame, *rank: Column) -> DataFrame:
+    """Only rows of tracks that come more than once are sorted out; all others
+    stay where they are, as whole songs are costly to move."""
     cols = songs.columns
     order = F.struct(*rank, F.col("source_file"), F.col("song_idx"))
-    return (
-        songs.groupBy("track_id")
+    repeated = stored(songs.groupBy("track_id").count().where("count > 1").select(F.col("track_id").alias("_repeated")), "repeated-tracks")
+    same = F.col("track_id").eqNullSafe(F.col("_repeated"))
+    latest = (
+        songs.join(repeated, same, "left_semi")
+        .groupBy("track_id")
         .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_w"))
         .select(*[F.col("_w").getField(c).alias(c) for c in cols])
     )
+    return songs.join(repeated, same, "left_anti").unionByName(latest)
 
 
 def dedupe_songs(songs: DataFrame) -> DataFrame:
     """One row per ``track_id``: the row with the greatest source_file, then
     song_idx, wins.
 
-    A per-track ``max_by`` aggregate rather than a window: it is combined
-    map-side, so a track repeated across many containers never gathers in a
-    single task.
+    Repeated tracks go through a ``max_by`` aggregate rather than a window: it is
+    combined map-side, so a track repeated across many containers never gathers
+    in a single task.  ``songs`` is read twice and should be a stored table.
     """
     return _latest_per_track(songs)
 

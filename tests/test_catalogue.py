@@ -224,6 +224,13 @@ def test_sound_clusters_read_only_their_own_columns(spark):
     assert learn.sound_clusters(songs)[0].count() == songs.select("track_id").distinct().count()
 
 
+def test_songs_of_a_track_that_comes_once_are_not_moved(spark):
+    songs = spark.createDataFrame([("a", 0, "t"), ("b", 0, "t"), ("a", 1, None), ("b", 1, None), ("a", 2, "u")], "source_file string, song_idx int, track_id string")
+    latest = catalogue.dedupe_songs(songs)
+    assert sorted(map(tuple, latest.collect())) == [("a", 2, "u"), ("b", 0, "t"), ("b", 1, None)]
+    assert "BroadcastHashJoin" in (plan := latest._jdf.queryExecution().toString()) and "LeftAnti" in plan
+
+
 @pytest.mark.parametrize(
     "run",
     [
