@@ -30,8 +30,9 @@ def _found_years(songs: DataFrame, releases: DataFrame) -> DataFrame:
 
 
 def _with_years(songs: DataFrame, years: DataFrame) -> DataFrame:
-    filled = songs.join(years, "track_id", "left").withColumn("year", F.coalesce("found_year", "year"))
-    return filled.select(*songs.columns)
+    """``years`` has unknown years only, so the songs of a known one need not meet it."""
+    filled = songs.where(~_year_known()).join(years, "track_id", "left").withColumn("year", F.coalesce("found_year", "year"))
+    return songs.where(_year_known()).unionByName(filled.select(*songs.columns))
 
 
 def _quarantine(rows: DataFrame, target: str) -> None:
