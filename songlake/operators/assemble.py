@@ -192,7 +192,8 @@ def assemble_song_identity(tracks: DataFrame, song_info: DataFrame, artists: Dat
     rows do not repeat tracks (a semi join).  The track's artist name, title
     and release win, '' when NULL.
     """
-    return _follow_songs(tracks, song_info).join(artists.select("artist_id"), "artist_id", "left_semi")
+    songs = _follow_songs(tracks, song_info)
+    return songs.join(artists.select("artist_id"), "artist_id", "left_semi").select(*songs.columns)
 
 
 def one_row_per_artist(artists: DataFrame) -> DataFrame:
