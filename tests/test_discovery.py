@@ -7,9 +7,10 @@ import json
 import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -200,6 +201,17 @@ def test_sound_neighbours_reach_the_recall(spark):
     assert hits >= 0.95 * 10 * len(vectors)
 
 
+def test_searches_of_one_cell_are_shared_by_tasks():
+    names = [str(i) for i in range(1000)]
+    vectors = pa.array([[float(i), 1.0] for i in range(1000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(names), vectors, pa.array([i % sound.SEARCH_PARTS for i in range(1000)])], ["key", "vector", "part"])
+    rows = [r for b in sound._cells(np.zeros((1, 2)), 24)([batch]) for r in b.to_pylist()]
+    searches = Counter((r["cell"], r["part"]) for r in rows if not r["member"])
+    assert sum(searches.values()) == 1000 and max(searches.values()) == 1000 / sound.SEARCH_PARTS
+    for part in range(sound.SEARCH_PARTS):
+        assert sorted(r["key"] for r in rows if r["member"] and r["part"] == part) == sorted(names)
+
+
 def test_sound_neighbours_of_few_tracks(spark):
     kind = "track_id string, segments array<struct<timbre:array<double>>>"
     tracks = spark.createDataFrame([as_track("a", [0.0] * 12), as_track("b", [0.0] * 12), as_track("c", [1.0] * 12)], kind)
