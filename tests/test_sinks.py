@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import csv
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from songlake.operators.catalogue import upsert_songs
 from songlake.plans import report_jobs as rj
-from songlake.sinks import reports, store
+from songlake.sinks import files, reports, store
 from songlake.session import scratch_path
 
 from conftest import assert_same_rows, spark_rows
@@ -183,3 +185,14 @@ def test_song_json_keeps_special_values(spark):
     assert second["get_sections_confidence"][0] == 1.5 and second["get_sections_confidence"][1] is None
     assert math.isinf(second["get_sections_confidence"][2]) and second["get_artist_terms"] == ["夜", None]
     assert "夜" in doc["document"]
+
+
+def test_documents_are_written_without_copies(tmp_path):
+    text = "静か" * 1_000_000
+    batch = pa.RecordBatch.from_pydict({"output_path": ["deep/a.json"], "document": [text]})
+    tracemalloc.start()
+    written = [b.to_pylist() for b in files.write_documents([batch], f"file://{tmp_path}")]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert written == [[{"output_path": "deep/a.json", "bytes": 6_000_000}]] and peak < 1_000_000
+    assert (tmp_path / "deep/a.json").read_text("utf-8") == text
