@@ -20,15 +20,27 @@ from songlake.session import read_table, spread
 BANDS, ROWS = 20, 5
 
 
+# Texts that are signed at a time, so that a task holds few of them as Python objects.
+AT_ONCE = 256
+
+
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add shingle sets and band keys to (node, text) rows, text removed."""
+    """The band keys of (node, text) rows."""
     for batch in batches:
-        elements, buckets = [], []
-        for text in batch.column("text").to_pylist():
-            runs = shingle_set(text or "")
-            elements.append(as_elements(runs))
-            buckets.append(band_keys(dart_signature(runs, None, BANDS * ROWS), ROWS) if len(runs) else np.zeros(0, np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(elements, pa.list_(pa.int32())), pa.array(buckets, pa.list_(pa.int64()))], ["node", "elements", "buckets"])
+        for start in range(0, batch.num_rows, AT_ONCE):
+            part = batch.slice(start, AT_ONCE)
+            sets = (shingle_set(text or "") for text in part.column("text").to_pylist())
+            buckets = [band_keys(dart_signature(runs, None, BANDS * ROWS), ROWS) if len(runs) else np.zeros(0, np.int64) for runs in sets]
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(buckets, pa.list_(pa.int64()))], ["node", "buckets"])
+
+
+def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of (node, text) rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, AT_ONCE):
+            part = batch.slice(start, AT_ONCE)
+            elements = [as_elements(shingle_set(text or "")) for text in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(elements, pa.list_(pa.int32()))], ["node", "elements"])
 
 
 def text_key() -> Column:
@@ -40,12 +52,17 @@ def duplicate_classes(docs: DataFrame, scratch: Scratch, threshold: float = 0.8)
     """(node, class) of the text keys that are linked to another text.
 
     Equal texts need no comparison, so one of each stands for all.  Texts are
-    signed where they lie; only their keys and sets move.
+    signed where they lie, and only those that meet another get a set, which
+    takes more room than the text itself.
     """
     texts = docs.select(text_key().alias("node"), "text")
-    sets = scratch.store(texts.mapInArrow(sign, "node long, elements array<int>, buckets array<long>"), "sets")
-    classes = scratch.store(similar_classes(sets, scratch, threshold), "classes")
-    scratch.drop("sets")
+    signed = scratch.store(spread(texts).mapInArrow(sign, "node long, buckets array<long>"), "signed")
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        return texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(shingle, "node long, elements array<int>")
+
+    classes = scratch.store(similar_classes(signed, scratch, threshold, sets_of), "classes")
+    scratch.drop("signed")
     return classes
 
 
@@ -61,7 +78,7 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members like any other.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    classes = duplicate_classes(spread(docs), scratch, threshold)
+    classes = duplicate_classes(docs, scratch, threshold)
     rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("node")).join(classes, "node", "left")
     rows = scratch.store(rows.select("doc_id", "node", F.coalesce("class", "node").alias("class")), "members")
     # Kept as a table, so that the join can split a class with many rows.
@@ -75,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Of equal texts the row with the least doc_id stays."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    classes = duplicate_classes(spread(docs), scratch, threshold)
+    classes = duplicate_classes(docs, scratch, threshold)
     others = classes.where("node != class").select("node")
     rows = packed(docs).withColumn("node", text_key()).join(others, "node", "left_anti")
     order = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(2**63 - 1))

@@ -13,6 +13,8 @@ then are joined on their rarest elements, which finds every match that is left.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,13 +111,15 @@ def _rare_matches(members: DataFrame, sets: DataFrame, scratch: Scratch, thresho
     return a.where(short).join(b, fits).select(F.col("a.node").alias("node"), F.col("b.node").alias("leader"))
 
 
-def similar_classes(signed: DataFrame, scratch: Scratch, threshold: float = 0.8) -> DataFrame:
+def similar_classes(signed: DataFrame, scratch: Scratch, threshold: float = 0.8, sets_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(node, class) of all nodes that a chain of matches connects to another.
 
     ``signed`` is a stored table: node, elements (distinct integers) and
     buckets; repeated rows of a node are equal and count once.  Two nodes match
     if they share a bucket and their sets' Jaccard similarity is ``threshold``
-    or more.
+    or more.  Where most nodes meet no other, ``signed`` can do without the
+    elements: ``sets_of`` then makes (node, elements), once for each node of the
+    (node) table that it is given.
     """
     far = 1 - threshold + 1e-9
     spread_out = signed.select("node", "buckets").dropDuplicates(["node"]).select("node", F.explode("buckets").alias("bucket"))
@@ -125,7 +129,10 @@ def similar_classes(signed: DataFrame, scratch: Scratch, threshold: float = 0.8)
     scratch.drop("places")
     meets = scratch.store(met.groupBy("node").agg(F.sum("n").alias("meets")), "meets")
     # Only sets that share a bucket are ever compared.
-    sets = signed.select("node", "elements").join(meets, "node", "left_semi").dropDuplicates(["node"])
+    if sets_of is None:
+        sets = signed.select("node", "elements").join(meets, "node", "left_semi").dropDuplicates(["node"])
+    else:
+        sets = sets_of(meets.select("node"))
     sets = scratch.store(sets, "compared")
     leaders = met.join(meets, "node").groupBy("bucket").agg(F.max_by("node", F.struct("meets", "node")).alias("leader"))
     led = scratch.store(met.join(scratch.store(leaders, "leaders"), "bucket").where("node != leader").select("bucket", "node", "leader"), "led")
