@@ -94,10 +94,14 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     classes = duplicate_classes(docs, scratch, threshold)
     others = classes.where("node != class").select("node")
-    rows = packed(docs).withColumn("node", text_key()).join(others, "node", "left_anti")
+    often = docs.groupBy(text_key().alias("node")).agg(F.count("*").alias("n")).where("n > 1").select("node")
+    copied = scratch.store(often.join(others, "node", "left_anti"), "copied")
+    # Whole rows are costly to move, so those without a copy stay where they are.
+    rows = packed(docs).withColumn("node", text_key())
+    single = rows.join(scratch.store(others.unionByName(copied), "not-single"), "node", "left_anti").select("text", "row")
     order = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(2**63 - 1))
-    kept = rows.groupBy("node").agg(F.min_by(F.struct("text", "row"), order).alias("kept"))
-    return unpacked(kept.select("kept.text", "kept.row"), docs.columns)
+    first = rows.join(copied, "node", "left_semi").groupBy("node").agg(F.min_by(F.struct("text", "row"), order).alias("kept"))
+    return unpacked(single.unionByName(first.select("kept.text", "kept.row")), docs.columns)
 
 
 def run_near_duplicates(spark, root: str) -> DataFrame:
