@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songlake.llm.scratch import Scratch
+from songlake.llm.words import few_rows
 from songlake.session import read_table, spread
 
 HIT = "item_id long, score double, question_overlap double, answer_overlap double"
@@ -62,7 +63,7 @@ class Terms(dict):
 
     A mark that stands alone is no word and gets ``MARK``.  Remembers at most ``limit`` spellings."""
 
-    def __init__(self, numbers: dict[str, int], limit: int = 1_000_000):
+    def __init__(self, numbers: dict[str, int], limit: int = 100_000):
         super().__init__()
         self.numbers, self.limit = numbers, limit
 
@@ -269,7 +270,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     for index in _indexes(items, part_items):
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in few_rows(batches):
                 rows = [
                     (doc_id, *hit)
                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
@@ -289,7 +290,7 @@ def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overl
     for index in _indexes(items, part_items):
 
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in few_rows(batches):
                 texts = batch.column("text").to_pylist()
                 yield batch.filter(pa.array([not index.value.leaks(t or "", threshold, overlap) for t in texts], pa.bool_()))
 

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # The characters with the Unicode property White_Space.
 BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -36,6 +37,13 @@ def slices(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
         yield run
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that a task holds few texts as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 class PieceEncoder:
     """Token ids of texts, as the tokenizers library gives them.
 
@@ -44,7 +52,7 @@ class PieceEncoder:
     which costs time but changes no result.
     """
 
-    def __init__(self, tokenizer_file: str, cache: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, cache: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
