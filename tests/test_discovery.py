@@ -282,6 +282,22 @@ def test_artists_by_terms_match_brute_force(spark, part_artists):
     assert not got
 
 
+def test_term_index_scores_searches_together():
+    tiny, whole = {"tiny": 1e-60, "rock": 1.0}, {"tiny": 1.0}
+    vectors = [whole, tiny, *({"rock": 0.6, f"style {i % 50}": 0.8} for i in range(400)), {"alone": 1.0}]
+    rows = [{"artist_id": f"a{i}", "names": list(v), "values": list(v.values())} for i, v in enumerate(vectors)]
+    index = term_search.TermIndex(pa.Table.from_pylist(rows))
+    assert len(index.matrix) == 1  # only rock is common
+    searches = [rows[0], rows[7], rows[-1], {"artist_id": "new", "names": ["unknown", "style 3"], "values": [0.6, 0.8]}]
+    got = defaultdict(list)
+    for artist, other, score in index.search(searches, 5):
+        got[artist].append((other, score))
+    assert got.keys() == {"a0", "a7", "new"} and got["a0"] == [("a1", 1e-60)]
+    assert len(got["a7"]) == 5 and all(int(o[1:]) % 50 == 7 and o != "a7" and math.isclose(s, 1) for o, s in got["a7"])
+    assert len(got["new"]) == 5 and all(int(o[1:]) % 50 == 5 and math.isclose(s, 0.64) for o, s in got["new"])
+    assert not list(term_search.TermIndex(pa.Table.from_pylist(rows[:0], pa.schema({"artist_id": pa.string(), "names": pa.list_(pa.string()), "values": pa.list_(pa.float64())}))).search(searches, 5))
+
+
 def test_missing_terms_match_plain_sums(spark):
     rng = random.Random(9)
     styles = [[f"style {s} term {i}" for i in range(6)] for s in range(4)]
