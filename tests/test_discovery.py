@@ -298,6 +298,16 @@ def test_term_index_scores_searches_together():
     assert not list(term_search.TermIndex(pa.Table.from_pylist(rows[:0], pa.schema({"artist_id": pa.string(), "names": pa.list_(pa.string()), "values": pa.list_(pa.float64())}))).search(searches, 5))
 
 
+def test_clues_travel_as_one_row():
+    # The clue b goes on over three batches.
+    rows = [("a", [0, 2]), ("b", [1]), ("b", [1, 2]), ("b", [2]), ("b", [0, 2]), ("c", [5])]
+    types = pa.schema({"clue": pa.string(), "codes": pa.list_(pa.int32())})
+    batches = [pa.RecordBatch.from_pylist([dict(zip(types.names, r)) for r in part], types) for part in (rows[:3], rows[3:4], rows[4:])]
+    got = pa.Table.from_batches(term_learning._count_terms(iter(batches))).to_pylist()
+    want = [("a", 1, [0, 2], [1, 1]), ("b", 4, [0, 1, 2], [1, 2, 3]), ("c", 1, [5], [1])]
+    assert [tuple(r.values()) for r in got] == want
+
+
 def test_missing_terms_match_plain_sums(spark):
     rng = random.Random(9)
     styles = [[f"style {s} term {i}" for i in range(6)] for s in range(4)]
