@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songlake.llm.scratch import Scratch
-from songlake.llm.words import few_rows
+from songlake.llm.words import few_rows, forget_encoders
 from songlake.session import read_table, spread
 
 HIT = "item_id long, score double, question_overlap double, answer_overlap double"
@@ -270,6 +270,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     for index in _indexes(items, part_items):
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            forget_encoders()
             for batch in few_rows(batches):
                 rows = [
                     (doc_id, *hit)
@@ -290,6 +291,7 @@ def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overl
     for index in _indexes(items, part_items):
 
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            forget_encoders()
             for batch in few_rows(batches):
                 texts = batch.column("text").to_pylist()
                 yield batch.filter(pa.array([not index.value.leaks(t or "", threshold, overlap) for t in texts], pa.bool_()))

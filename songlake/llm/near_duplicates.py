@@ -13,6 +13,7 @@ from songlake.llm.dart_minhash import dart_signature
 from songlake.llm.scratch import Scratch, packed, unpacked
 from songlake.llm.shingles import as_elements, band_keys, shingle_set
 from songlake.llm.similar_sets import similar_classes
+from songlake.llm.words import forget_encoders
 from songlake.session import read_table, spread
 
 # Two texts of similarity 0.8 share one of 20 bands of 5 values with a
@@ -26,6 +27,7 @@ AT_ONCE = 256
 
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The band keys of (node, text) rows."""
+    forget_encoders()
     for batch in batches:
         for start in range(0, batch.num_rows, AT_ONCE):
             part = batch.slice(start, AT_ONCE)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songlake.llm.scratch import Scratch, packed, unpacked
-from songlake.llm.words import few_rows
+from songlake.llm.words import few_rows, forget_encoders
 from songlake.session import read_table, spread
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks")
@@ -62,6 +62,7 @@ def text_counts(text: str) -> tuple[int, ...]:
 
 def _counter(keep_text: bool):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in few_rows(batches):
             rows = [text_counts(t or "") for t in batch.column("text").to_pylist()]
             columns = np.array(rows, np.int64).reshape(-1, len(COUNTS)).T

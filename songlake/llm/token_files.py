@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from songlake.llm import elias_fano
 from songlake.llm.scratch import Scratch
-from songlake.llm.words import encoder, slices
+from songlake.llm.words import encoder, few_rows, slices
 from songlake.session import read_table
 
 _FOOTER = "<QQqBQQQ4s"
@@ -54,14 +54,13 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
         shard = TaskContext.get().partitionId()
         name = f"ids-{shard:06d}-{uuid.uuid4().hex[:12]}.bin"
         out, lengths, ids = None, [], []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in few_rows(batches, 1_000):
             if out is None:
                 fs, base = _open(folder)
                 fs.create_dir(base, recursive=True)
                 out = fs.open_output_stream(f"{base}/{name}")
-            ids.append(batch.column("doc_id"))
+            # Copied, as a column keeps the texts of its whole batch in memory.
+            ids.append(batch.column("doc_id").take(pa.array(np.arange(batch.num_rows))))
             for texts in slices(batch.column("text").fill_null("").to_pylist()):
                 coded = enc.encode(texts)
                 lengths.append(np.array([len(c) // width + 1 for c in coded], np.uint64))

@@ -143,3 +143,8 @@ def encoder(tokenizer_file: str) -> PieceEncoder:
     if tokenizer_file not in _ENCODERS:
         _ENCODERS[tokenizer_file] = PieceEncoder(tokenizer_file)
     return _ENCODERS[tokenizer_file]
+
+
+def forget_encoders() -> None:
+    """Free the encoders of a worker process that goes on to work without them."""
+    _ENCODERS.clear()
