@@ -10,11 +10,13 @@ results put together again: the ids are those of the whole text.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 # The characters with the Unicode property White_Space.
 BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -139,7 +141,13 @@ _ENCODERS: dict[str, PieceEncoder] = {}
 
 
 def encoder(tokenizer_file: str) -> PieceEncoder:
-    """The worker process's encoder, which keeps its memory across tasks."""
+    """The worker process's encoder, which keeps its memory across tasks.
+
+    A task has one core.  The library's own threads would add none to it, and
+    each of them holds on to memory after its work.
+    """
+    if TaskContext.get():
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if tokenizer_file not in _ENCODERS:
         _ENCODERS[tokenizer_file] = PieceEncoder(tokenizer_file)
     return _ENCODERS[tokenizer_file]
